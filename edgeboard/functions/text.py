@@ -8,6 +8,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _SPACES = re.compile(r"\s+")
 
@@ -20,7 +21,7 @@ def normal_name_text(name: str | None) -> str | None:
     return _SPACES.sub(" ", text.strip()).casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _normal_name(names: pd.Series) -> pd.Series:
     return names.map(normal_name_text, na_action="ignore")
 

@@ -61,3 +61,10 @@ def with_profits(frame: DataFrame) -> DataFrame:
         "over_profit": odds_profit(F.col("over_odds")),
         "under_profit": odds_profit(F.col("under_odds")),
     })
+
+
+def with_poisson_cdf(frame: DataFrame, n: str, lam: str, out: str = "cdf") -> DataFrame:
+    """Adds ``out = P(X <= n)`` for ``X ~ Poisson(lam)``, one fold per row."""
+    staged = frame.withColumn("_fold", poisson_cdf_fold(F.col(n), F.col(lam)))
+    staged = staged.withColumn("_pair", cdf_from_fold(F.col(n), F.col(lam), F.col("_fold")))
+    return staged.select(*frame.columns, F.col("_pair.cdf").alias(out))

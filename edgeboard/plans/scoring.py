@@ -22,6 +22,16 @@ from edgeboard.operators.ranking import rank_rows
 from edgeboard.settings import ModelSettings
 
 TRAINING_COLUMNS = ["train_games", "train_sum", "train_values"]
+PRICED_COLUMNS = [
+    "projected_mean", "prob_under", "prob_push", "prob_over", "edge_to_line",
+    "implied_prob_over", "ev_over", "implied_prob_under", "ev_under",
+]
+
+
+def scored_order(columns: list[str]) -> list[str]:
+    """Board and feature columns first, then the priced columns in fixed order."""
+    head = [c for c in columns if c not in PRICED_COLUMNS and c != "edge_rank"]
+    return head + [c for c in PRICED_COLUMNS if c in columns]
 
 
 def edge_order(frame: DataFrame) -> list:
@@ -46,6 +56,7 @@ class FittedPoisson:
     players: int
     league_mean: float
     training_rows: int
+    value_rows: int = -1
 
     def rates(self) -> DataFrame:
         """``player_id, games, {target}_sum, poisson_mean, league_mean``."""
@@ -78,7 +89,7 @@ class FittedPoisson:
         projected = with_edge(self.project(market_filter(board, market)))
         ranked = rank_by_edge(projected)
         priced = with_odds_columns(with_outcome_probabilities(ranked))
-        return priced.select(*[c for c in priced.columns if c != "edge_rank"], "edge_rank")
+        return priced.select(*scored_order(priced.columns), "edge_rank")
 
     def unpersist(self) -> None:
         self.card.unpersist()
@@ -118,7 +129,7 @@ class PropScorer:
         card = card_from_form(form, s, totals.league_mean).persist(StorageLevel.MEMORY_AND_DISK)
         card.count()
         form.unpersist()
-        return FittedPoisson(s, card, totals.players, totals.league_mean, totals.training_rows)
+        return FittedPoisson(s, card, totals.players, totals.league_mean, totals.training_rows, totals.value_rows)
 
 
 def poisson_fit_table(fitted: FittedPoisson) -> DataFrame:

@@ -83,11 +83,9 @@ def rank_by_edge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def league_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training-row count, non-null target count and the league mean."""
     fitted = fit_points(spark, tables_dir)
-    rows = fitted.card.agg(F.sum("_games").alias("g")).first()["g"]
-    values = fitted.card.agg(F.sum(F.col("_games"))).first()
-    del values
+    fitted.unpersist()
     return spark.createDataFrame(
-        [(int(rows), int(fitted.training_rows), float(fitted.league_mean))],
+        [(fitted.training_rows, fitted.value_rows, float(fitted.league_mean))],
         "training_rows bigint, points_rows bigint, league_mean double",
     )
 
@@ -124,3 +122,31 @@ def score_board_from_saved_model(spark: SparkSession, tables_dir: str) -> DataFr
     store = model_store(spark, tables_dir, "poisson_points")
     fit_poisson_model_to(spark, tables_dir, store)
     return score_board_from_store(spark, tables_dir, store)
+
+
+def score_props_clean_poisson(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The points board priced after deduplicating the box-score feed."""
+    from edgeboard.operators.cleaning import clean_game_logs
+
+    logs = clean_game_logs(read_table(spark, tables_dir, "game_logs"), with_count=False)
+    fitted = PropScorer(POINTS).fit(logs)
+    return fitted.score_ranked(read_table(spark, tables_dir, "prop_board"))
+
+
+def score_all_markets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One Poisson model per box-score stat, each pricing its own market."""
+    from edgeboard.operators.settlement import STAT_MARKETS
+    from edgeboard.plans.markets import score_markets
+
+    stats = {m: F.col(m) for m in STAT_MARKETS}
+    return score_markets(read_table(spark, tables_dir, "game_logs"), read_table(spark, tables_dir, "prop_board"), stats)
+
+
+def score_combined_stat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The points-plus-rebounds-plus-assists market, modelled on the combined stat."""
+    from edgeboard.operators.settlement import COMBINED_MARKET
+    from edgeboard.plans.markets import score_markets
+
+    pra = F.col("points") + F.col("rebounds") + F.col("assists")
+    return score_markets(read_table(spark, tables_dir, "game_logs"), read_table(spark, tables_dir, "prop_board"),
+                         {COMBINED_MARKET: pra}, require_rows=True)
