@@ -53,7 +53,7 @@ def _clamp01(x: Column) -> Column:
 
 
 def poisson_cdf_fold(n: Column, lam: Column) -> Column:
-    """Raw fold: struct ``(total, prev)`` = sums of ``p(i)`` up to ``n`` and ``n - 1``.
+    """Raw fold: struct ``(log_p, total, prev)``; ``total`` and ``prev`` sum ``p(i)`` up to ``n`` and ``n - 1``.
 
     Only meaningful for ``n >= 0`` and ``lam > 0``; :func:`cdf_from_fold`
     applies the guards. Each step uses every state field once, so nothing is
@@ -61,12 +61,12 @@ def poisson_cdf_fold(n: Column, lam: Column) -> Column:
     """
     n = n.cast("long")
     lam = lam.cast("double")
-    start, upper = _band(lam)
-    last = F.greatest(F.least(n, upper), start)
-    log_p_start = F.when(start == 0, -lam).otherwise(
-        -lam + start.cast("double") * F.log(lam) - _stirling_log_factorial(start)
-    )
-    log_lam = F.log(lam)
+    start, upper = band(lam)
+    return fold_terms(start, F.greatest(F.least(n, upper), start), log_p_at(start, lam), F.log(lam))
+
+
+def fold_terms(start: Column, last: Column, log_p_start: Column, log_lam: Column) -> Column:
+    """Sum ``p(i)`` for ``i`` in ``[start, last]`` from ``log p(start)``, in log space."""
 
     def step(acc: Column, i: Column) -> Column:
         # acc.log_p is log p(i); after the step it is log p(i + 1).
@@ -83,7 +83,14 @@ def poisson_cdf_fold(n: Column, lam: Column) -> Column:
     )
 
 
-def _band(lam: Column) -> tuple[Column, Column]:
+def log_p_at(start: Column, lam: Column) -> Column:
+    """``log p(start)``: ``-lam`` at 0, else from Stirling's series."""
+    return F.when(start == 0, -lam).otherwise(
+        -lam + start.cast("double") * F.log(lam) - _stirling_log_factorial(start)
+    )
+
+
+def band(lam: Column) -> tuple[Column, Column]:
     """First and last term of the summed band around the mean."""
     sd = F.sqrt(lam)
     start = F.when(lam > _LOWER_BAND_FROM, F.floor(lam - _TAIL_SDS * sd)).otherwise(F.lit(0)).cast("long")
@@ -100,7 +107,7 @@ def cdf_from_fold(n: Column, lam: Column, fold: Column) -> Column:
     """
     n = n.cast("long")
     lam = lam.cast("double")
-    start, upper = _band(lam)
+    start, upper = band(lam)
     missing = n.isNull() | lam.isNull()
     cdf = (
         F.when(missing, F.lit(None).cast("double"))

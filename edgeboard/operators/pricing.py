@@ -7,26 +7,47 @@ from pyspark.sql import functions as F
 
 from edgeboard.functions.odds import expected_value, implied_probability, odds_profit
 from edgeboard.functions.poisson import (
+    band,
     cdf_from_fold,
     checked_line,
-    poisson_cdf_fold,
+    fold_terms,
+    log_p_at,
     probabilities_from_pair,
 )
 
 
+def _with_cdf_pair(frame: DataFrame, n: Column, lam: Column, keep: list[str]) -> DataFrame:
+    """Adds ``_n``, ``_lam`` and ``_pair = (cdf, cdf_prev)`` in three small projections.
+
+    The band bounds and the first term are plain columns, the fold is its own
+    projection and the guards read its fields, so every expression stays
+    small for the optimiser and the fold runs once per row.
+    """
+    base = frame.select(*keep, n.cast("long").alias("_n"), lam.cast("double").alias("_lam"))
+    start, upper = band(F.col("_lam"))
+    bounded = base.select(
+        "*", start.alias("_start"), upper.alias("_upper"), F.log(F.col("_lam")).alias("_log_lam"),
+    )
+    bounded = bounded.select("*", log_p_at(F.col("_start"), F.col("_lam")).alias("_log_p0"))
+    last = F.greatest(F.least(F.col("_n"), F.col("_upper")), F.col("_start"))
+    folded = bounded.select(
+        *keep, "_n", "_lam",
+        fold_terms(F.col("_start"), last, F.col("_log_p0"), F.col("_log_lam")).alias("_fold"),
+    )
+    return folded.select(*keep, "_n", "_lam", cdf_from_fold(F.col("_n"), F.col("_lam"), F.col("_fold")).alias("_pair"))
+
+
 def with_outcome_probabilities(frame: DataFrame, mean: str = "projected_mean", line: str = "line") -> DataFrame:
     """Adds ``prob_under, prob_push, prob_over`` from one CDF fold per row.
 
-    The fold is its own projection and later steps read its fields, so it is
-    evaluated once per row. A null, NaN or infinite line fails the job.
+    A null, NaN or infinite line fails the job.
     """
-    staged = frame.withColumn("_line", checked_line(F.col(line)))
-    staged = staged.withColumn("_f", F.floor(F.col("_line")).cast("long"))
-    staged = staged.withColumn("_fold", poisson_cdf_fold(F.col("_f"), F.col(mean)))
-    staged = staged.withColumn("_pair", cdf_from_fold(F.col("_f"), F.col(mean), F.col("_fold")))
-    probs = staged.withColumn("_probs", probabilities_from_pair(F.col("_line"), F.col("_f"), F.col("_pair")))
-    return probs.select(
-        *[c for c in frame.columns],
+    cols = list(frame.columns)
+    checked = frame.select("*", checked_line(F.col(line)).alias("_line"))
+    paired = _with_cdf_pair(checked, F.floor(F.col("_line")), F.col(mean), cols + ["_line"])
+    probs = probabilities_from_pair(F.col("_line"), F.col("_n"), F.col("_pair"))
+    return paired.select(*cols, probs.alias("_probs")).select(
+        *cols,
         F.col("_probs.prob_under").alias("prob_under"),
         F.col("_probs.prob_push").alias("prob_push"),
         F.col("_probs.prob_over").alias("prob_over"),
@@ -65,6 +86,6 @@ def with_profits(frame: DataFrame) -> DataFrame:
 
 def with_poisson_cdf(frame: DataFrame, n: str, lam: str, out: str = "cdf") -> DataFrame:
     """Adds ``out = P(X <= n)`` for ``X ~ Poisson(lam)``, one fold per row."""
-    staged = frame.withColumn("_fold", poisson_cdf_fold(F.col(n), F.col(lam)))
-    staged = staged.withColumn("_pair", cdf_from_fold(F.col(n), F.col(lam), F.col("_fold")))
-    return staged.select(*frame.columns, F.col("_pair.cdf").alias(out))
+    cols = list(frame.columns)
+    paired = _with_cdf_pair(frame, F.col(n), F.col(lam), cols)
+    return paired.select(*cols, F.col("_pair.cdf").alias(out))

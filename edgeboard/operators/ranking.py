@@ -3,8 +3,8 @@
 A window with no ``PARTITION BY`` sorts every row in one task. Instead the
 rows are range-partitioned on the ordering keys and sorted within each
 partition; each row takes its position in its partition plus the number of
-rows in earlier partitions. The tagged rows are checkpointed to the shared
-checkpoint folder first, so both passes see the same partitions even if an
+rows in earlier partitions. The tagged rows are first written as a table in
+the shared checkpoint folder, so both passes read the same rows even if an
 executor is lost in between.
 """
 
@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edgeboard.session import checkpoint_root
+from edgeboard.session import checkpoint_root, new_work_dir
+from edgeboard.sources.store import write_table
 
 # Span tables (one row per partition and group) up to this size are broadcast.
 SPAN_BROADCAST_ROWS = 200_000
@@ -40,12 +40,9 @@ def rank_rows(
     staged = (
         frame.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_row", F.monotonically_increasing_id())
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row"))
     )
-    tagged = staged.checkpoint(eager=True)
-    staged.unpersist()
+    tagged = write_table(staged, new_work_dir(spark, "ranking"))
     spans = tagged.groupBy("_part", *within).agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows")
     )
@@ -56,7 +53,8 @@ def rank_rows(
     spans = spans.select(
         F.col("_part").alias("_s_part"), *[F.col(c).alias(f"_s_{c}") for c in within], "_first", "_before"
     )
-    if spans.count() <= SPAN_BROADCAST_ROWS:
+    # Without groups the span table has one row per partition.
+    if not within or spans.count() <= SPAN_BROADCAST_ROWS:
         spans = F.broadcast(spans)
     cond = reduce(
         lambda a, b: a & b,

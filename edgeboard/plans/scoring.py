@@ -57,6 +57,7 @@ class FittedPoisson:
     league_mean: float
     training_rows: int
     value_rows: int = -1
+    cached: DataFrame | None = None
 
     def rates(self) -> DataFrame:
         """``player_id, games, {target}_sum, poisson_mean, league_mean``."""
@@ -92,7 +93,8 @@ class FittedPoisson:
         return priced.select(*scored_order(priced.columns), "edge_rank")
 
     def unpersist(self) -> None:
-        self.card.unpersist()
+        """Release the cached per-player table."""
+        (self.cached if self.cached is not None else self.card).unpersist()
 
 
 def card_from_form(form: DataFrame, settings: ModelSettings, league_mean: float) -> DataFrame:
@@ -126,10 +128,9 @@ class PropScorer:
         form = player_form(game_logs, s.target, s.rolling_windows, s.min_history_games, s.tie_break)
         form = form.persist(StorageLevel.MEMORY_AND_DISK)
         totals = training_totals(form)
-        card = card_from_form(form, s, totals.league_mean).persist(StorageLevel.MEMORY_AND_DISK)
-        card.count()
-        form.unpersist()
-        return FittedPoisson(s, card, totals.players, totals.league_mean, totals.training_rows, totals.value_rows)
+        card = card_from_form(form, s, totals.league_mean)
+        return FittedPoisson(s, card, totals.players, totals.league_mean, totals.training_rows,
+                             totals.value_rows, cached=form)
 
 
 def poisson_fit_table(fitted: FittedPoisson) -> DataFrame:

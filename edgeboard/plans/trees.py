@@ -128,7 +128,7 @@ def trees_card(game_logs: DataFrame, model: PipelineModel, settings: ModelSettin
 
 def fitted_trees(game_logs: DataFrame, model: PipelineModel, settings: ModelSettings) -> FittedTrees:
     card, fallback, players = trees_card(game_logs, model, settings)
-    return FittedTrees(settings, card, players, fallback, -1, -1, model)
+    return FittedTrees(settings, card, players, fallback, -1, -1, None, model)
 
 
 def fit_trees(game_logs: DataFrame, settings: ModelSettings) -> FittedTrees:
