@@ -31,3 +31,25 @@ def score_files(
     scored = PropScorer(settings).fit(logs).score_ranked(board)
     write_csv(scored, output_path, order_by="edge_rank")
     return read_csv(spark, output_path, scored.schema.simpleString()[len("struct<"):-1].replace(":", " "))
+
+
+def main(argv: list[str] | None = None) -> None:
+    """``spark-submit -m``-style entry: score two CSV files into a CSV folder."""
+    import argparse
+
+    from pyspark.sql import SparkSession
+
+    parser = argparse.ArgumentParser(description="Price a prop board from game logs (CSV in, CSV out).")
+    parser.add_argument("--game-logs", required=True)
+    parser.add_argument("--prop-board", required=True)
+    parser.add_argument("--output", required=True)
+    parser.add_argument("--target", default="points")
+    parser.add_argument("--market", default=None)
+    parser.add_argument("--model-type", default="poisson", choices=["poisson", "gbt", "xgboost"])
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("edgeboard-score-files").getOrCreate()
+    score_files(spark, args.game_logs, args.prop_board, args.output, args.target, args.market, args.model_type)
+
+
+if __name__ == "__main__":
+    main()
