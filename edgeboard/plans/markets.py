@@ -26,7 +26,10 @@ def market_rates(game_logs: DataFrame, stats: dict[str, Column], min_history: in
     logs = with_parsed_game_date(game_logs)
     seq = F.row_number().over(player_window(logs))
     pairs = F.array(*[F.struct(F.lit(m).alias("market"), e.cast("long").alias("value")) for m, e in stats.items()])
-    long = logs.select("player_id", (seq > min_history).alias("_train"), F.explode(pairs).alias("_p"))
+    # Number the rows first: a generator in the same projection as the window
+    # would be evaluated before it and the window would count unpivoted rows.
+    numbered = logs.select("player_id", (seq > min_history).alias("_train"), pairs.alias("_pairs"))
+    long = numbered.select("player_id", "_train", F.explode("_pairs").alias("_p"))
     long = long.select("player_id", "_train", "_p.market", "_p.value")
     totals = long.where(F.col("_train")).groupBy("player_id", "market").agg(
         F.count(F.lit(1)).alias("games"),

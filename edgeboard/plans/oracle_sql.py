@@ -8,12 +8,18 @@ checks of the Spark plans. Shared steps are common table expressions.
 
 from __future__ import annotations
 
+_PARSED_DATE = """CASE WHEN regexp_full_match(game_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+         THEN CAST(try_strptime(game_date, '%Y-%m-%d') AS DATE) END"""
+
+# The latest delivery of each player-game.
+_CLEAN_SOURCE = """(SELECT * EXCLUDE (r) FROM (
+    SELECT *, row_number() OVER (PARTITION BY player_id, game_id ORDER BY ingested_at DESC, log_id DESC) AS r
+    FROM game_logs) WHERE r = 1)"""
+
 # Parsed dates and game order within each player.
 _LOGS = """
 logs_parsed AS (
-  SELECT * REPLACE (
-    CASE WHEN regexp_full_match(game_date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
-         THEN CAST(try_strptime(game_date, '%Y-%m-%d') AS DATE) END AS game_date)
+  SELECT * REPLACE (""" + _PARSED_DATE + """ AS game_date)
   FROM game_logs),
 logs_ordered AS (
   SELECT *, row_number() OVER (PARTITION BY player_id
@@ -95,8 +101,9 @@ _FEATURE_COLS = """f.player_name AS player_name_hist, f.team AS team_hist, f.opp
     f.points_roll5, f.minutes_roll5, f.points_roll10, f.minutes_roll10"""
 
 
-def _priced(market: str, logs_source: str = "") -> str:
-    return _FORM + f""",
+def _priced(market: str, logs_source: str = "game_logs") -> str:
+    form = _FORM.replace("FROM game_logs)", f"FROM {logs_source})", 1)
+    return form + f""",
 board_market AS (SELECT * FROM prop_board WHERE market = '{market}'),
 projected AS (
   SELECT b.*, {_FEATURE_COLS},
@@ -363,6 +370,150 @@ SELECT prop_id, market, player_id, game_id, line, actual, result,
        WHEN result = 'push' THEN 0.0 ELSE -1.0 END AS profit_under
 FROM r"""
 
+SCORED_CLEAN_POINTS_BOARD_SQL = "WITH" + _priced("points", _CLEAN_SOURCE) + "\nSELECT * FROM scored"
+
+
+def _market_scores(stats: dict[str, str]) -> str:
+    """Per-stat Poisson pricing of every board line of the given markets."""
+    long = "\n  UNION ALL ".join(
+        f"SELECT player_id, seq, '{m}' AS market, CAST({e} AS BIGINT) AS value FROM logs_ordered"
+        for m, e in stats.items())
+    markets = ", ".join(f"'{m}'" for m in stats)
+    return "WITH" + _LOGS + f""",
+long AS ({long}),
+agg AS (
+  SELECT player_id, market, count(*) FILTER (WHERE seq > 3) AS games,
+    coalesce(sum(value) FILTER (WHERE seq > 3), 0) AS total,
+    count(value) FILTER (WHERE seq > 3) AS n_values
+  FROM long GROUP BY ALL),
+league AS (SELECT market, CAST(sum(total) AS DOUBLE) / sum(n_values) AS mu FROM agg GROUP BY market),
+lines AS (
+  SELECT b.prop_id, b.market, b.player_id, b.line, b.over_odds, b.under_odds,
+    CASE WHEN a.games > 0 THEN (a.total + 6 * l.mu) / (a.games + 6) ELSE l.mu END AS projected_mean,
+    CAST(floor(b.line) AS BIGINT) AS f
+  FROM prop_board b JOIN league l USING (market)
+  LEFT JOIN agg a ON a.player_id = b.player_id AND a.market = b.market
+  WHERE b.market IN ({markets})),
+cdfs AS (SELECT *, {_cdf('f', 'projected_mean')} AS cdf_f, {_cdf('f - 1', 'projected_mean')} AS cdf_f1 FROM lines),
+probs AS (
+  SELECT *, greatest(0.0, CASE WHEN line = f THEN cdf_f1 ELSE cdf_f END) AS prob_under,
+    greatest(0.0, CASE WHEN line = f THEN cdf_f - cdf_f1 ELSE 0.0 END) AS prob_push,
+    greatest(0.0, 1.0 - cdf_f) AS prob_over, projected_mean - line AS edge_to_line
+  FROM cdfs)
+SELECT prop_id, market, player_id, line, projected_mean, prob_under, prob_push, prob_over, edge_to_line,
+  prob_over * {_profit('CAST(over_odds AS DOUBLE)')} - prob_under AS ev_over,
+  prob_under * {_profit('CAST(under_odds AS DOUBLE)')} - prob_over AS ev_under,
+  row_number() OVER (PARTITION BY market ORDER BY edge_to_line DESC, prop_id) AS market_rank
+FROM probs"""
+
+
+ALL_MARKET_SCORES_SQL = _market_scores(
+    {m: m for m in ("points", "rebounds", "assists", "threes_made", "steals")})
+COMBINED_STAT_SCORES_SQL = _market_scores({"pts_reb_ast": "points + rebounds + assists"})
+
+# Walk-forward, by brute force: for every slate, the logs dated before it are
+# re-ordered and re-fitted on their own.
+_WALK_FORWARD = _CLEAN.replace("WITH", "") + f""",
+settled AS (
+  SELECT b.prop_id, b.slate_date, b.player_id, b.line, b.over_odds, c.points AS actual,
+    CASE WHEN c.points IS NULL THEN NULL WHEN c.points > b.line THEN 'over'
+         WHEN c.points < b.line THEN 'under' ELSE 'push' END AS result
+  FROM prop_board b JOIN clean c ON b.player_id = c.player_id AND b.game_id = c.game_id
+  WHERE b.market = 'points'),
+dated AS (
+  SELECT player_id, game_id, log_id, points, {_PARSED_DATE} AS game_date FROM game_logs),
+slates AS (SELECT DISTINCT slate_date FROM settled),
+seen AS (
+  SELECT s.slate_date, d.*, row_number() OVER (PARTITION BY s.slate_date, d.player_id
+                                               ORDER BY d.game_date, d.game_id, d.log_id) AS seq
+  FROM slates s JOIN dated d ON d.game_date < s.slate_date),
+league AS (
+  SELECT slate_date, CAST(sum(points) FILTER (WHERE seq > 3) AS DOUBLE)
+                     / count(points) FILTER (WHERE seq > 3) AS mu
+  FROM seen GROUP BY slate_date),
+rates AS (
+  SELECT slate_date, player_id, count(*) FILTER (WHERE seq > 3) AS games,
+    coalesce(sum(points) FILTER (WHERE seq > 3), 0) AS total
+  FROM seen GROUP BY ALL),
+projected AS (
+  SELECT t.*, CASE WHEN r.games > 0 THEN (r.total + 6 * l.mu) / (r.games + 6) ELSE l.mu END AS projected_mean,
+    CAST(floor(t.line) AS BIGINT) AS f
+  FROM settled t JOIN league l USING (slate_date)
+  LEFT JOIN rates r ON r.slate_date = t.slate_date AND r.player_id = t.player_id),
+cdfs AS (SELECT *, {_cdf('f', 'projected_mean')} AS cdf_f, {_cdf('f - 1', 'projected_mean')} AS cdf_f1 FROM projected),
+backtest AS (
+  SELECT prop_id, slate_date, player_id, line, projected_mean,
+    greatest(0.0, CASE WHEN line = f THEN cdf_f1 ELSE cdf_f END) AS prob_under,
+    greatest(0.0, CASE WHEN line = f THEN cdf_f - cdf_f1 ELSE 0.0 END) AS prob_push,
+    greatest(0.0, 1.0 - cdf_f) AS prob_over, projected_mean - line AS edge_to_line,
+    CAST(actual AS BIGINT) AS actual, result,
+    CASE WHEN result IS NULL OR over_odds IS NULL THEN NULL
+         WHEN result = 'over' THEN {_profit('CAST(over_odds AS DOUBLE)')}
+         WHEN result = 'push' THEN 0.0 ELSE -1.0 END AS profit_over
+  FROM cdfs)"""
+
+WALK_FORWARD_BACKTEST_SQL = "WITH" + _WALK_FORWARD + "\nSELECT * FROM backtest"
+
+CALIBRATION_BANDS_SQL = "WITH" + _WALK_FORWARD + """
+SELECT CAST(least(floor(prob_over * 10), 9) AS INTEGER) AS bucket, count(*) AS rows,
+  avg(prob_over) AS mean_prob_over, avg(CASE WHEN result = 'over' THEN 1.0 ELSE 0.0 END) AS over_rate,
+  avg(CASE WHEN result = 'push' THEN 1.0 ELSE 0.0 END) AS push_rate
+FROM backtest WHERE result IS NOT NULL GROUP BY 1"""
+
+EDGE_BUCKET_OUTCOMES_SQL = "WITH" + _WALK_FORWARD + """
+SELECT CAST(greatest(least(floor(edge_to_line), 5), -5) AS INTEGER) AS edge_bucket, count(*) AS rows,
+  avg(CASE WHEN result = 'over' THEN 1.0 ELSE 0.0 END) AS over_rate,
+  count(profit_over) AS bets, avg(profit_over) AS mean_profit_over
+FROM backtest WHERE result IS NOT NULL GROUP BY 1"""
+
+SHRINKAGE_GRID_SQL = f"""
+WITH parsed AS (SELECT *, {_PARSED_DATE} AS gd FROM game_logs),
+fit AS (
+  SELECT player_id, points, row_number() OVER (PARTITION BY player_id ORDER BY gd, game_id, log_id) AS seq
+  FROM parsed WHERE gd < DATE '2025-05-01'),
+rates AS (
+  SELECT player_id, count(*) FILTER (WHERE seq > 3) AS games,
+    coalesce(sum(points) FILTER (WHERE seq > 3), 0) AS total
+  FROM fit GROUP BY player_id HAVING count(*) FILTER (WHERE seq > 3) > 0),
+league AS (
+  SELECT CAST(sum(points) FILTER (WHERE seq > 3) AS DOUBLE) / count(points) FILTER (WHERE seq > 3) AS mu FROM fit),
+grid AS (SELECT * FROM (VALUES (1.0), (2.0), (4.0), (6.0), (8.0), (12.0), (24.0)) g(k)),
+test AS (SELECT player_id, points FROM game_logs WHERE season = 2025 AND points IS NOT NULL),
+lam AS (
+  SELECT g.k, t.points,
+    CASE WHEN r.games IS NOT NULL THEN (r.total + g.k * l.mu) / (r.games + g.k) ELSE l.mu END AS lam
+  FROM test t CROSS JOIN grid g CROSS JOIN league l LEFT JOIN rates r USING (player_id))
+SELECT CAST(k AS DOUBLE) AS k, count(*) AS rows,
+  avg(points * ln(lam) - lam - lgamma(points + 1)) AS mean_log_lik
+FROM lam GROUP BY k"""
+
+CURRENT_BOARD_SCORES_SQL = "WITH" + _FORM + "," + _LATEST_MOVES + f""",
+live AS (
+  SELECT p.prop_id, p.player_id, p.sportsbook,
+    CASE WHEN m.prop_id IS NOT NULL THEN m.line ELSE p.line END AS line,
+    CASE WHEN m.prop_id IS NOT NULL THEN m.over_odds ELSE p.over_odds END AS over_odds,
+    CASE WHEN m.prop_id IS NOT NULL THEN m.under_odds ELSE p.under_odds END AS under_odds
+  FROM props p LEFT JOIN last_move m USING (prop_id)
+  WHERE p.market = 'points' AND coalesce(m.status, 'open') = 'open'),
+projected AS (
+  SELECT v.*, coalesce(r.poisson_mean, (SELECT mu FROM league)) AS projected_mean,
+    CAST(floor(v.line) AS BIGINT) AS f
+  FROM live v LEFT JOIN rates r USING (player_id)),
+cdfs AS (SELECT *, {_cdf('f', 'projected_mean')} AS cdf_f, {_cdf('f - 1', 'projected_mean')} AS cdf_f1 FROM projected),
+probs AS (
+  SELECT * EXCLUDE (f, cdf_f, cdf_f1),
+    greatest(0.0, CASE WHEN line = f THEN cdf_f1 ELSE cdf_f END) AS prob_under,
+    greatest(0.0, CASE WHEN line = f THEN cdf_f - cdf_f1 ELSE 0.0 END) AS prob_push,
+    greatest(0.0, 1.0 - cdf_f) AS prob_over, projected_mean - line AS edge_to_line
+  FROM cdfs)
+SELECT *,
+  {_implied('CAST(over_odds AS DOUBLE)')} AS implied_prob_over,
+  prob_over * {_profit('CAST(over_odds AS DOUBLE)')} - prob_under AS ev_over,
+  {_implied('CAST(under_odds AS DOUBLE)')} AS implied_prob_under,
+  prob_under * {_profit('CAST(under_odds AS DOUBLE)')} - prob_over AS ev_under,
+  row_number() OVER (ORDER BY edge_to_line DESC, prop_id) AS edge_rank
+FROM probs"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "score_props_poisson": SCORED_POINTS_BOARD_SQL,
@@ -409,4 +560,12 @@ ORACLE_SQL = {
     "board_team_mismatch": TEAM_MISMATCHES_SQL,
     "feed_lateness_report": FEED_LATENESS_SQL,
     "settle_props": SETTLEMENTS_SQL,
+    "score_props_clean_poisson": SCORED_CLEAN_POINTS_BOARD_SQL,
+    "score_all_markets": ALL_MARKET_SCORES_SQL,
+    "score_combined_stat": COMBINED_STAT_SCORES_SQL,
+    "backtest_walk_forward": WALK_FORWARD_BACKTEST_SQL,
+    "calibration_by_decile": CALIBRATION_BANDS_SQL,
+    "edge_bucket_results": EDGE_BUCKET_OUTCOMES_SQL,
+    "shrinkage_grid_holdout": SHRINKAGE_GRID_SQL,
+    "score_current_board": CURRENT_BOARD_SCORES_SQL,
 }

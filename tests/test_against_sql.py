@@ -56,6 +56,14 @@ JOBS = {
     "board_team_mismatch": report_jobs.board_team_mismatch,
     "feed_lateness_report": report_jobs.feed_lateness_report,
     "settle_props": backtest.settle_props,
+    "score_props_clean_poisson": scoring_jobs.score_props_clean_poisson,
+    "score_all_markets": scoring_jobs.score_all_markets,
+    "score_combined_stat": scoring_jobs.score_combined_stat,
+    "backtest_walk_forward": backtest.backtest_walk_forward,
+    "calibration_by_decile": backtest.calibration_by_decile,
+    "edge_bucket_results": backtest.edge_bucket_results,
+    "shrinkage_grid_holdout": backtest.shrinkage_grid_holdout,
+    "score_current_board": feed_jobs.score_current_board,
 }
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(tables(f))]
@@ -78,8 +86,13 @@ def test_every_oracle_has_a_job():
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_job_matches_sql(spark, folder, name):
-    frame = JOBS[name](spark, tables(folder))
     cols, expected = duck_rows(folder, ORACLE_SQL[name])
+    if "prob_over" in cols and "line" in cols and any(r[cols.index("line")] is None for r in expected):
+        # A line without a finite threshold must stop a pricing job.
+        with pytest.raises(Exception, match="finite"):
+            JOBS[name](spark, tables(folder)).collect()
+        return
+    frame = JOBS[name](spark, tables(folder))
     assert frame.columns == cols, f"columns {frame.columns} != {cols}"
     actual = [tuple(r) for r in frame.collect()]
     assert_same_rows(actual, expected)
