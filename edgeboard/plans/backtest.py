@@ -10,6 +10,7 @@ lines still forms only one small group per slate.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,7 +84,8 @@ def walk_forward(game_logs: DataFrame, board: DataFrame, target: str = "points",
                  min_history: int = MIN_HISTORY, shrinkage: float = SHRINKAGE) -> DataFrame:
     """Settled lines of ``market`` priced with only games dated before their slate."""
     clean = clean_game_logs(game_logs, with_count=False)
-    settled = settle(board.where(F.col("market") == market), clean)
+    # Read three times below (rows, their player-slate pairs, their slates).
+    settled = settle(board.where(F.col("market") == market), clean).persist(StorageLevel.MEMORY_AND_DISK)
     daily = training_rows_by_date(game_logs, target, min_history).withColumnRenamed("game_date", "date")
 
     pairs = settled.select("player_id", F.col("slate_date").alias("date")).distinct()
