@@ -1,8 +1,9 @@
 """Player form features: leakage-safe history for training, and next-game rows.
 
-Both are computed with one shuffle on ``player_id`` followed by a sort in game
-order. Game logs grow by adding players and games, not by lengthening one
-player's career, so each player's rows stay a small, bounded group.
+Row-level training features are window functions over each player's games
+in order (one shuffle on ``player_id``). Per-player rows avoid such windows:
+they are aggregates plus per-task top-k limits, so no task ever holds a whole
+player's history.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeboard.functions.dates import with_parsed_game_date
-from edgeboard.operators.order import player_window
+from edgeboard.operators.order import game_order, game_order_names, player_window, reverse_game_order
 from edgeboard.sources.tables import REQUIRED_LOG_COLUMNS, require_columns
 
 DEFAULT_WINDOWS = (3, 5, 10)
@@ -72,6 +73,20 @@ def training_features(
     )
 
 
+def first_games(logs: DataFrame, k: int, cols: list[str], tie_break: tuple[str, ...] | None = None,
+                latest: bool = False) -> DataFrame:
+    """Each player's first (or latest) ``k`` rows in game order, numbered from 1.
+
+    ``row_number() <= k`` lets Spark keep ``k`` rows per player in every task
+    before the shuffle, so a player with a huge history still moves only a
+    handful of rows.
+    """
+    order = reverse_game_order(logs, tie_break) if latest else game_order(logs, tie_break)
+    w = Window.partitionBy("player_id").orderBy(*order)
+    ranked = logs.select("player_id", *cols, F.row_number().over(w).alias("_pos"))
+    return ranked.where(F.col("_pos") <= k)
+
+
 def player_form(
     game_logs: DataFrame,
     target: str = "points",
@@ -87,54 +102,64 @@ def player_form(
 
     With ``min_history_games = m`` three more columns describe the player's
     training rows (games after the first ``m``): ``train_games``,
-    ``train_sum`` (sum of non-null target values) and ``train_values``. They
-    come from the same pass, so fitting and feature building share one
-    shuffle.
+    ``train_sum`` (sum of non-null target values) and ``train_values``.
+
+    Nothing here needs a player's whole history in one task: career totals
+    and the latest game are aggregates combined map-side, and the last
+    ``max(windows)`` and first ``m`` games come from per-task top-k limits.
     """
     logs = validated_logs(game_logs, target)
-    w = player_window(logs, tie_break)
-    seq = F.row_number().over(w)
-    total = F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ranked = logs.select(
-        "player_id", "player_name", "team", "opponent", "game_date", *_stats(target),
-        seq.alias("_seq"), (total - seq + 1).alias("_recency"),
-    )
-    latest = F.min_by(
+    stats = _stats(target)
+    keys = game_order_names(logs, tie_break)
+    latest = F.max_by(
         F.struct(
             F.col("player_name").alias("player_name"),
             F.col("team").alias("team"),
             F.col("opponent").alias("opponent_prev"),
             F.col("game_date").alias("last_game_date"),
-            *[F.col(x).alias(f"{x}_prev") for x in _stats(target)],
+            *[F.col(x).alias(f"{x}_prev") for x in stats],
         ),
-        F.col("_recency"),
+        F.struct(*[F.col(k) for k in keys]),
     ).alias("_latest")
-    aggs = [latest, F.count(F.lit(1)).alias("games_played_entering")]
-    aggs += [F.avg(x).alias(f"{x}_player_avg") for x in _stats(target)]
+    totals = logs.groupBy("player_id").agg(
+        latest,
+        F.count(F.lit(1)).alias("games_played_entering"),
+        *[F.sum(x).alias(f"_sum_{x}") for x in stats],
+        *[F.count(x).alias(f"_n_{x}") for x in stats],
+    )
+    totals = totals.select(
+        "player_id", "_latest", "games_played_entering", *[f"_sum_{x}" for x in stats], *[f"_n_{x}" for x in stats],
+        *[(F.col(f"_sum_{x}") / F.col(f"_n_{x}")).alias(f"{x}_player_avg") for x in stats],
+    )
     rolled = {}
     for win in windows:
         for x in (target, "minutes"):
-            rolled.setdefault(f"{x}_roll{win}", F.avg(F.when(F.col("_recency") <= win, F.col(x))))
-    aggs += [expr.alias(name) for name, expr in rolled.items()]
+            rolled.setdefault(f"{x}_roll{win}", F.avg(F.when(F.col("_pos") <= win, F.col(x))))
+    recent = first_games(logs, max(windows), stats, tie_break, latest=True).groupBy("player_id").agg(
+        *[expr.alias(name) for name, expr in rolled.items()]
+    ) if windows else None
+    form = totals if recent is None else totals.join(recent, "player_id", "left")
     extra = []
     if min_history_games is not None:
-        training = F.col("_seq") > min_history_games
-        aggs += [
-            F.count(F.when(training, F.lit(1))).alias("train_games"),
-            F.sum(F.when(training, F.col(target))).alias("train_sum"),
-            F.count(F.when(training, F.col(target))).alias("train_values"),
-        ]
+        m = int(min_history_games)
+        warm = first_games(logs, m, [target], tie_break).groupBy("player_id").agg(
+            F.count(F.lit(1)).alias("_warm_games"),
+            F.sum(target).alias("_warm_sum"),
+            F.count(target).alias("_warm_values"),
+        )
+        form = form.join(warm, "player_id", "left")
+        values = F.col(f"_n_{target}") - F.coalesce(F.col("_warm_values"), F.lit(0))
+        form = form.select(
+            "*",
+            (F.col("games_played_entering") - F.coalesce(F.col("_warm_games"), F.lit(0))).alias("train_games"),
+            F.when(values > 0, F.col(f"_sum_{target}") - F.coalesce(F.col("_warm_sum"), F.lit(0))).alias("train_sum"),
+            values.alias("train_values"),
+        )
         extra = ["train_games", "train_sum", "train_values"]
-    grouped = ranked.groupBy("player_id").agg(*aggs)
     names = feature_names(target, windows)
     out = ["player_id"] + [f"_latest.{c}" for c in ("player_name", "team", "opponent_prev", "last_game_date")]
-    cols = []
-    for n in names:
-        if n.endswith("_prev"):
-            cols.append(F.col(f"_latest.{n}").alias(n))
-        else:
-            cols.append(F.col(n))
-    return grouped.select(*out, *cols, *extra)
+    cols = [F.col(f"_latest.{n}").alias(n) if n.endswith("_prev") else F.col(n) for n in names]
+    return form.select(*out, *cols, *extra)
 
 
 def next_game_features(

@@ -17,11 +17,19 @@ def tie_break_columns(frame: DataFrame, tie_break: tuple[str, ...] | None) -> tu
     return tuple(c for c in DEFAULT_TIE_BREAK if c in frame.columns)
 
 
+def game_order_names(frame: DataFrame, tie_break: tuple[str, ...] | None = None) -> list[str]:
+    """The columns of game order: the date, then the tie-breakers."""
+    return ["game_date", *tie_break_columns(frame, tie_break)]
+
+
 def game_order(frame: DataFrame, tie_break: tuple[str, ...] | None = None) -> list[Column]:
     """Oldest first: date ascending with null dates first, then the tie-breakers."""
-    return [F.col("game_date").asc_nulls_first()] + [
-        F.col(c).asc_nulls_first() for c in tie_break_columns(frame, tie_break)
-    ]
+    return [F.col(c).asc_nulls_first() for c in game_order_names(frame, tie_break)]
+
+
+def reverse_game_order(frame: DataFrame, tie_break: tuple[str, ...] | None = None) -> list[Column]:
+    """Latest first: the exact reverse of :func:`game_order`."""
+    return [F.col(c).desc_nulls_last() for c in game_order_names(frame, tie_break)]
 
 
 def player_window(frame: DataFrame, tie_break: tuple[str, ...] | None = None) -> WindowSpec:
