@@ -170,3 +170,37 @@ def next_game_features(
 ) -> DataFrame:
     """One scoring row per player for the next, unplayed game."""
     return player_form(game_logs, target, windows, None, tie_break)
+
+
+def training_totals_by(
+    logs: DataFrame,
+    values: list[str],
+    min_history_games: int,
+    by: tuple[str, ...] = (),
+    tie_break: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """Totals over each player's training rows (games after the first ``m``).
+
+    One row per ``player_id`` and ``by`` columns: ``games`` and, per value
+    column ``v``, ``sum_v`` (null when no training row has a value) and
+    ``n_v``. Computed as all rows minus the warm-up rows, so both parts are
+    map-side combined aggregates and no player's history is sorted in one task.
+    """
+    keys = ["player_id", *by]
+
+    def totals(frame: DataFrame, prefix: str) -> DataFrame:
+        return frame.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias(f"{prefix}games"),
+            *[F.sum(v).alias(f"{prefix}sum_{v}") for v in values],
+            *[F.count(v).alias(f"{prefix}n_{v}") for v in values],
+        )
+
+    every = totals(logs, "")
+    warm = totals(first_games(logs, min_history_games, [*by, *values], tie_break), "_w_")
+    joined = every.join(warm, keys, "left")
+    out = [(F.col("games") - F.coalesce(F.col("_w_games"), F.lit(0))).alias("games")]
+    for v in values:
+        n = F.col(f"n_{v}") - F.coalesce(F.col(f"_w_n_{v}"), F.lit(0))
+        out.append(F.when(n > 0, F.col(f"sum_{v}") - F.coalesce(F.col(f"_w_sum_{v}"), F.lit(0))).alias(f"sum_{v}"))
+        out.append(n.alias(f"n_{v}"))
+    return joined.select(*keys, *out)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from edgeboard.functions.dates import with_parsed_game_date
 from edgeboard.functions.poisson import log_factorial
 from edgeboard.operators.cleaning import clean_game_logs
-from edgeboard.operators.order import player_window
+from edgeboard.operators.form import training_totals_by
 from edgeboard.operators.pricing import with_edge, with_outcome_probabilities
 from edgeboard.operators.settlement import settle
 from edgeboard.session import dataset_key, new_work_dir
@@ -40,17 +40,13 @@ def settle_props(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_rows_by_date(game_logs: DataFrame, target: str, min_history: int) -> DataFrame:
     """Per (player, game date): training games, target sum and non-null count.
 
-    Rows with null dates are left out; ``seq`` is counted over dated rows.
+    Rows with null dates are left out and game order is counted over dated
+    rows, so the rows before any day are a prefix of each player's history.
     """
     logs = with_parsed_game_date(game_logs).where(F.col("game_date").isNotNull())
-    seq = F.row_number().over(player_window(logs))
-    train = seq > min_history
-    staged = logs.select("player_id", "game_date", F.col(target).alias("_t"), train.alias("_train"))
-    return staged.groupBy("player_id", "game_date").agg(
-        F.count(F.when(F.col("_train"), F.lit(1))).alias("games"),
-        F.sum(F.when(F.col("_train"), F.col("_t"))).alias("total"),
-        F.count(F.when(F.col("_train"), F.col("_t"))).alias("values"),
-    )
+    totals = training_totals_by(logs, [target], min_history, by=("game_date",))
+    return totals.select("player_id", "game_date", "games",
+                         F.col(f"sum_{target}").alias("total"), F.col(f"n_{target}").alias("values"))
 
 
 def _before(frame: DataFrame, keys: list[str], date: str) -> Window:
@@ -164,13 +160,8 @@ def shrinkage_grid(game_logs: DataFrame, grid: tuple[float, ...] = SHRINKAGE_GRI
     """
     logs = with_parsed_game_date(game_logs)
     fit_rows = logs.where(F.col("game_date") < F.to_date(F.lit(fit_before)))
-    seq = F.row_number().over(player_window(fit_rows))
-    staged = fit_rows.select("player_id", F.col(target).alias("_t"), (seq > min_history).alias("_train"))
-    fit = staged.groupBy("player_id").agg(
-        F.count(F.when(F.col("_train"), F.lit(1))).alias("games"),
-        F.sum(F.when(F.col("_train"), F.col("_t"))).alias("total"),
-        F.count(F.when(F.col("_train"), F.col("_t"))).alias("values"),
-    )
+    fit = training_totals_by(fit_rows, [target], min_history).select(
+        "player_id", "games", F.col(f"sum_{target}").alias("total"), F.col(f"n_{target}").alias("values"))
     league = fit.agg(F.sum("total").alias("t"), F.sum("values").alias("v")).first()
     if not league["v"]:
         raise ValueError("no training rows before the holdout")

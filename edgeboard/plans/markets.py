@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeboard.functions.dates import with_parsed_game_date
-from edgeboard.operators.order import player_window
+from edgeboard.operators.form import training_totals_by
+from edgeboard.operators.order import game_order_names
 from edgeboard.operators.pricing import with_edge, with_odds_columns, with_outcome_probabilities
 from edgeboard.plans.scoring import rank_by_edge
 
@@ -21,20 +22,21 @@ MARKET_COLUMNS = [
 ]
 
 
+def order_columns(logs: DataFrame) -> list[str]:
+    return game_order_names(logs)
+
+
 def market_rates(game_logs: DataFrame, stats: dict[str, Column], min_history: int, shrinkage: float):
     """Per (player, market) shrunk Poisson rates and each market's league mean."""
     logs = with_parsed_game_date(game_logs)
-    seq = F.row_number().over(player_window(logs))
-    pairs = F.array(*[F.struct(F.lit(m).alias("market"), e.cast("long").alias("value")) for m, e in stats.items()])
-    # Number the rows first: a generator in the same projection as the window
-    # would be evaluated before it and the window would count unpivoted rows.
-    numbered = logs.select("player_id", (seq > min_history).alias("_train"), pairs.alias("_pairs"))
-    long = numbered.select("player_id", "_train", F.explode("_pairs").alias("_p"))
-    long = long.select("player_id", "_train", "_p.market", "_p.value")
-    totals = long.where(F.col("_train")).groupBy("player_id", "market").agg(
-        F.count(F.lit(1)).alias("games"),
-        F.coalesce(F.sum("value"), F.lit(0)).alias("total"),
-        F.count("value").alias("values"),
+    named = logs.select("player_id", *order_columns(logs), *[e.cast("long").alias(f"_v_{m}") for m, e in stats.items()])
+    per_player = training_totals_by(named, [f"_v_{m}" for m in stats], min_history)
+    pairs = F.array(*[
+        F.struct(F.lit(m).alias("market"), F.col(f"sum_{'_v_' + m}").alias("total"), F.col(f"n_{'_v_' + m}").alias("values"))
+        for m in stats
+    ])
+    totals = per_player.where(F.col("games") > 0).select("player_id", "games", F.explode(pairs).alias("_p")).select(
+        "player_id", "_p.market", "games", F.coalesce(F.col("_p.total"), F.lit(0)).alias("total"), F.col("_p.values").alias("values"),
     ).persist()
     league = {
         r["market"]: (r["t"], r["v"], r["g"])
