@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from edgeboard.functions.dates import with_parsed_game_date
 from edgeboard.operators.order import game_order, game_order_names, player_window, reverse_game_order
+from edgeboard.session import new_work_dir
+from edgeboard.sources.store import write_table
 from edgeboard.sources.tables import REQUIRED_LOG_COLUMNS, require_columns
 
 DEFAULT_WINDOWS = (3, 5, 10)
@@ -41,36 +43,87 @@ def training_features(
     target: str = "points",
     windows: tuple[int, ...] = DEFAULT_WINDOWS,
     tie_break: tuple[str, ...] | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Every log row with ``seq`` and pre-game features built only from earlier rows.
 
     ``x_prev`` is the previous game's value, ``x_player_avg`` the mean over all
     earlier games (null right after a game whose value is null), ``x_roll{w}``
     the mean of the non-null values among the previous ``w`` games.
+
+    Histories are cut into ordered segments by range partitioning on
+    (player, game order), so a player with a huge history spans many tasks.
+    Each segment gets its player's running totals from earlier segments (a
+    small per-segment table) and the ``max(windows)`` rows just before it as
+    context, which is all that lags and rolling means need. The segmented rows
+    are written once under the checkpoint folder so every pass sees the same
+    segments.
     """
     logs = validated_logs(game_logs, target)
-    w = player_window(logs, tie_break)
+    spark = logs.sparkSession
+    stats = _stats(target)
+    names = feature_names(target, windows)
+    order_cols = game_order_names(logs, tie_break)
+    k = max([*windows, 1])
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = [F.col("player_id").asc_nulls_first(), *game_order(logs, tie_break)]
+    staged = logs.repartitionByRange(n, *ordered).select("*", F.spark_partition_id().alias("_seg"))
+    segmented = write_table(staged, new_work_dir(spark, "segments"))
+
+    per_seg = segmented.groupBy("_seg", "player_id").agg(
+        F.count(F.lit(1)).alias("_cnt"),
+        *[F.sum(x).alias(f"_sum_{x}") for x in stats],
+        *[F.count(x).alias(f"_n_{x}") for x in stats],
+    )
+    by_player = Window.partitionBy("player_id").orderBy("_seg")
+    earlier = by_player.rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_seg.select(
+        "_seg", "player_id",
+        F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_c_cnt"),
+        *[F.coalesce(F.sum(f"_sum_{x}").over(earlier), F.lit(0)).alias(f"_c_sum_{x}") for x in stats],
+        *[F.coalesce(F.sum(f"_n_{x}").over(earlier), F.lit(0)).alias(f"_c_n_{x}") for x in stats],
+        F.array(*[F.lead("_seg", i).over(by_player) for i in range(1, k + 1)]).alias("_next"),
+    )
+
+    # The last k rows of each segment are context for the player's next k
+    # segments; every segment holds at least one of the player's rows, so the
+    # k rows before a segment always lie within the k segments before it.
+    tail = Window.partitionBy("_seg", "player_id").orderBy(*reverse_game_order(logs, tie_break))
+    tails = segmented.select("_seg", "player_id", *order_cols, *stats, F.row_number().over(tail).alias("_t"))
+    tails = tails.where(F.col("_t") <= k).join(carry.select("_seg", "player_id", "_next"), ["_seg", "player_id"])
+    context = tails.select(
+        F.explode(F.filter("_next", lambda s: s.isNotNull())).alias("_target"), F.col("_seg").alias("_src"),
+        "player_id", *order_cols, *stats,
+    )
+    latest_first = Window.partitionBy("_target", "player_id").orderBy(
+        F.col("_src").desc(), *reverse_game_order(logs, tie_break))
+    context = context.select("*", F.row_number().over(latest_first).alias("_c")).where(F.col("_c") <= k)
+    context = context.select(F.col("_target").alias("_seg"), "player_id", *order_cols, *stats)
+
+    rows = segmented.withColumn("_real", F.lit(True)).unionByName(
+        context.withColumn("_real", F.lit(False)), allowMissingColumns=True)
+    rows = rows.join(carry.drop("_next"), ["_seg", "player_id"], "left")
+    w = Window.partitionBy("_seg", "player_id").orderBy(*game_order(logs, tie_break))
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    seq = F.row_number().over(w)
-    features = {
-        "seq": seq.cast("long"),
-        "games_played_entering": (seq - 1).cast("long"),
-    }
-    for x in _stats(target):
+    real = F.col("_real")
+    position = F.sum(F.when(real, F.lit(1)).otherwise(F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    seq = (F.col("_c_cnt") + position).cast("long")
+    features = {"seq": seq, "games_played_entering": (seq - 1).cast("long")}
+    for x in stats:
         features[f"{x}_prev"] = F.lag(x).over(w)
-    for x in _stats(target):
-        features[f"{x}_player_avg"] = F.when(
-            F.lag(x).over(w).isNotNull(), F.avg(x).over(before)
-        )
+    for x in stats:
+        run_sum = F.coalesce(F.sum(F.when(real, F.col(x))).over(before), F.lit(0))
+        run_n = F.count(F.when(real, F.col(x))).over(before)
+        mean = F.try_divide((F.col(f"_c_sum_{x}") + run_sum).cast("double"), F.col(f"_c_n_{x}") + run_n)
+        features[f"{x}_player_avg"] = F.when(F.lag(x).over(w).isNotNull(), mean)
     for win in windows:
         for x in (target, "minutes"):
             features.setdefault(f"{x}_roll{win}", F.avg(x).over(w.rowsBetween(-win, -1)))
-    names = feature_names(target, windows)
     log_cols = [c for c in logs.columns if c != "player_id" and c not in names and c != "seq"]
-    return logs.select(
-        "player_id", features["seq"].alias("seq"), *log_cols,
-        *[features[n].alias(n) for n in names],
+    computed = rows.select(
+        "_real", "player_id", *log_cols, *[features[c].alias(c) for c in ["seq", *names]]
     )
+    return computed.where(F.col("_real")).select("player_id", "seq", *log_cols, *names)
 
 
 def first_games(logs: DataFrame, k: int, cols: list[str], tie_break: tuple[str, ...] | None = None,

@@ -202,3 +202,29 @@ def test_input_order_does_not_change_the_fit(spark, logs, board):
     shuffled = spark.createDataFrame(list(reversed(LOGS)), LOG_SCHEMA).repartition(3)
     b = PropScorer().fit(shuffled).score_ranked(board).collect()
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
+
+
+@pytest.mark.parametrize("partitions", [2, 5, 13])
+def test_segmented_features_equal_one_segment(spark, partitions):
+    import random
+
+    rnd = random.Random(partitions)
+    # Made-up logs: one player holds most rows, with nulls, repeats and same-day games.
+    rows = []
+    for i in range(120):
+        pid = 1 if i % 4 else 2 + i % 3
+        day = f"2024-{5 + i % 4}-{1 + (i * 7) % 28}" if i % 17 else None
+        pts = None if i % 11 == 0 else rnd.randint(0, 30)
+        rows.append((day, pid, "P", "T", "O", rnd.randint(10, 40), pts, i % 9, 1000 + i))
+    rows += rows[:5]
+    schema = LOG_SCHEMA + ", game_id bigint, log_id bigint"
+    logs = spark.createDataFrame(rows, schema)
+    whole = training_features(logs, "points", (3, 5, 10), partitions=1)
+    split = training_features(logs, "points", (3, 5, 10), partitions=partitions)
+    key = lambda r: (r.player_id, r.seq)
+    a, b = sorted(whole.collect(), key=key), sorted(split.collect(), key=key)
+    assert len(a) == len(b) == len(rows)
+    for x, y in zip(a, b):
+        for f in whole.columns:
+            u, v = x[f], y[f]
+            assert (u is None and v is None) or u == v or (isinstance(u, float) and abs(u - v) < 1e-9), (f, x, y)
