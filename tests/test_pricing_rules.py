@@ -198,9 +198,9 @@ def test_rates_lie_between_player_mean_and_league_mean(spark):
 
 
 def test_input_order_does_not_change_the_fit(spark, logs, board):
-    a = PropScorer().fit(logs).score_ranked(board).collect()
+    a = PropScorer().fit(logs).score_ranked(board).orderBy("edge_rank").collect()
     shuffled = spark.createDataFrame(list(reversed(LOGS)), LOG_SCHEMA).repartition(3)
-    b = PropScorer().fit(shuffled).score_ranked(board).collect()
+    b = PropScorer().fit(shuffled).score_ranked(board).orderBy("edge_rank").collect()
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
 
 
