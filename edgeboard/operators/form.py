@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
 from edgeboard.functions.dates import with_parsed_game_date
 from edgeboard.operators.order import game_order, game_order_names, player_window, reverse_game_order
@@ -257,3 +258,17 @@ def training_totals_by(
         out.append(F.when(n > 0, F.col(f"sum_{v}") - F.coalesce(F.col(f"_w_sum_{v}"), F.lit(0))).alias(f"sum_{v}"))
         out.append(n.alias(f"n_{v}"))
     return joined.select(*keys, *out)
+
+
+def numeric_feature_columns(frame: DataFrame, target: str, exclude: tuple[str, ...] = ("line", "player_id")) -> list[str]:
+    """Integer and floating columns in schema order, except the target and ``exclude``.
+
+    Booleans, text, dates, timestamps and decimals are left out. Inferring
+    features this way from training rows picks up same-game box-score counts,
+    so the tree model uses the engineered features unless told otherwise.
+    """
+    skip = {target, *exclude}
+    return [
+        f.name for f in frame.schema.fields
+        if isinstance(f.dataType, (IntegralType, FloatType, DoubleType)) and f.name not in skip
+    ]

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType
+from pyspark.sql.types import DoubleType, FloatType
 
 from edgeboard.functions.dates import parse_game_date as parse_date_text
-from edgeboard.operators.form import feature_names, player_form, training_features as build_training
+from edgeboard.operators.form import feature_names, numeric_feature_columns, player_form
+from edgeboard.operators.form import training_features as build_training
 from edgeboard.operators.order import chronological_order as order_rows
 from edgeboard.operators.pricing import with_poisson_cdf
 from edgeboard.session import dataset_key, new_work_dir
@@ -120,12 +121,8 @@ def numeric_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns a tree model would infer as numeric features, in schema order."""
     frame = _features(spark, tables_dir).drop("seq")
     logs = _logs(spark, tables_dir)
-    order = [c for c in logs.columns if c in frame.columns] + [c for c in FEATURES]
-    fields = {f.name: f.dataType for f in frame.schema.fields}
-    picked = [
-        c for c in dict.fromkeys(order)
-        if isinstance(fields[c], (IntegralType, FloatType, DoubleType)) and c not in (TARGET, "line", "player_id")
-    ]
+    ordered = frame.select(*[c for c in logs.columns if c in frame.columns], *FEATURES)
+    picked = numeric_feature_columns(ordered, TARGET)
     return spark.createDataFrame(
         [(i + 1, c) for i, c in enumerate(picked)], "position int, column_name string"
     )

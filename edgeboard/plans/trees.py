@@ -39,9 +39,15 @@ ROWS_PER_PARTITION = 250_000
 MIN_PARTITIONS = 2
 
 
+# Trees between checkpoints of the boosting state: bounds the lineage a lost
+# executor replays while writing less often than MLlib's default of 10.
+CHECKPOINT_EVERY = 50
+
+
 def tree_estimator(params: dict, label: str) -> GBTRegressor:
     """A ``GBTRegressor`` for ``label`` from tree settings; unknown names fail."""
-    kwargs = {"labelCol": label, "featuresCol": "features", "predictionCol": "prediction"}
+    kwargs = {"labelCol": label, "featuresCol": "features", "predictionCol": "prediction",
+              "checkpointInterval": CHECKPOINT_EVERY}
     for name, value in params.items():
         if name == "objective":
             if value not in _OBJECTIVES:
