@@ -18,7 +18,7 @@ from edgeboard.functions.dates import with_parsed_game_date
 from edgeboard.functions.poisson import log_factorial
 from edgeboard.operators.cleaning import clean_game_logs
 from edgeboard.operators.form import training_totals_by
-from edgeboard.operators.pricing import with_edge, with_outcome_probabilities
+from edgeboard.operators.pricing import price_lines, with_edge, with_outcome_probabilities
 from edgeboard.operators.settlement import settle
 from edgeboard.session import dataset_key, new_work_dir
 from edgeboard.sources.store import write_table
@@ -76,18 +76,17 @@ def as_of_totals(lookups: DataFrame, daily: DataFrame, keys: list[str]) -> DataF
     return both.where(F.col("_kind") == 0).drop("_kind")
 
 
-def walk_forward(game_logs: DataFrame, board: DataFrame, target: str = "points", market: str = "points",
-                 min_history: int = MIN_HISTORY, shrinkage: float = SHRINKAGE) -> DataFrame:
-    """Settled lines of ``market`` priced with only games dated before their slate."""
-    clean = clean_game_logs(game_logs, with_count=False)
-    # Read three times below (rows, their player-slate pairs, their slates).
-    settled = settle(board.where(F.col("market") == market), clean).persist(StorageLevel.MEMORY_AND_DISK)
-    daily = training_rows_by_date(game_logs, target, min_history).withColumnRenamed("game_date", "date")
+def as_of_means(game_logs: DataFrame, lines: DataFrame, target: str = "points",
+                min_history: int = MIN_HISTORY, shrinkage: float = SHRINKAGE) -> DataFrame:
+    """Adds ``projected_mean`` to lines from a Poisson fit on games dated before each slate.
 
-    pairs = settled.select("player_id", F.col("slate_date").alias("date")).distinct()
+    Fails when some slate has no training rows before it.
+    """
+    daily = training_rows_by_date(game_logs, target, min_history).withColumnRenamed("game_date", "date")
+    pairs = lines.select("player_id", F.col("slate_date").alias("date")).distinct()
     player_totals = as_of_totals(pairs, daily, ["player_id"])
 
-    slates = settled.select(F.col("slate_date").alias("date")).distinct()
+    slates = lines.select(F.col("slate_date").alias("date")).distinct()
     league_daily = daily.groupBy("date").agg(
         F.sum("games").alias("games"), F.sum("total").alias("total"), F.sum("values").alias("values"))
     # One row per calendar day: small at any scale, so a single ordered pass is fine.
@@ -102,19 +101,48 @@ def walk_forward(game_logs: DataFrame, board: DataFrame, target: str = "points",
         raise ValueError(f"no training rows before slate {day}")
 
     k = F.lit(float(shrinkage))
-    rows = settled.join(
+    rows = lines.join(
         player_totals.withColumnRenamed("date", "slate_date"), ["player_id", "slate_date"], "left"
     ).join(F.broadcast(league), "slate_date", "left")
     has = F.coalesce(F.col("cum_games"), F.lit(0)) > 0
     mean = F.when(has, (F.coalesce(F.col("cum_total"), F.lit(0)) + k * F.col("_mu")) / (F.col("cum_games") + k)).otherwise(F.col("_mu"))
-    rows = rows.withColumn("projected_mean", mean)
-    priced = with_edge(with_outcome_probabilities(rows))
+    return rows.select(*lines.columns, mean.alias("projected_mean"))
+
+
+def walk_forward(game_logs: DataFrame, board: DataFrame, target: str = "points", market: str = "points",
+                 min_history: int = MIN_HISTORY, shrinkage: float = SHRINKAGE) -> DataFrame:
+    """Settled lines of ``market`` priced with only games dated before their slate."""
+    clean = clean_game_logs(game_logs, with_count=False)
+    # Read three times below (rows, their player-slate pairs, their slates).
+    settled = settle(board.where(F.col("market") == market), clean).persist(StorageLevel.MEMORY_AND_DISK)
+    projected = as_of_means(game_logs, settled, target, min_history, shrinkage)
+    priced = with_edge(with_outcome_probabilities(projected))
     return priced.select(
         "prop_id", "slate_date", "player_id", "line", "projected_mean", "prob_under", "prob_push",
         "prob_over", "edge_to_line", "actual", "result", "profit_over",
     )
 
 
+AS_OF_COLUMNS = [
+    "prop_id", "slate_date", "player_id", "sportsbook", "line", "over_odds", "under_odds", "projected_mean",
+    "prob_under", "prob_push", "prob_over", "edge_to_line", "implied_prob_over", "ev_over",
+    "implied_prob_under", "ev_under",
+]
+
+
+def score_board_as_of_slate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every points line priced with only box scores dated before its slate.
+
+    Re-scoring an old slate this way never sees later games, unlike a fit on
+    all logs; the upcoming slate is priced from everything played so far.
+    """
+    board = read_table(spark, tables_dir, "prop_board")
+    lines = board.where(F.col("market") == "points").select(*AS_OF_COLUMNS[:7])
+    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    projected = as_of_means(read_table(spark, tables_dir, "game_logs"), lines)
+    return price_lines(projected).select(*AS_OF_COLUMNS)
+
+
 def _walk_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
     return walk_forward(read_table(spark, tables_dir, "game_logs"), read_table(spark, tables_dir, "prop_board"))
 

@@ -514,6 +514,44 @@ SELECT *,
   row_number() OVER (ORDER BY edge_to_line DESC, prop_id) AS edge_rank
 FROM probs"""
 
+AS_OF_SLATE_SCORES_SQL = f"""
+WITH lines AS (
+  SELECT prop_id, slate_date, player_id, sportsbook, line, over_odds, under_odds
+  FROM prop_board WHERE market = 'points'),
+dated AS (
+  SELECT player_id, game_id, log_id, points, {_PARSED_DATE} AS game_date FROM game_logs),
+slates AS (SELECT DISTINCT slate_date FROM lines),
+seen AS (
+  SELECT s.slate_date, d.*, row_number() OVER (PARTITION BY s.slate_date, d.player_id
+                                               ORDER BY d.game_date, d.game_id, d.log_id) AS seq
+  FROM slates s JOIN dated d ON d.game_date < s.slate_date),
+league AS (
+  SELECT slate_date, CAST(sum(points) FILTER (WHERE seq > 3) AS DOUBLE)
+                     / count(points) FILTER (WHERE seq > 3) AS mu
+  FROM seen GROUP BY slate_date),
+rates AS (
+  SELECT slate_date, player_id, count(*) FILTER (WHERE seq > 3) AS games,
+    coalesce(sum(points) FILTER (WHERE seq > 3), 0) AS total
+  FROM seen GROUP BY ALL),
+projected AS (
+  SELECT t.*, CASE WHEN r.games > 0 THEN (r.total + 6 * l.mu) / (r.games + 6) ELSE l.mu END AS projected_mean,
+    CAST(floor(t.line) AS BIGINT) AS f
+  FROM lines t JOIN league l USING (slate_date)
+  LEFT JOIN rates r ON r.slate_date = t.slate_date AND r.player_id = t.player_id),
+cdfs AS (SELECT *, {_cdf('f', 'projected_mean')} AS cdf_f, {_cdf('f - 1', 'projected_mean')} AS cdf_f1 FROM projected),
+probs AS (
+  SELECT * EXCLUDE (f, cdf_f, cdf_f1),
+    greatest(0.0, CASE WHEN line = f THEN cdf_f1 ELSE cdf_f END) AS prob_under,
+    greatest(0.0, CASE WHEN line = f THEN cdf_f - cdf_f1 ELSE 0.0 END) AS prob_push,
+    greatest(0.0, 1.0 - cdf_f) AS prob_over, projected_mean - line AS edge_to_line
+  FROM cdfs)
+SELECT *,
+  {_implied('CAST(over_odds AS DOUBLE)')} AS implied_prob_over,
+  prob_over * {_profit('CAST(over_odds AS DOUBLE)')} - prob_under AS ev_over,
+  {_implied('CAST(under_odds AS DOUBLE)')} AS implied_prob_under,
+  prob_under * {_profit('CAST(under_odds AS DOUBLE)')} - prob_over AS ev_under
+FROM probs"""
+
 # Query name -> reference SQL.
 ORACLE_SQL = {
     "score_props_poisson": SCORED_POINTS_BOARD_SQL,
@@ -568,4 +606,5 @@ ORACLE_SQL = {
     "edge_bucket_results": EDGE_BUCKET_OUTCOMES_SQL,
     "shrinkage_grid_holdout": SHRINKAGE_GRID_SQL,
     "score_current_board": CURRENT_BOARD_SCORES_SQL,
+    "score_board_as_of_slate": AS_OF_SLATE_SCORES_SQL,
 }

@@ -64,6 +64,7 @@ JOBS = {
     "edge_bucket_results": backtest.edge_bucket_results,
     "shrinkage_grid_holdout": backtest.shrinkage_grid_holdout,
     "score_current_board": feed_jobs.score_current_board,
+    "score_board_as_of_slate": backtest.score_board_as_of_slate,
 }
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(tables(f))]
