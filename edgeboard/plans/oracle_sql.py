@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each job returns.
+"""SQL statements (DuckDB dialect) of what each job returns.
 
 The queries read the tables as views named ``game_logs``, ``prop_board`` and
 ``line_moves``. They restate the jobs' definitions in plain SQL with
@@ -552,7 +552,7 @@ SELECT *,
   prob_under * {_profit('CAST(under_odds AS DOUBLE)')} - prob_over AS ev_under
 FROM probs"""
 
-# Query name -> reference SQL.
+# Query name -> SQL of its expected result.
 ORACLE_SQL = {
     "score_props_poisson": SCORED_POINTS_BOARD_SQL,
     "score_player_points_label": SCORED_PLAYER_POINTS_LABEL_SQL,

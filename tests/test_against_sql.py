@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with an SQL statement of its result returns the same rows as DuckDB."""
 
 from __future__ import annotations
 
