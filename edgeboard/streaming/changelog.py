@@ -18,10 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _FOLDER = re.compile(r"^b(\d{12})-[0-9a-f]+$")
+_BASE = re.compile(r"^base(\d{12})-[0-9a-f]+$")
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """``(batch_id, path)`` of committed batch folders, in batch order."""
+def _committed(spark: SparkSession, root: str, pattern: re.Pattern) -> list[tuple[int, str]]:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -30,12 +30,17 @@ def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     found = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        match = _FOLDER.match(name)
+        match = pattern.match(name)
         if match and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             found.append((int(match.group(1)), f"{root.rstrip('/')}/{name}"))
     return sorted(found)
 
 
+def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """``(batch_id, path)`` of committed batch folders, in batch order."""
+    return _committed(spark, root, _FOLDER)
+
+
 def batch_writer(root: str, transform: Callable[[DataFrame, int], DataFrame]):
     """A ``foreachBatch`` function appending ``transform(batch)`` with its batch id."""
 
@@ -50,19 +55,37 @@ def batch_writer(root: str, transform: Callable[[DataFrame, int], DataFrame]):
 
 
 def read_changes(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
-    folders = [p for _, p in committed_batches(spark, root)]
+    """The newest compacted base plus every committed batch after it."""
+    bases = _committed(spark, root, _BASE)
+    since, folders = (bases[-1][0], [bases[-1][1]]) if bases else (-1, [])
+    folders += [p for b, p in committed_batches(spark, root) if b > since]
     if not folders:
         return None
     return spark.read.parquet(*folders)
 
 
-def resolve_latest(changes: DataFrame, key: list[str], order: list[Column]) -> DataFrame:
+def compact(spark: SparkSession, root: str, resolve) -> str | None:
+    """Write the resolved change log as a new base folder; later reads start from it.
+
+    ``resolve`` maps the change rows to the rows to keep, ``_batch`` included.
+    Earlier folders stay in place (nothing is deleted); readers skip them.
+    """
+    changes = read_changes(spark, root)
+    if changes is None:
+        return None
+    last = changes.agg(F.max("_batch")).first()[0]
+    path = f"{root.rstrip('/')}/base{int(last):012d}-{uuid.uuid4().hex[:12]}"
+    resolve(changes).write.mode("errorifexists").parquet(path)
+    return path
+
+
+def resolve_latest(changes: DataFrame, key: list[str], order: list[Column], keep_batch: bool = False) -> DataFrame:
     """One row per key: the row with the greatest ``order`` (an aggregate, combined map-side)."""
-    cols = [c for c in changes.columns if c != "_batch"]
-    latest = changes.groupBy(*key).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_row"))
+    cols = [c for c in changes.columns if c != "_batch" or keep_batch]
+    latest = changes.groupBy(*key).agg(F.max_by(F.struct(*cols), F.struct(*order, F.col("_batch"))).alias("_row"))
     return latest.select(*[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def resolve_latest_batch(changes: DataFrame, key: list[str]) -> DataFrame:
+def resolve_latest_batch(changes: DataFrame, key: list[str], keep_batch: bool = False) -> DataFrame:
     """One row per key from the latest batch that wrote the key."""
-    return resolve_latest(changes, key, [F.col("_batch")])
+    return resolve_latest(changes, key, [], keep_batch)

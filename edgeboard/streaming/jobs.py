@@ -23,7 +23,7 @@ from edgeboard.operators.settlement import settle
 from edgeboard.plans.scoring import FittedPoisson
 from edgeboard.operators.pricing import price_lines
 from edgeboard.sources.tables import GAME_LOG_SCHEMA, LINE_MOVE_SCHEMA, PROP_BOARD_SCHEMA
-from edgeboard.streaming.changelog import batch_writer, read_changes, resolve_latest, resolve_latest_batch
+from edgeboard.streaming.changelog import batch_writer, compact, read_changes, resolve_latest, resolve_latest_batch
 
 
 def _source(spark: SparkSession, folder: str, schema: str, max_files: int | None) -> DataFrame:
@@ -139,17 +139,35 @@ def stream_settle_props(spark: SparkSession, board: DataFrame, feed: str, sink:
     return _run(logs.writeStream.foreachBatch(batch_writer(sink, changes)), checkpoint, available_now)
 
 
-def read_settlements(spark: SparkSession, sink: str) -> DataFrame:
-    """Settlements of each player-game's latest delivery, board repeats kept."""
-    changes = read_changes(spark, sink)
-    if changes is None:
-        raise FileNotFoundError(f"no committed batches in {sink}")
+def _winning_settlements(changes: DataFrame) -> DataFrame:
     winner = changes.groupBy(*LOG_KEY).agg(F.max(F.struct("_ingested", "_log", "_batch")).alias("_w"))
     rows = changes.join(winner, LOG_KEY).where(
         (F.col("_ingested") == F.col("_w._ingested")) & (F.col("_log") == F.col("_w._log"))
         & (F.col("_batch") == F.col("_w._batch"))
     )
-    return rows.select(*SETTLEMENT_COLUMNS)
+    return rows.select(*changes.columns)
+
+
+def read_settlements(spark: SparkSession, sink: str) -> DataFrame:
+    """Settlements of each player-game's latest delivery, board repeats kept."""
+    changes = read_changes(spark, sink)
+    if changes is None:
+        raise FileNotFoundError(f"no committed batches in {sink}")
+    return _winning_settlements(changes).select(*SETTLEMENT_COLUMNS)
+
+
+# Compaction of each sink: the rows its reader keeps, in change-log form.
+def compact_clean_game_logs(spark: SparkSession, sink: str) -> str | None:
+    return compact(spark, sink, lambda c: resolve_latest(c, LOG_KEY, [F.col(x) for x in LOG_ORDER], keep_batch=True))
+
+
+def compact_settlements(spark: SparkSession, sink: str) -> str | None:
+    return compact(spark, sink, _winning_settlements)
+
+
+def compact_latest_batch(spark: SparkSession, sink: str, key: list[str]) -> str | None:
+    """For the latest-prices, hourly-moves and next-game sinks (latest batch per key)."""
+    return compact(spark, sink, lambda c: resolve_latest_batch(c, key, keep_batch=True))
 
 
 # ---- scoring ---------------------------------------------------------------
