@@ -143,6 +143,67 @@ def score_board_as_of_slate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_lines(projected).select(*AS_OF_COLUMNS)
 
 
+def as_of_means_by_market(game_logs: DataFrame, lines: DataFrame, stats: dict,
+                          min_history: int = MIN_HISTORY, shrinkage: float = SHRINKAGE) -> DataFrame:
+    """:func:`as_of_means` for several markets at once, each with its own stat.
+
+    Warm-up games do not depend on the stat, so one pass gives every stat's
+    daily training totals; lookups are keyed by player and market.
+    """
+    logs = with_parsed_game_date(game_logs).where(F.col("game_date").isNotNull())
+    named = logs.select("player_id", "game_date", "game_id", "log_id",
+                        *[e.cast("long").alias(f"_v_{i}") for i, e in enumerate(stats.values())])
+    totals = training_totals_by(named, [f"_v_{i}" for i in range(len(stats))], min_history, by=("game_date",))
+    per_market = F.array(*[
+        F.struct(F.lit(m).alias("market"), F.col(f"sum__v_{i}").alias("total"), F.col(f"n__v_{i}").alias("values"))
+        for i, m in enumerate(stats)
+    ])
+    daily = totals.select("player_id", F.col("game_date").alias("date"), "games", F.explode(per_market).alias("_m")).select(
+        "player_id", "date", "_m.market", "games", F.col("_m.total").cast("long").alias("total"),
+        F.col("_m.values").alias("values"))
+    pairs = lines.select("player_id", "market", F.col("slate_date").alias("date")).distinct()
+    player_totals = as_of_totals(pairs, daily, ["player_id", "market"])
+    slates = lines.select("market", F.col("slate_date").alias("date")).distinct()
+    league_daily = daily.groupBy("market", "date").agg(
+        F.sum("games").alias("games"), F.sum("total").alias("total"), F.sum("values").alias("values"))
+    # One row per market and calendar day: bounded by the calendar at any scale.
+    league = as_of_totals(slates, league_daily, ["market"]).select(
+        "market", F.col("date").alias("slate_date"),
+        (F.col("cum_total").cast("double") / F.col("cum_values")).alias("_mu"),
+        F.col("cum_values").alias("_mu_values"),
+    )
+    missing = league.where(F.col("_mu").isNull() | (F.col("_mu_values") == 0))
+    if not missing.isEmpty():
+        row = missing.orderBy("slate_date").first()
+        raise ValueError(f"no training rows for {row['market']} before slate {row['slate_date']}")
+    k = F.lit(float(shrinkage))
+    rows = lines.join(player_totals.withColumnRenamed("date", "slate_date"), ["player_id", "market", "slate_date"], "left")
+    rows = rows.join(F.broadcast(league), ["market", "slate_date"], "left")
+    has = F.coalesce(F.col("cum_games"), F.lit(0)) > 0
+    mean = F.when(has, (F.coalesce(F.col("cum_total"), F.lit(0)) + k * F.col("_mu")) / (F.col("cum_games") + k)).otherwise(F.col("_mu"))
+    return rows.select(*lines.columns, mean.alias("projected_mean"))
+
+
+def calibration_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Over-probability calibration bands of the walk-forward model, per settled market."""
+    from edgeboard.operators.settlement import COMBINED_MARKET, STAT_MARKETS
+
+    stats = {m: F.col(m) for m in STAT_MARKETS}
+    stats[COMBINED_MARKET] = F.col("points") + F.col("rebounds") + F.col("assists")
+    logs = read_table(spark, tables_dir, "game_logs")
+    clean = clean_game_logs(logs, with_count=False)
+    settled = settle(read_table(spark, tables_dir, "prop_board"), clean).persist(StorageLevel.MEMORY_AND_DISK)
+    priced = with_outcome_probabilities(as_of_means_by_market(logs, settled, stats))
+    done = priced.where(F.col("result").isNotNull())
+    bucket = F.least(F.floor(F.col("prob_over") * 10), F.lit(9)).cast("int")
+    return done.withColumn("bucket", bucket).groupBy("market", "bucket").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("prob_over").alias("mean_prob_over"),
+        F.avg((F.col("result") == "over").cast("double")).alias("over_rate"),
+        F.avg((F.col("result") == "push").cast("double")).alias("push_rate"),
+    )
+
+
 def _walk_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
     return walk_forward(read_table(spark, tables_dir, "game_logs"), read_table(spark, tables_dir, "prop_board"))
 

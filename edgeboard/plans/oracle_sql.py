@@ -552,6 +552,52 @@ SELECT *,
   prob_under * {_profit('CAST(under_odds AS DOUBLE)')} - prob_over AS ev_under
 FROM probs"""
 
+MARKET_CALIBRATION_SQL = "WITH" + _CLEAN.replace("WITH", "") + f""",
+settled AS (
+  SELECT b.prop_id, b.market, b.slate_date, b.player_id, b.line,
+    CAST(CASE b.market WHEN 'points' THEN c.points WHEN 'rebounds' THEN c.rebounds
+      WHEN 'assists' THEN c.assists WHEN 'threes_made' THEN c.threes_made WHEN 'steals' THEN c.steals
+      WHEN 'pts_reb_ast' THEN c.points + c.rebounds + c.assists END AS BIGINT) AS actual
+  FROM prop_board b JOIN clean c ON b.player_id = c.player_id AND b.game_id = c.game_id
+  WHERE b.market IN ('points', 'rebounds', 'assists', 'threes_made', 'steals', 'pts_reb_ast')),
+dated AS (
+  SELECT player_id, game_id, log_id, {_PARSED_DATE} AS game_date,
+    points, rebounds, assists, threes_made, steals, points + rebounds + assists AS pts_reb_ast
+  FROM game_logs),
+slates AS (SELECT DISTINCT slate_date FROM settled),
+seen AS (
+  SELECT s.slate_date, d.*, row_number() OVER (PARTITION BY s.slate_date, d.player_id
+                                               ORDER BY d.game_date, d.game_id, d.log_id) AS seq
+  FROM slates s JOIN dated d ON d.game_date < s.slate_date),
+long AS (
+  UNPIVOT (SELECT slate_date, player_id, seq, points, rebounds, assists, threes_made, steals, pts_reb_ast FROM seen)
+  ON points, rebounds, assists, threes_made, steals, pts_reb_ast INTO NAME market VALUE value),
+league AS (
+  SELECT slate_date, market, CAST(sum(value) FILTER (WHERE seq > 3) AS DOUBLE)
+                     / count(value) FILTER (WHERE seq > 3) AS mu
+  FROM long GROUP BY ALL),
+games AS (
+  SELECT slate_date, player_id, count(*) FILTER (WHERE seq > 3) AS games FROM seen GROUP BY ALL),
+totals AS (
+  SELECT slate_date, player_id, market, coalesce(sum(value) FILTER (WHERE seq > 3), 0) AS total
+  FROM long GROUP BY ALL),
+projected AS (
+  SELECT t.*, CASE WHEN g.games > 0 THEN (tt.total + 6 * l.mu) / (g.games + 6) ELSE l.mu END AS projected_mean,
+    CAST(floor(t.line) AS BIGINT) AS f
+  FROM settled t JOIN league l ON l.slate_date = t.slate_date AND l.market = t.market
+  LEFT JOIN games g ON g.slate_date = t.slate_date AND g.player_id = t.player_id
+  LEFT JOIN totals tt ON tt.slate_date = t.slate_date AND tt.player_id = t.player_id AND tt.market = t.market),
+cdfs AS (SELECT *, {_cdf('f', 'projected_mean')} AS cdf_f FROM projected),
+scored AS (
+  SELECT market, greatest(0.0, 1.0 - cdf_f) AS prob_over,
+    CASE WHEN actual IS NULL THEN NULL WHEN actual > line THEN 'over'
+         WHEN actual < line THEN 'under' ELSE 'push' END AS result
+  FROM cdfs)
+SELECT market, CAST(least(floor(prob_over * 10), 9) AS INTEGER) AS bucket, count(*) AS rows,
+  avg(prob_over) AS mean_prob_over, avg(CASE WHEN result = 'over' THEN 1.0 ELSE 0.0 END) AS over_rate,
+  avg(CASE WHEN result = 'push' THEN 1.0 ELSE 0.0 END) AS push_rate
+FROM scored WHERE result IS NOT NULL GROUP BY 1, 2"""
+
 # Query name -> SQL of its expected result.
 ORACLE_SQL = {
     "score_props_poisson": SCORED_POINTS_BOARD_SQL,
@@ -607,4 +653,5 @@ ORACLE_SQL = {
     "shrinkage_grid_holdout": SHRINKAGE_GRID_SQL,
     "score_current_board": CURRENT_BOARD_SCORES_SQL,
     "score_board_as_of_slate": AS_OF_SLATE_SCORES_SQL,
+    "calibration_by_market": MARKET_CALIBRATION_SQL,
 }

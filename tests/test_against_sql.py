@@ -65,6 +65,7 @@ JOBS = {
     "shrinkage_grid_holdout": backtest.shrinkage_grid_holdout,
     "score_current_board": feed_jobs.score_current_board,
     "score_board_as_of_slate": backtest.score_board_as_of_slate,
+    "calibration_by_market": backtest.calibration_by_market,
 }
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(tables(f))]
