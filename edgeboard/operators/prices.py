@@ -28,6 +28,7 @@ def latest_moves(moves: DataFrame) -> DataFrame:
         F.count(F.when(F.col("status") == "suspended", F.lit(1))).alias("suspensions"),
         F.max(F.when(F.col("line").isNotNull(), F.struct(*MOVE_ORDER, "line"))).alias("_last_line"),
         F.max(F.when(F.col("over_odds").isNotNull(), F.struct(*MOVE_ORDER, "over_odds"))).alias("_last_over"),
+        F.max(F.when(F.col("under_odds").isNotNull(), F.struct(*MOVE_ORDER, "under_odds"))).alias("_last_under"),
         F.max("line").alias("_max_line"),
         F.min("line").alias("_min_line"),
     )
@@ -52,5 +53,6 @@ def current_prices(board: DataFrame, moves: DataFrame) -> DataFrame:
         F.coalesce(F.col("moves"), F.lit(0)).alias("moves"),
         F.col("line").alias("board_line"),
         F.col("over_odds").alias("board_over_odds"),
-        "_last_line", "_last_over", "_max_line", "_min_line", "suspensions",
+        F.col("under_odds").alias("board_under_odds"),
+        "_last_line", "_last_over", "_last_under", "_max_line", "_min_line", "suspensions",
     )

@@ -168,3 +168,33 @@ def best_price_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
         (-F.col("_over.o")).alias("best_over_odds"), F.col("_over.b").alias("best_over_book"),
         (-F.col("_under.o")).alias("best_under_odds"), F.col("_under.b").alias("best_under_book"),
     )
+
+
+def closing_line_value_of_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Did the market move toward the side the model favours?
+
+    Moved points lines are priced as of their slate (only earlier games), the
+    pick is the side the edge favours (``none`` at zero edge), and its
+    closing-line value is the change in that side's break-even probability
+    from the posted price to the latest move with a price on that side. One
+    row per pick: lines with both prices, mean value and the share above 0.
+    """
+    from edgeboard.plans.backtest import as_of_means
+
+    prices = _prices(spark, tables_dir).where((F.col("moves") > 0) & (F.col("market") == "points"))
+    lines = prices.select(
+        "prop_id", "slate_date", "player_id", F.col("board_line").alias("line"),
+        "board_over_odds", "board_under_odds",
+        F.col("_last_over.over_odds").alias("close_over"), F.col("_last_under.under_odds").alias("close_under"),
+    )
+    projected = as_of_means(read_table(spark, tables_dir, "game_logs"), lines)
+    edge = F.col("projected_mean") - F.col("line")
+    pick = F.when(edge > 0, "over").when(edge < 0, "under").otherwise("none")
+    open_p = F.when(pick == "under", implied(F.col("board_under_odds"))).otherwise(implied(F.col("board_over_odds")))
+    close_p = F.when(pick == "under", implied(F.col("close_under"))).otherwise(implied(F.col("close_over")))
+    valued = projected.select(pick.alias("pick"), (close_p - open_p).alias("clv")).where(F.col("clv").isNotNull())
+    return valued.groupBy("pick").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg("clv").alias("mean_clv"),
+        F.avg((F.col("clv") > 0).cast("double")).alias("positive_share"),
+    )

@@ -598,6 +598,47 @@ SELECT market, CAST(least(floor(prob_over * 10), 9) AS INTEGER) AS bucket, count
   avg(CASE WHEN result = 'push' THEN 1.0 ELSE 0.0 END) AS push_rate
 FROM scored WHERE result IS NOT NULL GROUP BY 1, 2"""
 
+_AS_OF_MOVED = _LATEST_MOVES.replace("\nmoves AS", "\nmoves AS", 1) + f""",
+last_under AS (
+  SELECT DISTINCT ON (prop_id) prop_id, under_odds FROM moves WHERE under_odds IS NOT NULL
+  ORDER BY prop_id, moved_at DESC, move_id DESC),
+lines AS (
+  SELECT p.prop_id, p.slate_date, p.player_id, p.line, p.over_odds AS open_over, p.under_odds AS open_under,
+    o.over_odds AS close_over, u.under_odds AS close_under
+  FROM props p JOIN move_counts c USING (prop_id) LEFT JOIN last_over o USING (prop_id)
+  LEFT JOIN last_under u USING (prop_id) WHERE p.market = 'points'),
+dated AS (
+  SELECT player_id, game_id, log_id, points, {_PARSED_DATE} AS game_date FROM game_logs),
+slates AS (SELECT DISTINCT slate_date FROM lines),
+seen AS (
+  SELECT s.slate_date, d.*, row_number() OVER (PARTITION BY s.slate_date, d.player_id
+                                               ORDER BY d.game_date, d.game_id, d.log_id) AS seq
+  FROM slates s JOIN dated d ON d.game_date < s.slate_date),
+league AS (
+  SELECT slate_date, CAST(sum(points) FILTER (WHERE seq > 3) AS DOUBLE)
+                     / count(points) FILTER (WHERE seq > 3) AS mu
+  FROM seen GROUP BY slate_date),
+rates AS (
+  SELECT slate_date, player_id, count(*) FILTER (WHERE seq > 3) AS games,
+    coalesce(sum(points) FILTER (WHERE seq > 3), 0) AS total
+  FROM seen GROUP BY ALL),
+projected AS (
+  SELECT t.*, CASE WHEN r.games > 0 THEN (r.total + 6 * l.mu) / (r.games + 6) ELSE l.mu END AS projected_mean
+  FROM lines t JOIN league l USING (slate_date)
+  LEFT JOIN rates r ON r.slate_date = t.slate_date AND r.player_id = t.player_id),
+picked AS (
+  SELECT *, CASE WHEN projected_mean - line > 0 THEN 'over' WHEN projected_mean - line < 0 THEN 'under'
+                 ELSE 'none' END AS pick FROM projected),
+valued AS (
+  SELECT pick, CASE WHEN pick = 'under'
+      THEN {_implied('CAST(close_under AS DOUBLE)')} - {_implied('CAST(open_under AS DOUBLE)')}
+      ELSE {_implied('CAST(close_over AS DOUBLE)')} - {_implied('CAST(open_over AS DOUBLE)')} END AS clv
+  FROM picked)"""
+
+PICK_CLOSING_VALUE_SQL = "WITH" + _AS_OF_MOVED + """
+SELECT pick, count(*) AS lines, avg(clv) AS mean_clv, avg(CASE WHEN clv > 0 THEN 1.0 ELSE 0.0 END) AS positive_share
+FROM valued WHERE clv IS NOT NULL GROUP BY pick"""
+
 # Query name -> SQL of its expected result.
 ORACLE_SQL = {
     "score_props_poisson": SCORED_POINTS_BOARD_SQL,
@@ -654,4 +695,5 @@ ORACLE_SQL = {
     "score_current_board": CURRENT_BOARD_SCORES_SQL,
     "score_board_as_of_slate": AS_OF_SLATE_SCORES_SQL,
     "calibration_by_market": MARKET_CALIBRATION_SQL,
+    "closing_line_value_of_picks": PICK_CLOSING_VALUE_SQL,
 }

@@ -66,6 +66,7 @@ JOBS = {
     "score_current_board": feed_jobs.score_current_board,
     "score_board_as_of_slate": backtest.score_board_as_of_slate,
     "calibration_by_market": backtest.calibration_by_market,
+    "closing_line_value_of_picks": feed_jobs.closing_line_value_of_picks,
 }
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(tables(f))]
