@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 from edgeboard.functions.dates import parse_game_date, with_parsed_game_date
 from edgeboard.sources.tables import REQUIRED_BOARD_COLUMNS, require_columns
@@ -86,6 +85,3 @@ def board_problems(board: DataFrame) -> DataFrame:
     flagged = per_prop.select("prop_id", "rows", F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem"))
     return flagged.select("prop_id", "problem", "rows")
 
-
-def has_nan(frame: DataFrame, column: str):
-    return isinstance(frame.schema[column].dataType, (FloatType, DoubleType))

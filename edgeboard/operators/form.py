@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType
 
 from edgeboard.functions.dates import with_parsed_game_date
-from edgeboard.operators.order import game_order, game_order_names, player_window, reverse_game_order
+from edgeboard.operators.order import game_order, game_order_names, reverse_game_order
 from edgeboard.session import new_work_dir
 from edgeboard.sources.store import write_table
 from edgeboard.sources.tables import REQUIRED_LOG_COLUMNS, require_columns

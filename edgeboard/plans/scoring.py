@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeboard.operators.board import attach_features, market_filter
-from edgeboard.operators.form import feature_names, player_form
-from edgeboard.operators.poisson_model import poisson_rates, training_totals
+from edgeboard.operators.form import player_form
+from edgeboard.operators.poisson_model import training_totals
 from edgeboard.operators.pricing import price_lines, with_edge, with_odds_columns, with_outcome_probabilities
 from edgeboard.operators.ranking import rank_rows
 from edgeboard.settings import ModelSettings
@@ -159,4 +159,4 @@ def fitted_from_rates(
     return FittedPoisson(s, card, players, mu, -1)
 
 
-__all__ = ["PropScorer", "FittedPoisson", "rank_by_edge", "feature_names", "poisson_rates"]
+__all__ = ["PropScorer", "FittedPoisson", "rank_by_edge"]

@@ -17,7 +17,6 @@ from edgeboard.plans.trees import (
     predict_floor0,
     training_rows,
 )
-from edgeboard.session import new_work_dir
 from edgeboard.settings import ModelSettings
 from edgeboard.sources.store import path_exists
 from edgeboard.sources.tables import read_table
