@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from edgeboard.sources.tables import REQUIRED_BOARD_COLUMNS, require_columns
 
-# Per-player tables up to this many rows are broadcast to the board; larger
-# ones are joined by shuffle, where adaptive execution splits hot players.
-BROADCAST_MAX_ROWS = 500_000
+# Per-player tables up to this many rows (about 150 bytes each, so ~30 MB) are
+# broadcast to the board; larger ones are joined by shuffle, where adaptive
+# execution splits the partitions of hot players.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def market_lines(board: DataFrame, market: str) -> DataFrame:
