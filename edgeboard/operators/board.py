@@ -40,14 +40,15 @@ def join_players(
     board: DataFrame,
     per_player: DataFrame,
     per_player_rows: int | None,
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Left join of board rows to a one-row-per-player table on ``player_id``.
 
     The per-player side is broadcast only when its counted size is within
     bounds; otherwise both sides shuffle on ``player_id``.
     """
-    small = per_player_rows is not None and per_player_rows <= max_broadcast_rows
+    limit = BROADCAST_MAX_ROWS if max_broadcast_rows is None else max_broadcast_rows
+    small = per_player_rows is not None and per_player_rows <= limit
     right = F.broadcast(per_player) if small else per_player
     return board.join(right, on="player_id", how="left")
 

@@ -227,3 +227,26 @@ def test_segmented_features_equal_one_segment(spark, partitions):
         for f in whole.columns:
             u, v = x[f], y[f]
             assert (u is None and v is None) or u == v or (isinstance(u, float) and abs(u - v) < 1e-9), (f, x, y)
+
+
+def test_shuffle_join_path_prices_the_same(spark, monkeypatch):
+    from edgeboard.operators import board as board_ops
+    from edgeboard.plans import scoring_jobs
+    from tests.conftest import tables
+
+    folder = tables("sf0.001")
+    expected = sorted(tuple(r) for r in scoring_jobs.score_props_poisson(spark, folder).collect())
+    monkeypatch.setattr(board_ops, "BROADCAST_MAX_ROWS", 0)
+    settings = {k: spark.conf.get(k) for k in (
+        "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = sorted(tuple(r) for r in scoring_jobs.score_props_poisson(spark, folder).collect())
+    finally:
+        for k, v in settings.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert got == expected
