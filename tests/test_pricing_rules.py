@@ -250,3 +250,37 @@ def test_shuffle_join_path_prices_the_same(spark, monkeypatch):
             else:
                 spark.conf.set(k, v)
     assert got == expected
+
+
+def test_changing_a_game_never_changes_its_own_or_earlier_features(spark):
+    import random
+
+    rnd = random.Random(5)
+    # Made-up history of three players over thirty dates.
+    rows = [(f"2024-06-{d:02d}", p, "P", "T", "O", rnd.randint(10, 40), rnd.randint(0, 35))
+            for p in (1, 2, 3) for d in range(1, 31)]
+    changed = list(rows)
+    i = 12
+    changed[i] = rows[i][:5] + (99, 77)
+    before = {(r.player_id, r.seq): r for r in training_features(spark.createDataFrame(rows, LOG_SCHEMA)).collect()}
+    after = {(r.player_id, r.seq): r for r in training_features(spark.createDataFrame(changed, LOG_SCHEMA)).collect()}
+    feats = [c for c in training_features(spark.createDataFrame(rows[:1], LOG_SCHEMA)).columns
+             if c.endswith(("_prev", "_avg")) or "_roll" in c]
+    for (pid, seq), r in before.items():
+        if pid == 1 and seq <= i + 1:
+            assert all(r[f] == after[(pid, seq)][f] for f in feats), (pid, seq)
+    assert before[(1, i + 2)].points_prev != after[(1, i + 2)].points_prev
+
+
+def test_probabilities_sum_to_one_for_random_lines(spark):
+    import random
+
+    rnd = random.Random(9)
+    pairs = [(rnd.uniform(0, 60), rnd.choice([rnd.randint(0, 70) + 0.5, float(rnd.randint(0, 70)), rnd.uniform(0, 70)]))
+             for _ in range(3000)]
+    out = with_outcome_probabilities(spark.createDataFrame(pairs, "projected_mean double, line double")).collect()
+    for r in out:
+        assert min(r.prob_under, r.prob_push, r.prob_over) >= 0.0
+        assert math.isclose(r.prob_under + r.prob_push + r.prob_over, 1.0, abs_tol=1e-12)
+        if r.line != math.floor(r.line):
+            assert r.prob_push == 0.0
