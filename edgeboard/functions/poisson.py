@@ -1,15 +1,17 @@
 """Poisson probabilities as native Spark columns.
 
-Spark has no gamma function, so the CDF is a fold over the probability mass
-function in log space: ``log p(0) = -lam`` and ``log p(i) = log p(i-1) + ln(lam/i)``.
-Working in logs keeps large means exact (``exp(-800)`` underflows, its log does
-not). Terms further than 40 standard deviations from the mean are below 1e-300
+Spark has no gamma function, so the CDF is a fold that adds the probability
+mass of each term, each computed from its logarithm
+``ln p(i) = -lam + i ln(lam) - ln(i!)``. Working in logs keeps large means
+exact (``exp(-800)`` underflows, its log does not). Terms further than 40 standard deviations from the mean are below 1e-300
 of the total, so the fold covers only ``[start, upper]`` around the mean; the
 mass it skips cannot change a double.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,42 +54,44 @@ def _clamp01(x: Column) -> Column:
     return F.when(x < 0.0, 0.0).when(x > 1.0, 1.0).otherwise(x)
 
 
-def poisson_cdf_fold(n: Column, lam: Column) -> Column:
-    """Raw fold: struct ``(log_p, total, prev)``; ``total`` and ``prev`` sum ``p(i)`` up to ``n`` and ``n - 1``.
+# ln(i!) for i = 0..29, computed from the gamma function; beyond the table
+# Stirling's series with four corrections is exact to ~1e-17.
+_LN_FACTORIAL_TABLE = [math.lgamma(i + 1) for i in range(30)]
 
-    Only meaningful for ``n >= 0`` and ``lam > 0``; :func:`cdf_from_fold`
-    applies the guards. Each step uses every state field once, so nothing is
-    evaluated twice per term.
-    """
-    n = n.cast("long")
-    lam = lam.cast("double")
-    start, upper = band(lam)
-    return fold_terms(start, F.greatest(F.least(n, upper), start), log_p_at(start, lam), F.log(lam))
 
+def ln_factorial_at(i: Column) -> Column:
+    """``ln(i!)`` for a non-negative integer column, from the table or Stirling's series."""
+    x = i.cast("double")
+    series = (
+        x * F.log(x) - x + 0.5 * F.log(2.0 * F.pi() * x)
+        + 1.0 / (12.0 * x) - 1.0 / (360.0 * F.pow(x, 3)) + 1.0 / (1260.0 * F.pow(x, 5))
+        - 1.0 / (1680.0 * F.pow(x, 7))
+    )
+    table = F.array(*[F.lit(v) for v in _LN_FACTORIAL_TABLE])
+    small = F.element_at(table, (F.least(i, F.lit(len(_LN_FACTORIAL_TABLE) - 1)) + 1).cast("int"))
+    return F.when(i < len(_LN_FACTORIAL_TABLE), small).otherwise(series)
 
-def fold_terms(start: Column, last: Column, log_p_start: Column, log_lam: Column) -> Column:
-    """Sum ``p(i)`` for ``i`` in ``[start, last]`` from ``log p(start)``, in log space."""
 
-    def step(acc: Column, i: Column) -> Column:
-        # acc.log_p is log p(i); after the step it is log p(i + 1).
-        return F.struct(
-            (acc["log_p"] + log_lam - F.log((i + 1).cast("double"))).alias("log_p"),
-            (acc["total"] + F.exp(acc["log_p"])).alias("total"),
-            acc["total"].alias("prev"),
-        )
+def log_pmf_term(i: Column, lam: Column, log_lam: Column) -> Column:
+    """``ln P(X = i)`` for ``X ~ Poisson(lam)``, given ``ln(lam)``."""
+    return -lam + i.cast("double") * log_lam - ln_factorial_at(i)
 
+
+def fold_terms(start: Column, last: Column, lam: Column, log_lam: Column) -> Column:
+    """Sum of ``P(X = i)`` for ``i`` in ``[start, last]``; each term from its own logarithm."""
     return F.aggregate(
         F.sequence(start, last),
-        F.struct(log_p_start.alias("log_p"), F.lit(0.0).alias("total"), F.lit(0.0).alias("prev")),
-        step,
+        F.lit(0.0),
+        lambda acc, i: acc + F.exp(log_pmf_term(i, lam, log_lam)),
     )
 
 
-def log_p_at(start: Column, lam: Column) -> Column:
-    """``log p(start)``: ``-lam`` at 0, else from Stirling's series."""
-    return F.when(start == 0, -lam).otherwise(
-        -lam + start.cast("double") * F.log(lam) - _stirling_log_factorial(start)
-    )
+def poisson_cdf_fold(n: Column, lam: Column) -> Column:
+    """Raw sum of ``P(X = i)`` over the band up to ``n``; see :func:`cdf_from_fold` for guards."""
+    n = n.cast("long")
+    lam = lam.cast("double")
+    start, upper = band(lam)
+    return fold_terms(start, F.greatest(F.least(n, upper), start), lam, F.log(lam))
 
 
 def band(lam: Column) -> tuple[Column, Column]:
@@ -98,12 +102,13 @@ def band(lam: Column) -> tuple[Column, Column]:
     return start, upper
 
 
-def cdf_from_fold(n: Column, lam: Column, fold: Column) -> Column:
-    """Struct ``(cdf, cdf_prev)`` = ``(P(X <= n), P(X <= n - 1))`` from a fold column.
+def cdf_from_fold(n: Column, lam: Column, total: Column) -> Column:
+    """Struct ``(cdf, cdf_prev)`` = ``(P(X <= n), P(X <= n - 1))`` from a folded sum.
 
     Checked in order: ``n < 0`` gives 0, then ``lam <= 0`` gives 1. Past the
     summed band the remaining mass is below double precision, so both values
-    equal the folded total there. Both are clamped to [0, 1].
+    equal the folded total there; otherwise ``cdf_prev`` is the total less the
+    last term. Both are clamped to [0, 1].
     """
     n = n.cast("long")
     lam = lam.cast("double")
@@ -114,15 +119,15 @@ def cdf_from_fold(n: Column, lam: Column, fold: Column) -> Column:
         .when(n < 0, 0.0)
         .when(lam <= 0, 1.0)
         .when(n < start, 0.0)
-        .otherwise(fold["total"])
+        .otherwise(total)
     )
     prev = (
         F.when(missing, F.lit(None).cast("double"))
         .when(n - 1 < 0, 0.0)
         .when(lam <= 0, 1.0)
         .when(n - 1 < start, 0.0)
-        .when(n > upper, fold["total"])
-        .otherwise(fold["prev"])
+        .when(n > upper, total)
+        .otherwise(total - F.exp(log_pmf_term(n, lam, F.log(lam))))
     )
     return F.struct(_clamp01(cdf).alias("cdf"), _clamp01(prev).alias("cdf_prev"))
 

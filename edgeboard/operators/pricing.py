@@ -11,7 +11,6 @@ from edgeboard.functions.poisson import (
     cdf_from_fold,
     checked_line,
     fold_terms,
-    log_p_at,
     probabilities_from_pair,
 )
 
@@ -19,22 +18,21 @@ from edgeboard.functions.poisson import (
 def _with_cdf_pair(frame: DataFrame, n: Column, lam: Column, keep: list[str]) -> DataFrame:
     """Adds ``_n``, ``_lam`` and ``_pair = (cdf, cdf_prev)`` in three small projections.
 
-    The band bounds and the first term are plain columns, the fold is its own
-    projection and the guards read its fields, so every expression stays
-    small for the optimiser and the fold runs once per row.
+    The band bounds are plain columns, the fold is its own projection and the
+    guards read its result, so every expression stays small for the optimiser
+    and the fold runs once per row.
     """
     base = frame.select(*keep, n.cast("long").alias("_n"), lam.cast("double").alias("_lam"))
     start, upper = band(F.col("_lam"))
     bounded = base.select(
         "*", start.alias("_start"), upper.alias("_upper"), F.log(F.col("_lam")).alias("_log_lam"),
     )
-    bounded = bounded.select("*", log_p_at(F.col("_start"), F.col("_lam")).alias("_log_p0"))
     last = F.greatest(F.least(F.col("_n"), F.col("_upper")), F.col("_start"))
     folded = bounded.select(
         *keep, "_n", "_lam",
-        fold_terms(F.col("_start"), last, F.col("_log_p0"), F.col("_log_lam")).alias("_fold"),
+        fold_terms(F.col("_start"), last, F.col("_lam"), F.col("_log_lam")).alias("_total"),
     )
-    return folded.select(*keep, "_n", "_lam", cdf_from_fold(F.col("_n"), F.col("_lam"), F.col("_fold")).alias("_pair"))
+    return folded.select(*keep, "_n", "_lam", cdf_from_fold(F.col("_n"), F.col("_lam"), F.col("_total")).alias("_pair"))
 
 
 def with_outcome_probabilities(frame: DataFrame, mean: str = "projected_mean", line: str = "line") -> DataFrame:
