@@ -277,3 +277,52 @@ def read_next_game_features(spark: SparkSession, sink: str) -> DataFrame:
     if changes is None:
         raise FileNotFoundError(f"no committed batches in {sink}")
     return resolve_latest_batch(changes, ["player_id"])
+
+
+# ---- live re-pricing -------------------------------------------------------
+
+CURRENT_PRICED_COLUMNS = [
+    "prop_id", "player_id", "sportsbook", "line", "over_odds", "under_odds", "projected_mean",
+    "prob_under", "prob_push", "prob_over", "edge_to_line", "implied_prob_over", "ev_over",
+    "implied_prob_under", "ev_under",
+]
+
+
+def stream_reprice_current_board(spark: SparkSession, fitted: FittedPoisson, board: DataFrame, feed: str,
+                                 sink: str, checkpoint: str, available_now: bool = True,
+                                 max_files: int | None = 1) -> StreamingQuery:
+    """Reprice moved lines of the model's market as price moves arrive.
+
+    The latest move per line lives in the state store (by move time, never
+    arrival); each micro-batch prices the lines whose latest move changed and
+    marks suspended or closed ones, so the resolved sink holds every moved
+    line that is open, at its current line and odds.
+    """
+    from edgeboard.operators.cleaning import distinct_props
+
+    moves = _source(spark, feed, LINE_MOVE_SCHEMA, max_files).dropDuplicates(["move_id"])
+    latest = moves.groupBy("prop_id").agg(
+        F.max_by(F.struct("line", "over_odds", "under_odds", "status"), F.struct("moved_at", "move_id")).alias("_last"))
+    flat = latest.select("prop_id", "_last.line", "_last.over_odds", "_last.under_odds", "_last.status")
+    props = distinct_props(board).where(F.col("market") == fitted.settings.market_name).select(
+        "prop_id", "player_id", "sportsbook", "market")
+
+    def changes(batch: DataFrame, _: int) -> DataFrame:
+        live = batch.join(props, "prop_id", "inner")
+        lines = live.where(F.col("status") == "open").select(
+            "prop_id", "player_id", "sportsbook", "market", "line", "over_odds", "under_odds")
+        priced = price_lines(fitted.project(lines)).select(*CURRENT_PRICED_COLUMNS).withColumn("_open", F.lit(True))
+        shut = live.where(F.col("status") != "open").select("prop_id", F.lit(False).alias("_open"))
+        return priced.unionByName(shut, allowMissingColumns=True)
+
+    writer = flat.writeStream.outputMode("update").foreachBatch(batch_writer(sink, changes))
+    return _run(writer, checkpoint, available_now)
+
+
+def read_repriced_board(spark: SparkSession, sink: str) -> DataFrame:
+    """Moved, open lines at their current price: the latest batch's row per line."""
+    changes = read_changes(spark, sink)
+    if changes is None:
+        raise FileNotFoundError(f"no committed batches in {sink}")
+    latest = resolve_latest_batch(changes, ["prop_id"])
+    return latest.where(F.col("_open")).select(*CURRENT_PRICED_COLUMNS)
