@@ -7,8 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeboard.llm.decontamination import find_leaks
 from edgeboard.llm.language import fit_language_model, identify_language, in_fold
+from edgeboard.llm.lines import fuzzy_lines
+from edgeboard.llm.near_duplicates import near_duplicates
 from edgeboard.llm.packing import pack_pieces
+from edgeboard.llm.passages import without_repeats
 from edgeboard.llm.secrets import find_secrets
 from edgeboard.llm.shards import balanced_shards
 from edgeboard.llm.tokens import token_pieces
@@ -80,14 +84,48 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify_language(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
 
 
-def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """All documents as token pieces packed into sequences of at most 1024 tokens."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``docs`` as token pieces packed into sequences of at most 1024 tokens."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = token_pieces(_documents(spark, tables_dir), ranks, END_ID, SEQUENCE_TOKENS)
+    pieces = token_pieces(docs, ranks, END_ID, SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into training sequences."""
+    return pack_documents(_documents(spark, tables_dir))
+
+
 def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per embedding, how many others of its label are near copies, and the one kept for them."""
     rows = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding", "label")
     return link_vectors(rows, "embedding", "vec_id", "label", min_cosine=0.98).drop("embedding", "label")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, on four-word shingles."""
+    return near_duplicates(_documents(spark, tables_dir), words=4)
+
+
+def fuzzy_line_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line of every document with the first line of its group of near copies."""
+    return fuzzy_lines(_documents(spark, tables_dir)).withColumnRenamed("id", "doc_id").drop("text_hash")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how much of it repeats 50 bytes of an earlier one, and a digest of the rest."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"])
+    return without_repeats(docs).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, verbatim or with other values, with that item."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return find_leaks(_documents(spark, tables_dir), benchmark).drop("text_hash")
