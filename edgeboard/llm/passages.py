@@ -6,7 +6,7 @@ the run of neighbours that agree on that many bytes, the smallest document id
 comes first and keeps the passage; the others lose it.
 
 One array over a whole corpus fits no machine. Every string of the given
-length is therefore filed under its minimiser, the lowest hash of its 16-byte
+length is therefore filed under its minimiser, the lowest hash of its 24-byte
 grams, which equal strings share. Strings whose minimiser occurs in a single
 document can't repeat and drop out. The rest are ordered per batch of
 documents, so that each task hands on a string at most once however often it
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from edgeboard.llm.shingles import mixed
 from edgeboard.llm.staging import staged
 
-_GRAM = 16
+_GRAM = 24
 # Text bytes that one batch orders at a time, and that one bucket stands for.
 BATCH_BYTES = 6 << 20
 BUCKET_BYTES = 8 << 20
@@ -47,7 +47,7 @@ def _eights(data: np.ndarray) -> np.ndarray:
 
 def _minimisers(eights: np.ndarray, length: int) -> np.ndarray:
     """For each string of ``length`` bytes the lowest hash of its grams."""
-    low = mixed(eights[:-8] * _PRIME + mixed(eights[8:]))
+    low = mixed(mixed(eights[:-16] * _PRIME + eights[8:-8]) * _PRIME + eights[16:])
     width, grams = 1, length - _GRAM + 1
     while 2 * width <= grams:
         low = np.minimum(low[:-width], low[width:])
@@ -75,7 +75,7 @@ def _repeats(first: np.ndarray, rest: np.ndarray, ids: np.ndarray) -> np.ndarray
     order = np.lexsort((rest, first))
     a, b = first[order], rest[order]
     starts = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
-    earliest = np.repeat(np.minimum.reduceat(ids[order], starts), np.diff([*starts, len(order)]))
+    earliest = np.repeat(np.minimum.reduceat(ids[order], starts), np.diff(starts, append=len(order)))
     out = np.empty(len(order), dtype=bool)
     out[order] = ids[order] > earliest
     return out
@@ -118,7 +118,7 @@ def _anchor_rows(length: int, buckets: int):
             nodes = batch.column(1).to_numpy()
             order = np.argsort(key, kind="stable")
             starts = _runs(key[order])
-            sizes = np.diff([*starts, len(order)])
+            sizes = np.diff(starts, append=len(order))
             shared = np.empty(len(key), dtype=bool)
             shared[order] = np.repeat(sizes > 1, sizes)
             rows = [_row(turn % buckets, True, nodes=nodes[owner[shared]], keys=key[shared])]
@@ -151,7 +151,7 @@ def _shared_anchors(buckets: int):
             key, node, known = _numbers(open_, "keys", "u4"), _numbers(open_, "nodes", "i8"), _numbers(open_, "content", "?")
             order = np.argsort(key, kind="stable")
             starts = _runs(key[order])
-            sizes = np.diff([*starts, len(order)])
+            sizes = np.diff(starts, append=len(order))
             asked = order[np.repeat(sizes > 1, sizes)]
             asked = asked[~known[asked]]
             nodes.append(node[asked])
@@ -177,8 +177,10 @@ def _string_rows(length: int, buckets: int):
                 eights = _eights(np.frombuffer(text, np.uint8))
                 low = _minimisers(eights, length)
                 starts = _runs(low)
-                known = np.isin(_short(low[starts], buckets), batch.column(3)[row].values.to_numpy().view(np.uint64))
-                at = np.flatnonzero(np.repeat(known, np.diff([*starts, len(low)])))
+                shared = np.sort(batch.column(3)[row].values.to_numpy().view(np.uint64))
+                mine = _short(low[starts], buckets)
+                known = shared[np.minimum(np.searchsorted(shared, mine), len(shared) - 1)] == mine
+                at = np.flatnonzero(np.repeat(known, np.diff(starts, append=len(low))))
                 parts.append((np.full(len(at), row), at, low[at], *_string_keys(eights, at, length)))
             row, at, low, first, rest = (np.concatenate(x) for x in zip(*parts))
             if not len(row):
@@ -188,7 +190,7 @@ def _string_rows(length: int, buckets: int):
             # Of each string only the smallest id of the batch is handed on.
             sent = np.flatnonzero(~gone)
             runs = np.flatnonzero(np.concatenate([[True], (row[sent][1:] != row[sent][:-1]) | (np.diff(at[sent]) != 1) | (low[sent][1:] != low[sent][:-1])]))
-            begin, count = sent[runs], np.diff([*runs, len(sent)])
+            begin, count = sent[runs], np.diff(runs, append=len(sent))
             bucket = (low[begin] & _LOW) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             for part in np.split(order, _runs(bucket[order])[1:]):
@@ -205,7 +207,7 @@ def _spans(nodes: np.ndarray, at: np.ndarray) -> dict[str, np.ndarray]:
     if not len(at):
         return {"nodes": nodes, "starts": np.empty(0, "u4"), "lengths": np.empty(0, "u4")}
     cuts = np.flatnonzero(np.concatenate([[True], (nodes[1:] != nodes[:-1]) | (np.diff(at) != 1)]))
-    return {"nodes": nodes[cuts], "starts": at[cuts].astype("u4"), "lengths": np.diff([*cuts, len(at)]).astype("u4")}
+    return {"nodes": nodes[cuts], "starts": at[cuts].astype("u4"), "lengths": np.diff(cuts, append=len(at)).astype("u4")}
 
 
 def _repeated_strings(length: int):
