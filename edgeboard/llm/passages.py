@@ -157,10 +157,7 @@ def _shared_anchors(buckets: int):
             nodes.append(node[asked])
             keys.append(np.uint64(open_["bucket"][0].as_py()) << np.uint64(32) | key[asked].astype(np.uint64))
         node, key = np.concatenate(nodes), np.concatenate(keys)
-        order = np.argsort(node, kind="stable")
-        starts = _runs(node[order])
-        lists = pa.ListArray.from_arrays(pa.array([*starts, len(order)], pa.int32()), pa.array(key[order].view(np.int64)))
-        return pa.table({"node": node[order][starts], "keys": lists.cast(pa.list_(pa.int64()))})
+        return pa.table({"node": node, "key": key.view(np.int64)})
 
     return run
 
@@ -247,8 +244,8 @@ def repeated_spans(docs: DataFrame, text: str = "text", key: str = "doc_id", len
     rows = docs.select(F.col(text).cast("binary").alias("text"), document_node(text, key).alias("node"), F.coalesce(F.col(key).cast("long"), F.lit(int(_LAST))).alias("id"))
     rows = rows.where(F.octet_length("text") >= length)
     anchors = rows.select("text", "node").mapInArrow(_anchor_rows(length, buckets), _BUCKETS)
-    shared = staged(anchors.groupBy("bucket").applyInArrow(_shared_anchors(buckets), "node long, keys array<long>"), "shared_anchors")
-    known = shared.groupBy("node").agg(F.flatten(F.collect_list("keys")).alias("keys"))
+    shared = staged(anchors.groupBy("bucket").applyInArrow(_shared_anchors(buckets), "node long, key long"), "shared_anchors")
+    known = shared.groupBy("node").agg(F.collect_list("key").alias("keys"))
     strings = rows.join(known, "node").select("text", "node", "id", "keys").mapInArrow(_string_rows(length, buckets), _BUCKETS)
     spans = staged(strings.groupBy("bucket").applyInArrow(_repeated_strings(length), "node long, start int, stop int"), "repeated_strings")
     joined = F.aggregate(
