@@ -7,6 +7,6 @@ probabilities, break-even odds, expected value and an edge rank. Every step is
 a DataFrame transformation that Spark plans, partitions and shuffles.
 """
 
-from edgeboard.settings import ModelSettings
+from edgeboard.settings import BoostedTrees, Form, PoissonRates, PropModel
 
-__all__ = ["ModelSettings"]
+__all__ = ["BoostedTrees", "Form", "PoissonRates", "PropModel"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeboard.sources.tables import REQUIRED_BOARD_COLUMNS, require_columns
+from edgeboard.sources.tables import REQUIRED_BOARD_COLUMNS, check_contract
 
 # Per-player tables up to this many rows (about 150 bytes each, so ~30 MB) are
 # broadcast to the board; larger ones are joined by shuffle, where adaptive
@@ -15,14 +15,14 @@ BROADCAST_MAX_ROWS = 200_000
 
 def market_lines(board: DataFrame, market: str) -> DataFrame:
     """Board rows whose ``market`` equals ``market`` exactly (labels, case kept)."""
-    require_columns(board, REQUIRED_BOARD_COLUMNS, "prop_board")
+    check_contract(board, REQUIRED_BOARD_COLUMNS, "prop_board")
     return board.where(F.col("market") == F.lit(market))
 
 
 def require_market(lines: DataFrame, market: str) -> DataFrame:
     """Fail when the board offers no line of the market (one cheap action)."""
     if lines.isEmpty():
-        raise ValueError(f"prop_board contains no rows for market '{market}'")
+        raise ValueError(f"no line on the board is labelled '{market}'; labels are matched exactly, case included")
     return lines
 
 
@@ -65,7 +65,7 @@ def attach_features(
     ``player_id`` only. ``extra`` names private columns of ``features`` to carry
     along after the feature columns.
     """
-    require_columns(board, REQUIRED_BOARD_COLUMNS, "prop_board")
+    check_contract(board, REQUIRED_BOARD_COLUMNS, "prop_board")
     extra = extra or []
     renames = hist_names(board, features.drop(*extra))
     right = features.select("player_id", *[F.col(c).alias(n) for c, n in renames.items()], *extra)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeboard.functions.dates import parse_game_date, with_parsed_game_date
-from edgeboard.sources.tables import REQUIRED_BOARD_COLUMNS, require_columns
+from edgeboard.sources.tables import REQUIRED_BOARD_COLUMNS, check_contract
 
 LOG_KEY = ("player_id", "game_id")
 
@@ -63,7 +63,7 @@ def distinct_props(board: DataFrame) -> DataFrame:
 
 def board_problems(board: DataFrame) -> DataFrame:
     """``(prop_id, problem, rows)`` for each scoring rule a prop breaks."""
-    require_columns(board, REQUIRED_BOARD_COLUMNS, "prop_board")
+    check_contract(board, REQUIRED_BOARD_COLUMNS, "prop_board")
     line = F.col("line").cast("double")
     not_finite = line.isNull() | F.isnan(line) | (line == float("inf")) | (line == float("-inf"))
     zero = F.lit(False)

@@ -16,7 +16,7 @@ from edgeboard.functions.dates import with_parsed_game_date
 from edgeboard.operators.order import game_order, game_order_names, reverse_game_order
 from edgeboard.session import new_work_dir
 from edgeboard.sources.store import write_table
-from edgeboard.sources.tables import REQUIRED_LOG_COLUMNS, require_columns
+from edgeboard.sources.tables import REQUIRED_LOG_COLUMNS, check_contract
 
 DEFAULT_WINDOWS = (3, 5, 10)
 
@@ -35,7 +35,7 @@ def feature_names(target: str = "points", windows: tuple[int, ...] = DEFAULT_WIN
 
 
 def validated_logs(game_logs: DataFrame, target: str) -> DataFrame:
-    require_columns(game_logs, REQUIRED_LOG_COLUMNS + (target,), "game_logs")
+    check_contract(game_logs, REQUIRED_LOG_COLUMNS + (target,), "game_logs")
     return with_parsed_game_date(game_logs)
 
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from edgeboard.plans.scoring import PropScorer
-from edgeboard.settings import ModelSettings
-from edgeboard.sources.csv_files import read_csv, write_csv
+from edgeboard.settings import BoostedTrees, PoissonRates, PropModel
+from edgeboard.sources.csv_files import read_csv, read_named_csv, write_csv
 from edgeboard.sources.tables import GAME_LOG_SCHEMA, PROP_BOARD_SCHEMA
 
+#: Model kinds by the names that the command line takes; both last ones mean boosted trees.
+MODELS = {"poisson": PoissonRates, "gbt": BoostedTrees, "xgboost": BoostedTrees}
+
 
 def score_files(
     spark: SparkSession,
@@ -25,9 +28,9 @@ def score_files(
 
     Returns the written CSV read back with the scored board's column types.
     """
-    settings = ModelSettings(target=target, market=market if market is not None else target, model_type=model_type)
-    logs = read_csv(spark, game_logs_path, game_log_schema)
-    board = read_csv(spark, prop_board_path, prop_board_schema)
+    settings = PropModel(target, label=market, fit=MODELS[model_type]())
+    logs = read_named_csv(spark, game_logs_path, game_log_schema)
+    board = read_named_csv(spark, prop_board_path, prop_board_schema)
     scored = PropScorer(settings).fit(logs).score_ranked(board)
     write_csv(scored, output_path, order_by="edge_rank")
     return read_csv(spark, output_path, scored.schema.simpleString()[len("struct<"):-1].replace(":", " "))
@@ -45,7 +48,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True)
     parser.add_argument("--target", default="points")
     parser.add_argument("--market", default=None)
-    parser.add_argument("--model-type", default="poisson", choices=["poisson", "gbt", "xgboost"])
+    parser.add_argument("--model-type", default="poisson", choices=sorted(MODELS))
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName("edgeboard-score-files").getOrCreate()
     score_files(spark, args.game_logs, args.prop_board, args.output, args.target, args.market, args.model_type)

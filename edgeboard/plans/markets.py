@@ -52,7 +52,7 @@ def score_markets(game_logs: DataFrame, board: DataFrame, stats: dict[str, Colum
     lines = board.where(F.col("market").isin(*stats.keys()))
     offered = {r["market"] for r in lines.select("market").distinct().collect()}
     if require_rows and not offered:
-        raise ValueError(f"prop_board contains no rows for market(s) {', '.join(stats)}")
+        raise ValueError(f"no line on the board is labelled {' or '.join(stats)}")
     totals, league = market_rates(game_logs, stats, min_history, shrinkage)
     mus = {}
     for m in offered:
@@ -62,7 +62,7 @@ def score_markets(game_logs: DataFrame, board: DataFrame, stats: dict[str, Colum
         if not v:
             raise ValueError(f"league mean of '{m}' is undefined")
         mus[m] = float(t) / v
-    mu = None
+    mu = F.lit(None).cast("double") if not mus else None
     for m, value in mus.items():
         mu = (F.when(F.col("market") == m, F.lit(value)) if mu is None else mu.when(F.col("market") == m, F.lit(value)))
     k = F.lit(float(shrinkage))

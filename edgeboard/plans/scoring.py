@@ -19,7 +19,7 @@ from edgeboard.operators.form import player_form
 from edgeboard.operators.poisson_model import training_totals
 from edgeboard.operators.pricing import price_lines, with_edge, with_odds_columns, with_outcome_probabilities
 from edgeboard.operators.ranking import rank_rows
-from edgeboard.settings import ModelSettings
+from edgeboard.settings import BoostedTrees, PropModel
 
 TRAINING_COLUMNS = ["train_games", "train_sum", "train_values"]
 PRICED_COLUMNS = [
@@ -51,7 +51,7 @@ def rank_by_edge(scored: DataFrame, name: str = "edge_rank", within: tuple[str,
 class FittedPoisson:
     """Poisson rates plus next-game features, one persisted row per player."""
 
-    settings: ModelSettings
+    settings: PropModel
     card: DataFrame
     players: int
     league_mean: float
@@ -64,7 +64,7 @@ class FittedPoisson:
         return self.card.where(F.col("_rate").isNotNull()).select(
             "player_id",
             F.col("_games").alias("games"),
-            F.col("_sum").alias(f"{self.settings.target}_sum"),
+            F.col("_sum").alias(f"{self.settings.stat}_sum"),
             F.col("_rate").alias("poisson_mean"),
             F.lit(self.league_mean).alias("league_mean"),
         )
@@ -80,13 +80,13 @@ class FittedPoisson:
         return attached.withColumn("projected_mean", mean).drop("_rate")
 
     def score(self, board: DataFrame, check_market: bool = True) -> DataFrame:
-        market = self.settings.market_name
+        market = self.settings.label
         lines = market_filter(board, market) if check_market else board.where(F.col("market") == market)
         return price_lines(self.project(lines))
 
     def score_ranked(self, board: DataFrame) -> DataFrame:
         """Priced lines with ``edge_rank``; ranks on the edge before the costlier pricing."""
-        market = self.settings.market_name
+        market = self.settings.label
         projected = with_edge(self.project(market_filter(board, market)))
         ranked = rank_by_edge(projected)
         priced = with_odds_columns(with_outcome_probabilities(ranked))
@@ -97,9 +97,9 @@ class FittedPoisson:
         (self.cached if self.cached is not None else self.card).unpersist()
 
 
-def card_from_form(form: DataFrame, settings: ModelSettings, league_mean: float) -> DataFrame:
+def card_from_form(form: DataFrame, settings: PropModel, league_mean: float) -> DataFrame:
     """Features plus the private rate columns, from a :func:`player_form` table."""
-    k = float(settings.shrinkage_games)
+    k = float(settings.fit.prior_games)
     total = F.coalesce(F.col("train_sum"), F.lit(0).cast(form.schema["train_sum"].dataType))
     rate = F.when(
         F.col("train_games") > 0,
@@ -114,18 +114,18 @@ def card_from_form(form: DataFrame, settings: ModelSettings, league_mean: float)
 
 
 class PropScorer:
-    """Fits the configured backend on game logs; see :class:`ModelSettings`."""
+    """Fits the configured backend on game logs; see :class:`PropModel`."""
 
-    def __init__(self, settings: ModelSettings | None = None) -> None:
-        self.settings = settings or ModelSettings()
+    def __init__(self, settings: PropModel | None = None) -> None:
+        self.settings = settings or PropModel()
 
     def fit(self, game_logs: DataFrame):
         s = self.settings
-        if s.model_type != "poisson":
+        if isinstance(s.fit, BoostedTrees):
             from edgeboard.plans.trees import fit_trees
 
             return fit_trees(game_logs, s)
-        form = player_form(game_logs, s.target, s.rolling_windows, s.min_history_games, s.tie_break)
+        form = player_form(game_logs, s.stat, s.form.windows, s.warm_up_games, s.form.tie_break)
         form = form.persist(StorageLevel.MEMORY_AND_DISK)
         totals = training_totals(form)
         card = card_from_form(form, s, totals.league_mean)
@@ -139,7 +139,7 @@ def poisson_fit_table(fitted: FittedPoisson) -> DataFrame:
 
 
 def fitted_from_rates(
-    game_logs: DataFrame, rates: DataFrame, settings: ModelSettings
+    game_logs: DataFrame, rates: DataFrame, settings: PropModel
 ) -> FittedPoisson:
     """A fitted Poisson model rebuilt from a stored rate table, without refitting."""
     first = rates.select("league_mean").limit(1).collect()
@@ -147,12 +147,12 @@ def fitted_from_rates(
         raise ValueError("stored rate table is empty")
     mu = float(first[0]["league_mean"])
     s = settings
-    feats = player_form(game_logs, s.target, s.rolling_windows, None, s.tie_break)
+    feats = player_form(game_logs, s.stat, s.form.windows, None, s.form.tie_break)
     stored = rates.select(
         "player_id",
         F.col("poisson_mean").alias("_rate"),
         F.col("games").alias("_games"),
-        F.col(f"{s.target}_sum").alias("_sum"),
+        F.col(f"{s.stat}_sum").alias("_sum"),
     )
     card = feats.join(stored, "player_id", "left").persist(StorageLevel.MEMORY_AND_DISK)
     players = card.count()

@@ -13,18 +13,18 @@ from pyspark.sql import functions as F
 from edgeboard.operators.board import market_filter as select_market
 from edgeboard.plans.scoring import FittedPoisson, PropScorer, fitted_from_rates, rank_by_edge
 from edgeboard.session import dataset_key, new_work_dir
-from edgeboard.settings import ModelSettings
+from edgeboard.settings import PropModel
 from edgeboard.sources.store import read_latest, write_version
 from edgeboard.sources.tables import read_table
 
-POINTS = ModelSettings(target="points", market="points")
+POINTS = PropModel("points")
 
 
-def fit_points(spark: SparkSession, tables_dir: str, settings: ModelSettings = POINTS) -> FittedPoisson:
+def fit_points(spark: SparkSession, tables_dir: str, settings: PropModel = POINTS) -> FittedPoisson:
     return PropScorer(settings).fit(read_table(spark, tables_dir, "game_logs"))
 
 
-def score_props_poisson(spark: SparkSession, tables_dir: str, settings: ModelSettings = POINTS) -> DataFrame:
+def score_props_poisson(spark: SparkSession, tables_dir: str, settings: PropModel = POINTS) -> DataFrame:
     """The ranked, priced points board from a Poisson model fitted on all logs."""
     fitted = fit_points(spark, tables_dir, settings)
     return fitted.score_ranked(read_table(spark, tables_dir, "prop_board"))
@@ -32,7 +32,7 @@ def score_props_poisson(spark: SparkSession, tables_dir: str, settings: ModelSet
 
 def score_player_points_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The points model priced on a book's own label, ``player_points``."""
-    settings = ModelSettings(target="points", market="player_points")
+    settings = PropModel("points", label="player_points")
     return score_props_poisson(spark, tables_dir, settings)
 
 
@@ -95,7 +95,7 @@ def model_store(spark: SparkSession, tables_dir: str, name: str) -> str:
 
 
 def fit_poisson_model_to(spark: SparkSession, tables_dir: str, store_dir: str,
-                         settings: ModelSettings = POINTS) -> DataFrame:
+                         settings: PropModel = POINTS) -> DataFrame:
     """Fit the rate table and write it (league mean on every row) to ``store_dir``."""
     fitted = fit_points(spark, tables_dir, settings)
     path = write_version(fitted.rates(), store_dir)
@@ -109,7 +109,7 @@ def fit_poisson_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_board_from_store(spark: SparkSession, tables_dir: str, store_dir: str,
-                           settings: ModelSettings = POINTS) -> DataFrame:
+                           settings: PropModel = POINTS) -> DataFrame:
     """Price the board with a stored rate table; fails if none is stored."""
     rates = read_latest(spark, store_dir)
     logs = read_table(spark, tables_dir, "game_logs")

@@ -17,15 +17,15 @@ from edgeboard.plans.trees import (
     predict_floor0,
     training_rows,
 )
-from edgeboard.settings import ModelSettings
+from edgeboard.settings import BoostedTrees, PropModel
 from edgeboard.sources.store import path_exists
 from edgeboard.sources.tables import read_table
 
-TREES = ModelSettings(target="points", market="points", model_type="gbt")
+TREES = PropModel("points", fit=BoostedTrees())
 
 
 def fit_boosted_model_to(spark: SparkSession, tables_dir: str, path: str,
-                         settings: ModelSettings = TREES) -> DataFrame:
+                         settings: PropModel = TREES) -> DataFrame:
     """Train the trees, store the model (with its feature list) at ``path``.
 
     Returns one row per feature in model order with the training-row count.
@@ -60,7 +60,7 @@ def score_props_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_board_from_trees(spark: SparkSession, tables_dir: str, path: str,
-                           settings: ModelSettings = TREES) -> DataFrame:
+                           settings: PropModel = TREES) -> DataFrame:
     """Price the board with a stored tree model; fails when none is stored."""
     if not path_exists(spark, path):
         raise FileNotFoundError(f"no stored tree model at {path}")
@@ -93,7 +93,7 @@ def boosted_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFram
     model = fit_tree_model(fit_rows.select("points", *names), TREES)
     boosted = predict_floor0(model, test_rows).select("points", F.col("prediction").alias("projection"))
 
-    fitted = PropScorer(ModelSettings(target="points")).fit(logs.where(F.col("season") < HOLDOUT_SEASON))
+    fitted = PropScorer(PropModel("points")).fit(logs.where(F.col("season") < HOLDOUT_SEASON))
     rates = fitted.card.select("player_id", "_rate")
     poisson = test_rows.join(rates, "player_id", "left").select(
         "points", F.coalesce(F.col("_rate"), F.lit(fitted.league_mean)).alias("projection"))

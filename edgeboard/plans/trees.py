@@ -9,7 +9,6 @@ all-zero row. Predictions are floored at 0.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -22,78 +21,53 @@ from pyspark.sql import functions as F
 from edgeboard.operators.form import feature_names, player_form, training_features
 from edgeboard.plans.form_jobs import complete_case_filter, zero_imputed
 from edgeboard.plans.scoring import FittedPoisson
-from edgeboard.settings import DEFAULT_TREE_PARAMS, ModelSettings
-
-# How the tree settings map onto MLlib. MLlib fits each tree to twice the
-# residual, so the step size is half the learning rate.
-_PARAM_MAP = {
-    "n_estimators": ("maxIter", int),
-    "max_depth": ("maxDepth", int),
-    "learning_rate": ("stepSize", lambda v: float(v) / 2.0),
-    "subsample": ("subsamplingRate", float),
-    "colsample_bytree": ("featureSubsetStrategy", lambda v: str(float(v)) if float(v) < 1 else "all"),
-    "random_state": ("seed", int),
-}
-_OBJECTIVES = {"reg:squarederror": "squared"}
-ROWS_PER_PARTITION = 250_000
-MIN_PARTITIONS = 2
-
+from edgeboard.settings import BoostedTrees, PropModel
 
 # Trees between checkpoints of the boosting state: bounds the lineage a lost
 # executor replays while writing less often than MLlib's default of 10.
 CHECKPOINT_EVERY = 50
 
 
-def tree_estimator(params: dict, label: str) -> GBTRegressor:
-    """A ``GBTRegressor`` for ``label`` from tree settings; unknown names fail."""
-    kwargs = {"labelCol": label, "featuresCol": "features", "predictionCol": "prediction",
-              "checkpointInterval": CHECKPOINT_EVERY}
-    for name, value in params.items():
-        if name == "objective":
-            if value not in _OBJECTIVES:
-                raise ValueError(f"unsupported objective {value!r}")
-            kwargs["lossType"] = _OBJECTIVES[value]
-        elif name in _PARAM_MAP:
-            key, convert = _PARAM_MAP[name]
-            kwargs[key] = convert(value)
-        else:
-            raise ValueError(f"unsupported tree parameter {name!r}")
-    return GBTRegressor(**kwargs)
+def tree_estimator(trees: BoostedTrees, label: str) -> GBTRegressor:
+    """The MLlib learner for ``trees``.
+
+    MLlib fits each tree to twice the residual, so its step is half the learning rate.
+    """
+    share = str(float(trees.feature_share)) if trees.feature_share < 1 else "all"
+    return GBTRegressor(
+        labelCol=label, featuresCol="features", predictionCol="prediction", checkpointInterval=CHECKPOINT_EVERY,
+        maxIter=trees.trees, maxDepth=trees.depth, stepSize=trees.learning_rate / 2,
+        subsamplingRate=float(trees.row_share), featureSubsetStrategy=share, seed=trees.seed, lossType="squared",
+    )
 
 
-def tree_features(settings: ModelSettings) -> list[str]:
-    if settings.feature_columns:
-        return list(settings.feature_columns)
-    return feature_names(settings.target, settings.rolling_windows)
+def tree_features(settings: PropModel) -> list[str]:
+    if settings.fit.features:
+        return list(settings.fit.features)
+    return feature_names(settings.stat, settings.form.windows)
 
 
-def training_rows(game_logs: DataFrame, settings: ModelSettings) -> DataFrame:
-    feats = training_features(game_logs, settings.target, settings.rolling_windows, settings.tie_break)
+def training_rows(game_logs: DataFrame, settings: PropModel) -> DataFrame:
+    feats = training_features(game_logs, settings.stat, settings.form.windows, settings.form.tie_break)
     names = tree_features(settings)
-    rows = complete_case_filter(feats, settings.target, names, settings.min_history_games)
+    rows = complete_case_filter(feats, settings.stat, names, settings.warm_up_games)
     return rows.select(
-        F.col(settings.target).cast("double").alias(settings.target),
+        F.col(settings.stat).cast("double").alias(settings.stat),
         *[F.col(c).cast("double").alias(c) for c in names],
     )
 
 
-def fit_tree_model(rows: DataFrame, settings: ModelSettings) -> PipelineModel:
+def fit_tree_model(rows: DataFrame, settings: PropModel) -> PipelineModel:
     """Fit the assembler and trees; fails when no complete training row remains."""
-    if rows.isEmpty():
-        raise ValueError("no complete training rows for the tree model")
     names = tree_features(settings)
-    params = settings.tree_params if settings.tree_params is not None else DEFAULT_TREE_PARAMS
-    stages = [VectorAssembler(inputCols=names, outputCol="features"), tree_estimator(params, settings.target)]
-    # Each tree runs a few Spark jobs, so per-task overhead dominates on small
-    # tables: keep partitions near ROWS_PER_PARTITION rows each.
-    cached = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    count = cached.count()
-    parts = max(MIN_PARTITIONS, min(cached.rdd.getNumPartitions(), math.ceil(count / ROWS_PER_PARTITION)))
-    sized = cached.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
-    model = Pipeline(stages=stages).fit(sized)
-    sized.unpersist()
-    cached.unpersist()
-    return model
+    stages = [VectorAssembler(inputCols=names, outputCol="features"), tree_estimator(settings.fit, settings.stat)]
+    dealt = rows.repartition(settings.fit.partitions, *rows.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not dealt.count():
+            raise ValueError("no complete training rows for the tree model")
+        return Pipeline(stages=stages).fit(dealt)
+    finally:
+        dealt.unpersist()
 
 
 def model_features(model: PipelineModel) -> list[str]:
@@ -117,9 +91,9 @@ class FittedTrees(FittedPoisson):
         raise TypeError("a tree model has no rate table")
 
 
-def trees_card(game_logs: DataFrame, model: PipelineModel, settings: ModelSettings) -> tuple[DataFrame, float, int]:
+def trees_card(game_logs: DataFrame, model: PipelineModel, settings: PropModel) -> tuple[DataFrame, float, int]:
     names = model_features(model)
-    form = player_form(game_logs, settings.target, settings.rolling_windows, None, settings.tie_break)
+    form = player_form(game_logs, settings.stat, settings.form.windows, None, settings.form.tie_break)
     form = form.persist(StorageLevel.MEMORY_AND_DISK)
     preds = predict_floor0(model, zero_imputed(form, names)).select("player_id", F.col("prediction").alias("_rate"))
     card = form.join(preds, "player_id", "left").withColumn("_games", F.lit(None).cast("long")).withColumn(
@@ -132,12 +106,12 @@ def trees_card(game_logs: DataFrame, model: PipelineModel, settings: ModelSettin
     return card, fallback, players
 
 
-def fitted_trees(game_logs: DataFrame, model: PipelineModel, settings: ModelSettings) -> FittedTrees:
+def fitted_trees(game_logs: DataFrame, model: PipelineModel, settings: PropModel) -> FittedTrees:
     card, fallback, players = trees_card(game_logs, model, settings)
     return FittedTrees(settings, card, players, fallback, -1, -1, None, model)
 
 
-def fit_trees(game_logs: DataFrame, settings: ModelSettings) -> FittedTrees:
+def fit_trees(game_logs: DataFrame, settings: PropModel) -> FittedTrees:
     model = fit_tree_model(training_rows(game_logs, settings), settings)
     return fitted_trees(game_logs, model, settings)
 

@@ -24,9 +24,28 @@ _COMMON = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV file(s) at ``path`` with the declared ``schema``."""
-    return spark.read.options(**_COMMON, mode="FAILFAST", multiLine="true").schema(schema).csv(path)
+# An empty field is null only if it isn't quoted, so the reader's mark for null is a
+# character that text can't hold.
+_READ = {**_COMMON, "nullValue": "\0"}
+
+
+def read_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
+    """Read CSV file(s) whose columns are exactly those of ``schema``, in its order."""
+    return spark.read.options(**_READ, mode="FAILFAST", multiLine=str(multi_line).lower(), enforceSchema="false").schema(schema).csv(path)
+
+
+def read_named_csv(spark: SparkSession, path: str, schema: str, multi_line: bool = False) -> DataFrame:
+    """Read CSV file(s) whose columns may come in any order and number.
+
+    The header says what each column is. Columns that ``schema`` declares get
+    its type, others stay text, and absent ones are simply absent. All files of
+    a folder must share one header. Without ``multi_line`` a large file is read
+    by many tasks, and a field can't hold a line break.
+    """
+    declared = {f.name: f.dataType.simpleString() for f in spark.createDataFrame([], schema).schema}
+    header = spark.read.options(**_READ).csv(path).columns
+    named = ", ".join(f"`{name.replace('`', '``')}` {declared.get(name, 'string')}" for name in header)
+    return read_csv(spark, path, named, multi_line)
 
 
 def write_csv(frame: DataFrame, path: str, order_by: str | None = None) -> None:

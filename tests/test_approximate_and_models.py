@@ -110,7 +110,7 @@ def test_trees_beat_a_constant_on_a_planted_signal(spark):
             rows.append((f"2025-06-{day:02d}", pid, f"P{pid}", "T", "O", 20 + pid % 7, max(0, level + rnd.randint(-3, 3))))
     logs = spark.createDataFrame(rows, "game_date string, player_id bigint, player_name string, team string, "
                                        "opponent string, minutes bigint, points bigint")
-    settings = dataclasses.replace(tree_jobs.TREES, tree_params={**tree_jobs.TREES.tree_params, "n_estimators": 40})
+    settings = dataclasses.replace(tree_jobs.TREES, fit=dataclasses.replace(tree_jobs.TREES.fit, trees=40))
     train = training_rows(logs, settings)
     model = fit_tree_model(train, settings)
     scored = predict_floor0(model, train)

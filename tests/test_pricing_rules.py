@@ -10,23 +10,27 @@ from pyspark.sql import functions as F
 from edgeboard.functions.odds import expected_value, implied_probability, odds_profit
 from edgeboard.operators.form import next_game_features, training_features
 from edgeboard.operators.pricing import with_outcome_probabilities
+from edgeboard.plans import files
+from edgeboard.plans.markets import score_markets
 from edgeboard.plans.scoring import PropScorer
-from edgeboard.settings import ModelSettings
+from edgeboard.settings import PropModel
+from edgeboard.sources.tables import read_table
+from tests.conftest import tables
 
 LOG_SCHEMA = ("game_date string, player_id bigint, player_name string, team string, opponent string, "
               "minutes bigint, points bigint")
+# Made-up players: one with three quiet games, one with four strong ones.
 LOGS = [
-    ("2025-05-01", 1, "A", "NYL", "LVA", 30, 15),
-    ("2025-05-03", 1, "A", "NYL", "CON", 31, 18),
-    ("2025-05-05", 1, "A", "NYL", "SEA", 28, 12),
-    ("2025-05-07", 1, "A", "NYL", "CHI", 32, 21),
-    ("2025-05-01", 2, "B", "LVA", "NYL", 20, 8),
-    ("2025-05-03", 2, "B", "LVA", "SEA", 24, 10),
-    ("2025-05-05", 2, "B", "LVA", "CON", 22, 9),
-    ("2025-05-07", 2, "B", "LVA", "DAL", 26, 11),
+    ("2024-06-02", 31, "Rhea", "OAK", "PDX", 18, 4),
+    ("2024-06-04", 32, "Ines", "PDX", "OAK", 35, 24),
+    ("2024-06-09", 31, "Rhea", "OAK", "ELP", 22, 9),
+    ("2024-06-11", 32, "Ines", "PDX", "TUL", 33, 19),
+    ("2024-06-16", 31, "Rhea", "OAK", "TUL", 25, 7),
+    ("2024-06-18", 32, "Ines", "PDX", "ELP", 36, 26),
+    ("2024-06-25", 32, "Ines", "PDX", "OAK", 34, 23),
 ]
 BOARD_SCHEMA = "prop_id bigint, player_id bigint, player_name string, market string, line double, over_odds bigint, under_odds bigint"
-BOARD = [(1, 1, "A", "points", 16.5, -110, -110), (2, 2, "B", "points", 9.5, 105, -125)]
+BOARD = [(1, 32, "Ines", "points", 21.5, 120, -145), (2, 31, "Rhea", "points", 8.5, -105, -115)]
 
 
 @pytest.fixture()
@@ -45,40 +49,40 @@ def close(a, b, tol=1e-6):
 
 def test_training_features_use_only_earlier_games(logs):
     rows = training_features(logs, "points", (3, 2)).orderBy("player_id", "seq").collect()
-    a = [r for r in rows if r.player_id == 1]
-    assert [r.games_played_entering for r in a] == [0, 1, 2, 3]
-    assert [r.points_prev for r in a] == [None, 15, 18, 12]
-    assert [r.points_roll3 for r in a] == [None, 15.0, 16.5, 15.0]
-    assert close(a[3].minutes_player_avg, 29.666667)
-    b = [r for r in rows if r.player_id == 2]
-    assert [r.points_roll2 for r in b] == [None, 8.0, 9.0, 9.5]
+    ines = [r for r in rows if r.player_id == 32]
+    assert [r.games_played_entering for r in ines] == [0, 1, 2, 3]
+    assert [r.points_prev for r in ines] == [None, 24, 19, 26]
+    assert [r.points_roll3 for r in ines] == [None, 24.0, 21.5, 23.0]
+    assert close(ines[3].minutes_player_avg, 104 / 3)
+    assert [r.points_roll2 for r in rows if r.player_id == 31] == [None, 4.0, 6.5]
 
 
 def test_next_game_row_includes_latest_game(logs):
     rows = {r.player_id: r for r in next_game_features(logs, "points", (3,)).collect()}
-    a = rows[1]
-    assert (a.games_played_entering, a.points_prev, a.points_roll3) == (4, 21, 17.0)
-    assert (a.opponent_prev, str(a.last_game_date)) == ("CHI", "2025-05-07")
-    assert close(a.minutes_roll3, 30.333333) and close(a.minutes_player_avg, 30.25)
+    ines = rows[32]
+    assert (ines.games_played_entering, ines.points_prev) == (4, 23) and close(ines.points_roll3, 68 / 3)
+    assert (ines.opponent_prev, str(ines.last_game_date)) == ("OAK", "2024-06-25")
+    assert close(ines.minutes_roll3, 103 / 3) and close(ines.minutes_player_avg, 34.5)
 
 
-@pytest.mark.parametrize("m, expected", [
-    (1, {2: (12.333333, 0.214482, 0.785518, 0.610311, -0.613932), 1: (14.666667, 0.695739, 0.304261, -0.419139, 0.328230)}),
-    (3, {2: (15.285714, 0.061109, 0.938891, 0.924727, -0.890005), 1: (16.714286, 0.495460, 0.504540, -0.036786, -0.054123)}),
-])
-def test_scored_board(logs, board, m, expected):
-    fitted = PropScorer(ModelSettings(min_history_games=m)).fit(logs)
+# With one warm-up game the league mean is 84 / 5, with two it is 56 / 3.
+@pytest.mark.parametrize("m, means", [(1, {31: 14.6, 32: 168.8 / 9}), (2, {31: 17.0, 32: 20.125})])
+def test_scored_board(logs, board, m, means):
+    fitted = PropScorer(PropModel(warm_up_games=m)).fit(logs)
     rows = fitted.score_ranked(board).orderBy("edge_rank").collect()
-    assert [r.player_id for r in rows] == [2, 1]
+    assert [r.player_id for r in rows] == [31, 32]
     assert "player_name_hist" in rows[0].asDict()
     for r in rows:
-        mean, under, over, ev_over, ev_under = expected[r.player_id]
-        assert close(r.projected_mean, mean) and close(r.prob_under, under) and close(r.prob_over, over)
-        assert close(r.ev_over, ev_over) and close(r.ev_under, ev_under) and r.prob_push == 0.0
+        mean = means[r.player_id]
+        under = sum(math.exp(-mean) * mean**i / math.factorial(i) for i in range(math.floor(r.line) + 1))
+        profit = {120: 1.2, -145: 100 / 145, -105: 100 / 105, -115: 100 / 115}
+        assert close(r.projected_mean, mean) and close(r.prob_under, under) and close(r.prob_over, 1 - under)
+        assert close(r.ev_over, (1 - under) * profit[r.over_odds] - under) and r.prob_push == 0.0
+        assert close(r.ev_under, under * profit[r.under_odds] - (1 - under))
 
 
 def test_market_filter_keeps_only_the_market_and_drops_missing_odds_columns(spark, logs):
-    board = spark.createDataFrame([(1, "A", "points", 16.5), (1, "A", "rebounds", 4.5)],
+    board = spark.createDataFrame([(31, "Rhea", "points", 6.5), (31, "Rhea", "rebounds", 4.5)],
                                   "player_id bigint, player_name string, market string, line double")
     out = PropScorer().fit(logs).score(board)
     assert [r.market for r in out.collect()] == ["points"]
@@ -87,47 +91,47 @@ def test_market_filter_keeps_only_the_market_and_drops_missing_odds_columns(spar
 
 def test_market_without_lines_fails(spark, logs, board):
     with pytest.raises(ValueError, match="rebounds"):
-        PropScorer(ModelSettings(market="rebounds")).fit(logs).score(board)
+        PropScorer(PropModel(label="rebounds")).fit(logs).score(board)
 
 
 def test_missing_board_columns_are_listed_sorted(spark, logs):
     board = spark.createDataFrame([(1,)], "player_id bigint")
-    with pytest.raises(ValueError, match="line, market"):
+    with pytest.raises(ValueError, match="no line, no market"):
         PropScorer().fit(logs).score(board)
 
 
 def test_missing_log_columns_are_listed_sorted(spark, logs):
-    with pytest.raises(ValueError, match="minutes, opponent"):
+    with pytest.raises(ValueError, match="no minutes, no opponent"):
         PropScorer().fit(logs.drop("opponent", "minutes"))
 
 
 def test_no_training_rows_fails(logs):
     with pytest.raises(ValueError, match="no training rows"):
-        PropScorer(ModelSettings(min_history_games=4)).fit(logs)
+        PropScorer(PropModel(warm_up_games=4)).fit(logs)
 
 
 def test_unknown_player_gets_league_mean_and_null_features(spark, logs):
     board = spark.createDataFrame([(9, 99, "Z", "points", 10.5, None, None)], BOARD_SCHEMA)
-    row = PropScorer(ModelSettings(min_history_games=1)).fit(logs).score(board).first()
-    assert close(row.projected_mean, 13.5) and row.games_played_entering is None
+    row = PropScorer(PropModel(warm_up_games=1)).fit(logs).score(board).first()
+    assert close(row.projected_mean, 16.8) and row.games_played_entering is None
     assert row.ev_over is None and row.implied_prob_over is None
 
 
 def test_null_stat_rules(spark):
     # Made-up player with points 10, null, 20, 30 over four dates.
-    rows = [("2025-05-0%d" % (i + 1), 7, "C", "SEA", "NYL", 30, p) for i, p in enumerate([10, None, 20, 30])]
+    rows = [("2025-05-0%d" % (i + 1), 7, "C", "SEA", "OAK", 30, p) for i, p in enumerate([10, None, 20, 30])]
     logs = spark.createDataFrame(rows, LOG_SCHEMA)
     feats = training_features(logs, "points", (2,)).orderBy("seq").collect()
     assert [r.points_player_avg for r in feats] == [None, 10.0, None, 15.0]
     assert [r.points_roll2 for r in feats] == [None, 10.0, 10.0, 20.0]
-    fitted = PropScorer(ModelSettings(min_history_games=1)).fit(logs)
+    fitted = PropScorer(PropModel(warm_up_games=1)).fit(logs)
     assert close(fitted.league_mean, 25.0)
     rate = fitted.rates().first()
     assert close(rate.poisson_mean, 200.0 / 9.0)
 
 
 def test_bad_date_becomes_null_and_sorts_first(spark):
-    rows = [("2025-05-01", 1, "A", "X", "Y", 30, 10), ("junk", 1, "A", "X", "Y", 30, 20)]
+    rows = [("2024-06-02", 8, "Uma", "X", "Y", 30, 10), ("junk", 8, "Uma", "X", "Y", 30, 20)]
     feats = training_features(spark.createDataFrame(rows, LOG_SCHEMA)).orderBy("seq").collect()
     assert feats[0].game_date is None and feats[0].points == 20
     assert feats[1].points_prev == 20
@@ -160,9 +164,9 @@ def test_zero_odds_fail_and_null_odds_give_null(spark):
 
 
 def test_name_clash_gets_hist_suffix(spark, logs):
-    board = spark.createDataFrame([(1, "NYL", "points", 16.5)], "player_id bigint, team string, market string, line double")
+    board = spark.createDataFrame([(31, "OAK", "points", 6.5)], "player_id bigint, team string, market string, line double")
     out = PropScorer().fit(logs).score(board)
-    assert "team_hist" in out.columns and out.first().team == "NYL"
+    assert "team_hist" in out.columns and out.first().team == "OAK"
 
 
 def test_target_minutes_emits_each_name_once(logs):
@@ -284,3 +288,19 @@ def test_probabilities_sum_to_one_for_random_lines(spark):
         assert math.isclose(r.prob_under + r.prob_push + r.prob_over, 1.0, abs_tol=1e-12)
         if r.line != math.floor(r.line):
             assert r.prob_push == 0.0
+
+
+def test_csv_columns_are_read_by_name(spark, tmp_path):
+    (tmp_path / "logs.csv").write_text("points,minutes,opponent,team,player_name,player_id,game_date\n" + "".join(f"{p},{m},{o},{t},{n},{i},{d}\n" for d, i, n, t, o, m, p in LOGS))
+    (tmp_path / "board.csv").write_text("under_odds,line,market,over_odds,player_id,note\n-145,21.5,points,120,32,007\n-115,8.5,points,-105,31,\"\"\n,9.5,points,-105,31,\n")
+    out = files.score_files(spark, f"{tmp_path}/logs.csv", f"{tmp_path}/board.csv", f"{tmp_path}/scored").collect()
+    assert {(r.player_id, r.over_odds, r.under_odds, r.note) for r in out} == {(32, 120, -145, "007"), (31, -105, -115, ""), (31, -105, None, None)}
+    (tmp_path / "bad.csv").write_text("player_id,line\n31,8.5\n")
+    with pytest.raises(ValueError, match="no market"):
+        files.score_files(spark, f"{tmp_path}/logs.csv", f"{tmp_path}/bad.csv", f"{tmp_path}/none")
+
+
+def test_board_without_known_markets_gives_no_rows(spark):
+    logs = read_table(spark, tables("sf0.001"), "game_logs")
+    board = read_table(spark, tables("sf0.001"), "prop_board").where("false")
+    assert score_markets(logs, board, {"points": F.col("points")}).count() == 0
