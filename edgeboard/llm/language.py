@@ -27,22 +27,34 @@ _CACHED_WORDS = 200_000
 
 @dataclass
 class LanguageModel:
-    """Languages, and per word or n-gram a vector of log frequencies in their order."""
+    """Languages, and a row of log frequencies in their order for each known word and n-gram."""
 
     languages: list[str]
-    words: dict[str, np.ndarray] = field(repr=False)
-    grams: dict[str, np.ndarray] = field(repr=False)
-
-    def word_scores(self, word: str) -> np.ndarray:
-        known = self.words.get(word)
-        if known is not None:
-            return known
-        framed = f"^{word}$"
-        for n in range(_LONGEST_GRAM, 0, -1):
-            found = [self.grams[g] for g in (framed[i : i + n] for i in range(len(framed) - n + 1)) if g in self.grams]
-            if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages), dtype=np.float32)
+    words: dict[str, int] = field(repr=False)
+    grams: dict[str, int] = field(repr=False)
+    rows: np.ndarray = field(repr=False)
+
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """One row per word: its own, or the mean of its longest known n-grams; zeros if none is known."""
+        used: list[int] = []
+        counts = np.zeros(len(words), dtype=np.int64)
+        grams = self.grams
+        for k, word in enumerate(words):
+            own = self.words.get(word)
+            found = [own] if own is not None else []
+            framed = f"^{word}$"
+            size = _LONGEST_GRAM
+            while not found and size:
+                found = [grams[g] for g in [framed[i : i + size] for i in range(len(framed) - size + 1)] if g in grams]
+                size -= 1
+            used += found
+            counts[k] = len(found)
+        out = np.zeros((len(words), len(self.languages)), dtype=np.float32)
+        known = np.flatnonzero(counts)
+        if len(known):
+            starts = np.cumsum(counts[known]) - counts[known]
+            out[known] = np.add.reduceat(self.rows[used], starts, axis=0) / counts[known, None]
+        return out
 
 
 def _log_frequencies(counts: DataFrame, item: str, languages: list[str], most: int) -> dict[str, np.ndarray]:
@@ -80,7 +92,7 @@ def fit_language_model(
     counts = usable.groupBy(F.col(lang).alias("lang")).count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
     languages = sorted(r["lang"] for r in counts)
     if not languages:
-        return LanguageModel([], {}, {})
+        return LanguageModel([], {}, {}, np.zeros((0, 0), dtype=np.float32))
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], documents_per_language / r["count"])])
     draw = F.pmod(F.xxhash64(F.col(seed_column), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     sample = usable.where(draw < F.element_at(share, F.col(lang)))
@@ -104,14 +116,14 @@ def fit_language_model(
         .cache()
     )
     try:
-        return LanguageModel(
-            languages,
-            _log_frequencies(words.where("n > 1"), "word", languages, words_per_language),
-            _log_frequencies(grams, "gram", languages, grams_per_language),
-        )
+        by_word = _log_frequencies(words.where("n > 1"), "word", languages, words_per_language)
+        by_gram = _log_frequencies(grams, "gram", languages, grams_per_language)
     finally:
         grams.unpersist()
         words.unpersist()
+    rows = np.array([*by_word.values(), *by_gram.values()], dtype=np.float32).reshape(-1, len(languages))
+    places = {word: k for k, word in enumerate(by_word)}
+    return LanguageModel(languages, places, {gram: len(places) + k for k, gram in enumerate(by_gram)}, rows)
 
 
 def identify_language(rows: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -129,8 +141,7 @@ def identify_language(rows: DataFrame, model: LanguageModel, text: str = "text")
         known = shared.value
         size = len(known.languages)
         place: dict[str, int] = {}
-        vectors: list[np.ndarray] = []
-        table = np.zeros((0, size), dtype=np.float32)
+        table = np.zeros((_CACHED_WORDS, size), dtype=np.float32)
         for texts in batches:
             out = []
             for content in texts:
@@ -138,13 +149,13 @@ def identify_language(rows: DataFrame, model: LanguageModel, text: str = "text")
                 if not words or not size:
                     out.append((UNDETERMINED, 0.0))
                     continue
-                if len(place) > _CACHED_WORDS:
-                    place, vectors, table = {}, [], np.zeros((0, size), dtype=np.float32)
-                for word in words.keys() - place.keys():
-                    place[word] = len(vectors)
-                    vectors.append(known.word_scores(word))
-                if len(vectors) > len(table):
-                    table = np.concatenate([table, np.array(vectors[len(table) :], dtype=np.float32).reshape(-1, size)])
+                fresh = list(words.keys() - place.keys())
+                if len(place) + len(fresh) > len(table):
+                    place, fresh = {}, list(words)
+                    table = np.zeros((max(_CACHED_WORDS, len(fresh)), size), dtype=np.float32)
+                if fresh:
+                    table[len(place) : len(place) + len(fresh)] = known.score_words(fresh)
+                    place.update(zip(fresh, range(len(place), len(place) + len(fresh))))
                 counts = np.fromiter(words.values(), dtype=np.float64, count=len(words))
                 total = counts @ table[np.fromiter(map(place.__getitem__, words), dtype=np.int64, count=len(words))]
                 best = int(total.argmax())
