@@ -149,7 +149,7 @@ def identify_language(rows: DataFrame, model: LanguageModel, text: str = "text")
                 if not words or not size:
                     out.append((UNDETERMINED, 0.0))
                     continue
-                fresh = list(words.keys() - place.keys())
+                fresh = [word for word in words if word not in place]
                 if len(place) + len(fresh) > len(table):
                     place, fresh = {}, list(words)
                     table = np.zeros((max(_CACHED_WORDS, len(fresh)), size), dtype=np.float32)
