@@ -58,7 +58,11 @@ def read_changes(spark: SparkSession, root: str, schema: str | None = None) -> D
     """The newest compacted base plus every committed batch after it."""
     bases = _committed(spark, root, _BASE)
     since, folders = (bases[-1][0], [bases[-1][1]]) if bases else (-1, [])
-    folders += [p for b, p in committed_batches(spark, root) if b > since]
+    # A batch replayed after a stop has several folders with the same rows; the first one counts.
+    once: dict[int, str] = {}
+    for batch, path in committed_batches(spark, root):
+        once.setdefault(batch, path)
+    folders += [path for batch, path in once.items() if batch > since]
     if not folders:
         return None
     return spark.read.parquet(*folders)
