@@ -53,12 +53,14 @@ def merge_latest(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 
 def distinct_props(board: DataFrame) -> DataFrame:
-    """One row per ``prop_id`` (repeated deliveries are equal in every column)."""
-    cols = board.columns
-    out = board.groupBy("prop_id").agg(
-        F.any_value(F.struct(*cols)).alias("_row"), F.count(F.lit(1)).alias("deliveries")
-    )
-    return out.select(*[F.col(f"_row.{c}").alias(c) for c in cols], "deliveries")
+    """One row per ``prop_id`` (repeated deliveries are equal in every column).
+
+    Columns that later steps don't use are never read. Filter the board before
+    this step: a filter can't pass through the aggregate to the scan.
+    """
+    others = [c for c in board.columns if c != "prop_id"]
+    out = board.groupBy("prop_id").agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("deliveries"))
+    return out.select(*board.columns, "deliveries")
 
 
 def board_problems(board: DataFrame) -> DataFrame:

@@ -45,9 +45,13 @@ def training_features(
     windows: tuple[int, ...] = DEFAULT_WINDOWS,
     tie_break: tuple[str, ...] | None = None,
     partitions: int | None = None,
+    carried: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Every log row with ``seq`` and pre-game features built only from earlier rows.
 
+    ``carried`` names the log columns wanted beside the features; by default
+    all of them travel. The columns of game order and the stats always do.
+
     ``x_prev`` is the previous game's value, ``x_player_avg`` the mean over all
     earlier games (null right after a game whose value is null), ``x_roll{w}``
     the mean of the non-null values among the previous ``w`` games.
@@ -65,6 +69,9 @@ def training_features(
     stats = _stats(target)
     names = feature_names(target, windows)
     order_cols = game_order_names(logs, tie_break)
+    if carried is not None:
+        needed = {"player_id", *order_cols, *stats, *carried}
+        logs = logs.select(*[c for c in logs.columns if c in needed])
     k = max([*windows, 1])
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = [F.col("player_id").asc_nulls_first(), *game_order(logs, tie_break)]

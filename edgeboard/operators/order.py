@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeboard.functions.dates import with_parsed_game_date
+from edgeboard.operators.ranking import rank_rows
 
 # Tie-breakers after the date, used when the feed carries them.
 DEFAULT_TIE_BREAK = ("game_id", "log_id")
@@ -32,15 +33,11 @@ def reverse_game_order(frame: DataFrame, tie_break: tuple[str, ...] | None = Non
     return [F.col(c).desc_nulls_last() for c in game_order_names(frame, tie_break)]
 
 
-def player_window(frame: DataFrame, tie_break: tuple[str, ...] | None = None) -> WindowSpec:
-    return Window.partitionBy("player_id").orderBy(*game_order(frame, tie_break))
-
-
 def chronological_order(game_logs: DataFrame, tie_break: tuple[str, ...] | None = None) -> DataFrame:
     """Every log row with ``seq``: 1 for the player's first game, counting up.
 
     Repeats and corrections stay separate games; exact repeats are adjacent.
+    A long history is numbered by several tasks.
     """
     logs = with_parsed_game_date(game_logs)
-    w = player_window(logs, tie_break)
-    return logs.withColumn("seq", F.row_number().over(w).cast("long"))
+    return rank_rows(logs, game_order(logs, tie_break), "seq", within=("player_id",))

@@ -71,8 +71,11 @@ def upsert_game_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return upsert_into(spark, tables_dir, store, first_load=False)
 
 
-def _prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_prices(read_table(spark, tables_dir, "prop_board"), read_table(spark, tables_dir, "line_moves"))
+def _prices(spark: SparkSession, tables_dir: str, market: str | None = None) -> DataFrame:
+    board = read_table(spark, tables_dir, "prop_board")
+    if market is not None:
+        board = board.where(F.col("market") == market)
+    return current_prices(board, read_table(spark, tables_dir, "line_moves"))
 
 
 def current_board_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -97,7 +100,7 @@ def line_movement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def closing_line_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change in the over's break-even probability from posting to the last price."""
-    p = _prices(spark, tables_dir).where((F.col("moves") > 0) & (F.col("market") == "points"))
+    p = _prices(spark, tables_dir, "points").where(F.col("moves") > 0)
     open_p = implied(F.col("board_over_odds"))
     close_p = implied(F.col("_last_over.over_odds"))
     return p.select(
@@ -111,7 +114,7 @@ def closing_line_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_current_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Open points lines priced at their current line and odds, ranked by edge."""
     fitted = fit_points(spark, tables_dir)
-    live = _prices(spark, tables_dir).where((F.col("market") == "points") & (F.col("status") == "open"))
+    live = _prices(spark, tables_dir, "points").where(F.col("status") == "open")
     live = live.select("prop_id", "player_id", "sportsbook", "market", "line", "over_odds", "under_odds")
     projected = with_edge(fitted.project(live).select(*live.columns, "projected_mean"))
     ranked = rank_by_edge(projected)
@@ -141,8 +144,8 @@ def implied_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def book_margin_by_sportsbook(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and largest overround of two-sided lines per book, market and line type."""
-    board = cleaning.distinct_props(read_table(spark, tables_dir, "prop_board"))
-    two_sided = board.where(F.col("over_odds").isNotNull() & F.col("under_odds").isNotNull())
+    board = read_table(spark, tables_dir, "prop_board")
+    two_sided = cleaning.distinct_props(board.where(F.col("over_odds").isNotNull() & F.col("under_odds").isNotNull()))
     over = implied(F.col("over_odds")) + implied(F.col("under_odds")) - 1.0
     return two_sided.withColumn("_overround", over).groupBy("sportsbook", "market", "is_alternate").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -181,7 +184,7 @@ def closing_line_value_of_picks(spark: SparkSession, tables_dir: str) -> DataFra
     """
     from edgeboard.plans.backtest import as_of_means
 
-    prices = _prices(spark, tables_dir).where((F.col("moves") > 0) & (F.col("market") == "points"))
+    prices = _prices(spark, tables_dir, "points").where(F.col("moves") > 0)
     lines = prices.select(
         "prop_id", "slate_date", "player_id", F.col("board_line").alias("line"),
         "board_over_odds", "board_under_odds",

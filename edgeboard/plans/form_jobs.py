@@ -31,8 +31,8 @@ def _logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "game_logs")
 
 
-def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return build_training(_logs(spark, tables_dir), TARGET, WINDOWS)
+def _features(spark: SparkSession, tables_dir: str, carried: tuple[str, ...] | None = None) -> DataFrame:
+    return build_training(_logs(spark, tables_dir), TARGET, WINDOWS, carried=carried)
 
 
 def parse_game_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,11 +47,12 @@ def parse_game_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chronological_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each player's rows numbered in game order."""
-    return order_rows(_logs(spark, tables_dir)).select("player_id", "seq", "log_id", "game_id", "game_date")
+    logs = _logs(spark, tables_dir).select("player_id", "log_id", "game_id", "game_date")
+    return order_rows(logs).select("player_id", "seq", "log_id", "game_id", "game_date")
 
 
 def _row_features(spark: SparkSession, tables_dir: str, cols: list[str]) -> DataFrame:
-    return _features(spark, tables_dir).select("player_id", "seq", "log_id", *cols)
+    return _features(spark, tables_dir, carried=()).select("player_id", "seq", "log_id", *cols)
 
 
 def games_played_entering(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,8 +120,9 @@ def poisson_cdf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def numeric_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns a tree model would infer as numeric features, in schema order."""
-    frame = _features(spark, tables_dir).drop("seq")
     logs = _logs(spark, tables_dir)
+    # The answer lies in the schema, so no row has to be built.
+    frame = build_training(logs.limit(0), TARGET, WINDOWS).drop("seq")
     ordered = frame.select(*[c for c in logs.columns if c in frame.columns], *FEATURES)
     picked = numeric_feature_columns(ordered, TARGET)
     return spark.createDataFrame(
@@ -142,7 +144,7 @@ def complete_case_filter(features: DataFrame, target: str, names: list[str], min
 
 def complete_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows usable by the tree model; fails when none remain."""
-    rows = complete_case_filter(_features(spark, tables_dir), TARGET, FEATURES, MIN_HISTORY)
+    rows = complete_case_filter(_features(spark, tables_dir, carried=()), TARGET, FEATURES, MIN_HISTORY)
     rows = rows.select("player_id", "seq", "log_id", TARGET)
     if rows.isEmpty():
         raise ValueError("no complete training rows")

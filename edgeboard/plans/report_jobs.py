@@ -37,7 +37,7 @@ def board_history_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def board_team_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines whose team differs from the player's latest box-score team."""
     latest = latest_game(spark, tables_dir).select("player_id", F.col("team").alias("latest_team"))
-    lines = distinct_props(read_table(spark, tables_dir, "prop_board")).where(F.col("team").isNotNull())
+    lines = distinct_props(read_table(spark, tables_dir, "prop_board").where(F.col("team").isNotNull()))
     joined = lines.select("prop_id", "player_id", "team").join(latest, "player_id", "inner")
     differs = F.upper(F.trim(F.col("team"))) != F.upper(F.trim(F.col("latest_team")))
     return joined.where(differs).select("prop_id", "player_id", F.col("team").alias("board_team"), "latest_team")

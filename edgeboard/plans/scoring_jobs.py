@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from edgeboard.operators.board import market_filter as select_market
 from edgeboard.plans.scoring import FittedPoisson, PropScorer, fitted_from_rates, rank_by_edge
-from edgeboard.session import dataset_key, new_work_dir
+from edgeboard.session import dataset_key, stable_work_dir
 from edgeboard.settings import PropModel
 from edgeboard.sources.store import read_latest, write_version
 from edgeboard.sources.tables import read_table
@@ -91,7 +91,8 @@ def league_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_store(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return new_work_dir(spark, "models", dataset_key(tables_dir), name)
+    """The folder where a model's versions lie, the same in every session."""
+    return stable_work_dir(spark, "models", dataset_key(tables_dir), name)
 
 
 def fit_poisson_model_to(spark: SparkSession, tables_dir: str, store_dir: str,
@@ -118,10 +119,8 @@ def score_board_from_store(spark: SparkSession, tables_dir: str, store_dir: str,
 
 
 def score_board_from_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train once and store, then price from the store as a restarted job would."""
-    store = model_store(spark, tables_dir, "poisson_points")
-    fit_poisson_model_to(spark, tables_dir, store)
-    return score_board_from_store(spark, tables_dir, store)
+    """Price the board with the model that ``fit_poisson_model`` stored last; never trains."""
+    return score_board_from_store(spark, tables_dir, model_store(spark, tables_dir, "poisson_points"))
 
 
 def score_props_clean_poisson(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,24 +17,29 @@ from edgeboard.plans.trees import (
     predict_floor0,
     training_rows,
 )
+from edgeboard.session import new_work_dir
 from edgeboard.settings import BoostedTrees, PropModel
-from edgeboard.sources.store import path_exists
+from edgeboard.sources.store import write_version
 from edgeboard.sources.tables import read_table
 
 TREES = PropModel("points", fit=BoostedTrees())
 
 
-def fit_boosted_model_to(spark: SparkSession, tables_dir: str, path: str,
+def fit_boosted_model_to(spark: SparkSession, tables_dir: str, store_dir: str,
                          settings: PropModel = TREES) -> DataFrame:
-    """Train the trees, store the model (with its feature list) at ``path``.
+    """Train the trees and store them as the next version in ``store_dir``.
 
-    Returns one row per feature in model order with the training-row count.
+    A version is a small table that names the folder of the trees. It is
+    written last, so a run that stops part-way leaves the earlier version in
+    force. Returns one row per feature in model order with the training-row count.
     """
     rows = training_rows(read_table(spark, tables_dir, "game_logs"), settings).persist()
     count = rows.count()
     model = fit_tree_model(rows, settings)
     rows.unpersist()
+    path = new_work_dir(spark, "trees")
     model.write().save(path)
+    write_version(spark.createDataFrame([(path,)], "model_path string"), store_dir)
     names = model_features(model)
     return spark.createDataFrame(
         [(i + 1, n, count) for i, n in enumerate(names)], "position int, feature string, training_rows bigint"
@@ -47,9 +52,9 @@ def fit_boosted_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def boosted_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and store the trees, then project each player's next-game points."""
-    path = model_store(spark, tables_dir, "trees_points")
-    fit_boosted_model_to(spark, tables_dir, path)
-    fitted = fitted_trees(read_table(spark, tables_dir, "game_logs"), load_trees(spark, path), TREES)
+    store = model_store(spark, tables_dir, "trees_points")
+    fit_boosted_model_to(spark, tables_dir, store)
+    fitted = fitted_trees(read_table(spark, tables_dir, "game_logs"), load_trees(spark, store), TREES)
     return fitted.card.select("player_id", F.col("_rate").alias("projected_points"))
 
 
@@ -59,21 +64,17 @@ def score_props_boosted(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fitted.score_ranked(read_table(spark, tables_dir, "prop_board"))
 
 
-def score_board_from_trees(spark: SparkSession, tables_dir: str, path: str,
+def score_board_from_trees(spark: SparkSession, tables_dir: str, store_dir: str,
                            settings: PropModel = TREES) -> DataFrame:
     """Price the board with a stored tree model; fails when none is stored."""
-    if not path_exists(spark, path):
-        raise FileNotFoundError(f"no stored tree model at {path}")
-    model = load_trees(spark, path)
+    model = load_trees(spark, store_dir)
     fitted = fitted_trees(read_table(spark, tables_dir, "game_logs"), model, settings)
     return fitted.score_ranked(read_table(spark, tables_dir, "prop_board"))
 
 
 def score_board_from_saved_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train and store once, then price from the stored model as a restart would."""
-    path = model_store(spark, tables_dir, "trees_points")
-    fit_boosted_model_to(spark, tables_dir, path)
-    return score_board_from_trees(spark, tables_dir, path)
+    """Price the board with the trees that ``fit_boosted_model`` stored last; never trains."""
+    return score_board_from_trees(spark, tables_dir, model_store(spark, tables_dir, "trees_points"))
 
 
 HOLDOUT_SEASON = 2025
@@ -83,7 +84,7 @@ def boosted_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFram
     """Trees against the Poisson baseline on the held-out season: rows, RMSE, MAE."""
     logs = read_table(spark, tables_dir, "game_logs")
     names = feature_names("points", (3, 5, 10))
-    feats = training_features(logs, "points", (3, 5, 10))
+    feats = training_features(logs, "points", (3, 5, 10), carried=("season",))
     complete = complete_case_filter(feats, "points", names, 3).select(
         "player_id", "season", F.col("points").cast("double").alias("points"),
         *[F.col(c).cast("double").alias(c) for c in names]).persist()

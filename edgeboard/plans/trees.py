@@ -22,6 +22,7 @@ from edgeboard.operators.form import feature_names, player_form, training_featur
 from edgeboard.plans.form_jobs import complete_case_filter, zero_imputed
 from edgeboard.plans.scoring import FittedPoisson
 from edgeboard.settings import BoostedTrees, PropModel
+from edgeboard.sources.store import read_latest
 
 # Trees between checkpoints of the boosting state: bounds the lineage a lost
 # executor replays while writing less often than MLlib's default of 10.
@@ -48,8 +49,9 @@ def tree_features(settings: PropModel) -> list[str]:
 
 
 def training_rows(game_logs: DataFrame, settings: PropModel) -> DataFrame:
-    feats = training_features(game_logs, settings.stat, settings.form.windows, settings.form.tie_break)
     names = tree_features(settings)
+    feats = training_features(
+        game_logs, settings.stat, settings.form.windows, settings.form.tie_break, carried=tuple(names))
     rows = complete_case_filter(feats, settings.stat, names, settings.warm_up_games)
     return rows.select(
         F.col(settings.stat).cast("double").alias(settings.stat),
@@ -116,6 +118,6 @@ def fit_trees(game_logs: DataFrame, settings: PropModel) -> FittedTrees:
     return fitted_trees(game_logs, model, settings)
 
 
-def load_trees(spark: SparkSession, path: str) -> PipelineModel:
-    """A stored tree model; fails when nothing is stored at ``path``."""
-    return PipelineModel.load(path)
+def load_trees(spark: SparkSession, store_dir: str) -> PipelineModel:
+    """The newest trees of a store; fails when it holds none."""
+    return PipelineModel.load(read_latest(spark, store_dir).first()["model_path"])

@@ -304,7 +304,7 @@ def stream_reprice_current_board(spark: SparkSession, fitted: FittedPoisson, boa
     latest = moves.groupBy("prop_id").agg(
         F.max_by(F.struct("line", "over_odds", "under_odds", "status"), F.struct("moved_at", "move_id")).alias("_last"))
     flat = latest.select("prop_id", "_last.line", "_last.over_odds", "_last.under_odds", "_last.status")
-    props = distinct_props(board).where(F.col("market") == fitted.settings.label).select(
+    props = distinct_props(board.where(F.col("market") == fitted.settings.label)).select(
         "prop_id", "player_id", "sportsbook", "market")
 
     def changes(batch: DataFrame, _: int) -> DataFrame:

@@ -11,6 +11,11 @@ from edgeboard.plans import backtest, feed_jobs, form_jobs, report_jobs, scoring
 from edgeboard.plans.oracle_sql import ORACLE_SQL
 from tests.conftest import assert_same_rows, tables
 
+def fit_then_score_from_store(spark, folder):
+    scoring_jobs.fit_poisson_model(spark, folder)
+    return scoring_jobs.score_board_from_saved_model(spark, folder)
+
+
 JOBS = {
     "score_props_poisson": scoring_jobs.score_props_poisson,
     "score_player_points_label": scoring_jobs.score_player_points_label,
@@ -38,7 +43,7 @@ JOBS = {
     "edge_to_line": scoring_jobs.edge_to_line,
     "expected_value": scoring_jobs.expected_value,
     "rank_by_edge": scoring_jobs.rank_by_edge_job,
-    "score_board_from_saved_model": scoring_jobs.score_board_from_saved_model,
+    "score_board_from_saved_model": fit_then_score_from_store,
     "top_edges_per_slate": report_jobs.top_edges_per_slate,
     "best_ev_per_player": report_jobs.best_ev_per_player,
     "clean_game_logs": feed_jobs.clean_game_logs,
