@@ -70,9 +70,17 @@ def group_candidates(
     shared = staged(members.join(repeated, "key"), "shared_keys")
     fetched = staged(fetch_sets(shared.select("node").distinct()), "shingle_sets")
     sets = fetched.select("node", "size", "set")
-    lowest = [F.min(F.struct(F.xxhash64("node", F.lit(i)), "node"))["node"] for i in range(PIVOTS)]
-    pivots = shared.groupBy("key").agg(F.array_distinct(F.array(*lowest)).alias("pivots"))
-    stars = shared.join(pivots, "key").select("node", F.explode("pivots").alias("pivot")).where("node != pivot")
+    # Sizes that differ too much rule a pair out before any set is sent for it.
+    sized = shared.join(sets.select("node", "size"), "node")
+    lowest = [F.min(F.struct(F.xxhash64("node", F.lit(i)), F.struct("node", "size").alias("of")))["of"] for i in range(PIVOTS)]
+    pivots = sized.groupBy("key").agg(F.array_distinct(F.array(*lowest)).alias("pivots"))
+    stars = (
+        sized.join(pivots, "key")
+        .select("node", "size", F.explode("pivots").alias("of"))
+        .select("node", "size", F.col("of.node").alias("pivot"), F.col("of.size").alias("pivot_size"))
+        .where("node != pivot")
+        .where(100 * F.least("size", "pivot_size") >= min_percent * F.greatest("size", "pivot_size"))
+    )
     pairs = stars.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
     links = staged(_similar(pairs, sets, min_percent), "pivot_links")
     roots = connected_components(links)
