@@ -1,92 +1,135 @@
 """From rows that share hash keys to groups of rows with similar shingle sets.
 
-Listing all pairs of a key would grow with the square of its rows. Instead
-every row is first compared with a few pivots of each of its keys, which joins
-groups of copies in time proportional to their size. Rows of keys that still
-hold several groups are matched once more by prefix filtering: two sets can
-only reach the similarity if they share one of their rarest shingles. Rows
-that merely have common passages in common therefore never meet.
+A key with few rows has all of its pairs compared. For a key with many that
+would grow with the square of its rows; there every row is first compared with
+a few pivots, which joins groups of copies in time proportional to their size.
+Rows of such keys that still hold several groups are matched by prefix filtering: two sets can only reach the similarity if they share one of
+their rarest shingles. Rows that merely have common passages in common
+therefore never meet.
+
+Before any set is sent for a pair, its sizes and bitmaps are compared. A bitmap
+has one bit set for each value of a set, so two sets differ in at least as many
+values as their bitmaps differ in bits. That rules out no similar pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeboard.llm.components import connected_components
 from edgeboard.llm.staging import staged
 
-# Members of a key that all its other members are compared with first.
+# Members of a key that all its other members are compared with first. A key
+# with one member more than that has all its pairs compared.
 PIVOTS = 6
+# 64-bit words of a set's bitmap.
+BITMAP_WORDS = 16
+
+
+def _bitmap(values: Column) -> Column:
+    """An array of ``BITMAP_WORDS`` longs in which every value sets one bit."""
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", one, F.shiftright(value, 8).bitwiseAND(63).cast("int"))
+
+    def word(of: Column, i: int) -> Column:
+        return F.aggregate(of, none, lambda bits, v: F.when(F.pmod(v, F.lit(BITMAP_WORDS)) == i, bits.bitwiseOR(bit(v))).otherwise(bits))
+
+    # The values are bound to a name once, as each of the words reads them.
+    return F.transform(F.array(values), lambda v: F.array(*[word(v, i) for i in range(BITMAP_WORDS)]))[0]
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+def _may_match(a: Column, b: Column, min_percent: int) -> Column:
+    """Whether two sets, given as structs of ``size`` and ``bits``, can reach the similarity."""
+    differ = sum((F.bit_count(a["bits"][i].bitwiseXOR(b["bits"][i])) for i in range(BITMAP_WORDS)), F.lit(0))
+    close = 100 * F.least(a["size"], b["size"]) >= min_percent * F.greatest(a["size"], b["size"])
+    return close & ((100 + min_percent) * differ <= (100 - min_percent) * (a["size"] + b["size"]))
+
+
+def _similar(pairs: DataFrame, items: DataFrame, as_set: Callable[[Column], Column], min_percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets have a Jaccard similarity of ``min_percent`` or more."""
-    left, right = sets.toDF("a", "size_a", "set_a"), sets.toDF("b", "size_b", "set_b")
+    left, right = items.toDF("a", "size_a", "item_a"), items.toDF("b", "size_b", "item_b")
     joined = pairs.join(left, "a").join(right, "b")
-    joined = joined.where(100 * F.least("size_a", "size_b") >= min_percent * F.greatest("size_a", "size_b"))
-    common = joined.select("a", "b", (F.col("size_a") + F.col("size_b")).alias("n"), F.size(F.array_intersect("set_a", "set_b")).alias("common"))
-    return common.where(100 * F.col("common") >= min_percent * (F.col("n") - F.col("common"))).select("a", "b")
+    common = F.size(F.array_intersect(as_set(F.col("item_a")), as_set(F.col("item_b"))))
+    # Written so that the intersection stands only once, as each mention would be computed.
+    return joined.where((100 + min_percent) * common >= min_percent * (F.col("size_a") + F.col("size_b"))).select("a", "b")
+
 
+def _prefix_pairs(rows: DataFrame, min_percent: int, prefix_percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different ``root`` that share a shingle among the rarest of both sets.
 
-def _prefix_pairs(rows: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs of different ``root`` that share a shingle among the rarest of both sets."""
-    each = rows.select("node", "root", "size", F.explode("set").alias("shingle"))
-    frequency = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    ``outline`` tells which pairs can reach ``min_percent``; ``set`` may hold other
+    shingles, of which similar rows share ``prefix_percent`` or more.
+    """
+    each = rows.select("node", F.size("set").alias("of"), F.explode("set").alias("shingle"))
+    frequency = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Shingles that no other row has count among the rarest, but need no row here.
+    found = each.join(frequency, "shingle")
     rarest = Window.partitionBy("node").orderBy("n", "shingle")
-    needed = F.floor((F.col("size") * min_percent + 99) / 100)
-    prefix = staged(
-        each.join(frequency, "shingle")
-        .withColumn("rank", F.row_number().over(rarest))
-        .where((F.col("rank") <= F.col("size") - needed + 1) & (F.col("n") > 1))
-        .select("shingle", "node", "root", "size"),
-        "rare_shingles",
+    alone = F.col("of") - F.count(F.lit(1)).over(Window.partitionBy("node"))
+    needed = F.floor((F.col("of") * prefix_percent + 99) / 100)
+    rarest_of_each = (
+        found.withColumn("rank", F.row_number().over(rarest) + alone)
+        .where(F.col("rank") <= F.col("of") - needed + 1)
+        .select("node", "shingle")
     )
-    other = prefix.toDF("shingle", "b", "root_b", "size_b")
+    prefix = staged(rarest_of_each.join(rows.select("node", "root", "outline"), "node").select("shingle", "node", "root", "outline"), "rare_shingles")
+    other = prefix.toDF("shingle", "b", "root_b", "outline_b")
     return (
         prefix.join(other, "shingle")
         .where("node < b and root != root_b")
-        .where(100 * F.least("size", "size_b") >= min_percent * F.greatest("size", "size_b"))
+        .where(_may_match(F.col("outline"), F.col("outline_b"), min_percent))
         .select(F.col("node").alias("a"), "b")
         .distinct()
     )
 
 
 def group_candidates(
-    members: DataFrame, fetch_sets: Callable[[DataFrame], DataFrame], min_percent: int, rare_percent: int | None = None
+    members: DataFrame,
+    fetch: Callable[[DataFrame], DataFrame],
+    min_percent: int,
+    as_set: Callable[[Column], Column] = lambda item: item,
+    as_rare_set: Callable[[Column], Column] | None = None,
+    rare_percent: int | None = None,
 ) -> DataFrame:
     """``(node, root)`` for every node with a similar partner.
 
     ``members`` has the columns ``key`` and ``node``; nodes that share a key are
-    candidates. ``fetch_sets`` takes a table of nodes and returns their
-    ``(node, size, set)``, the set as an array of distinct values. If the values
-    are too common to tell sets apart, give ``rare_percent`` and a further
-    column ``rare`` with longer shingles: prefix filtering then uses those, at
-    that lower similarity.
+    candidates. ``fetch`` takes a table of nodes and returns their
+    ``(node, size, item)``; ``as_set`` makes the array of its values, ``size`` of
+    them distinct, from an item, which may be the shorter thing to send. If these values are
+    too common to tell sets apart, ``as_rare_set`` gives longer shingles: prefix
+    filtering then uses those, at the lower similarity ``rare_percent``.
     """
-    repeated = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    shared = staged(members.join(repeated, "key"), "shared_keys")
-    fetched = staged(fetch_sets(shared.select("node").distinct()), "shingle_sets")
-    sets = fetched.select("node", "size", "set")
-    # Sizes that differ too much rule a pair out before any set is sent for it.
-    sized = shared.join(sets.select("node", "size"), "node")
-    lowest = [F.min(F.struct(F.xxhash64("node", F.lit(i)), F.struct("node", "size").alias("of")))["of"] for i in range(PIVOTS)]
-    pivots = sized.groupBy("key").agg(F.array_distinct(F.array(*lowest)).alias("pivots"))
-    stars = (
-        sized.join(pivots, "key")
-        .select("node", "size", F.explode("pivots").alias("of"))
-        .select("node", "size", F.col("of.node").alias("pivot"), F.col("of.size").alias("pivot_size"))
-        .where("node != pivot")
-        .where(100 * F.least("size", "pivot_size") >= min_percent * F.greatest("size", "pivot_size"))
-    )
+    counted = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = staged(members.join(counted, "key"), "shared_keys")
+    fetched = fetch(shared.select("node").distinct())
+    outline = F.struct("size", _bitmap(as_set(F.col("item"))).alias("bits")).alias("outline")
+    items = staged(fetched.select("node", "size", "item", outline), "candidate_items")
+    outlines, sized_items = items.select("node", "outline"), items.select("node", "size", "item")
+    # A key has at most PIVOTS pivots, or all of its members if they are hardly more.
+    lowest = [F.min(F.when(F.col("n") > PIVOTS + 1, F.struct(F.xxhash64("node", F.lit(i)), "node")))["node"] for i in range(PIVOTS)]
+    everyone = F.collect_list(F.when(F.col("n") <= PIVOTS + 1, F.col("node")))
+    pivots = shared.groupBy("key").agg(F.array_distinct(F.array_compact(F.concat(F.array(*lowest), everyone))).alias("pivots"))
+    stars = shared.join(pivots, "key").select("node", F.explode("pivots").alias("pivot")).where("node != pivot")
     pairs = stars.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-    links = staged(_similar(pairs, sets, min_percent), "pivot_links")
+    hopeful = (
+        pairs.join(outlines.toDF("a", "outline_a"), "a")
+        .join(outlines.toDF("b", "outline_b"), "b")
+        .where(_may_match(F.col("outline_a"), F.col("outline_b"), min_percent))
+        .select("a", "b")
+    )
+    links = staged(_similar(staged(hopeful, "pivot_pairs"), sized_items, as_set, min_percent), "pivot_links")
     roots = connected_components(links)
-    labelled = staged(shared.join(roots, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root")), "labelled_keys")
+    large = shared.where(F.col("n") > PIVOTS + 1).select("key", "node")
+    labelled = staged(large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "labelled_keys")
     mixed = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
-    unsettled = labelled.join(mixed, "key").select("node", "root").distinct()
-    told_by = sets if rare_percent is None else fetched.select("node", F.size("rare").alias("size"), F.col("rare").alias("set"))
-    more = _prefix_pairs(told_by.join(unsettled, "node"), rare_percent or min_percent)
-    return connected_components(links.union(_similar(more, sets, min_percent)))
+    unsettled = items.join(labelled.join(mixed, "key").select("node", "root").distinct(), "node")
+    rare = (as_rare_set or as_set)(F.col("item"))
+    pairs = _prefix_pairs(unsettled.select("node", "root", "outline", rare.alias("set")), min_percent, rare_percent or min_percent)
+    more = staged(_similar(staged(pairs, "rare_pairs"), sized_items, as_set, min_percent), "rare_links")
+    return connected_components(links.union(more))

@@ -34,6 +34,16 @@ def _hashes(shingles: Column) -> Column:
     return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
 
 
+def _set(line: Column) -> Column:
+    return F.transform(_shingles(line, SHINGLE_CHARS), lambda s: F.xxhash64(s))
+
+
+def _rare_set(line: Column) -> Column:
+    """Nine-character shingles at the starts of words; all of them if the line has few words."""
+    words = F.regexp_extract_all(line, F.lit(_AT_WORDS), 1)
+    return _hashes(F.when(F.size(words) >= _FEW_WORDS, words).otherwise(_shingles(line, 9)))
+
+
 def _lines(docs: DataFrame, text: str, key: str) -> DataFrame:
     """One row per line that is not blank; ``text_hash`` tells rows with a repeated key apart."""
     parts = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
@@ -68,18 +78,16 @@ def fuzzy_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", min_pe
     alone = F.when(F.size("low") == 1, F.xxhash64(F.get("low", F.lit(0))))
     members = texts.select(F.explode(F.array_compact(F.array(alone, *pairs))).alias("key"), "node")
 
-    def fetch_sets(nodes: DataFrame) -> DataFrame:
+    def fetch(nodes: DataFrame) -> DataFrame:
         wanted = staged(texts.join(nodes, "node").select("node", "h1", "first.*"), "candidate_lines")
         small = wanted.count() <= BROADCAST_LINES
         wanted = wanted.toDF("node", "_h1", "_id", "_no", "_hash")
         here = (F.col("text_hash") == F.col("_hash")) & (F.col("line_no") == F.col("_no")) & F.col("id").eqNullSafe(F.col("_id"))
         found = _lines(docs, text, key).join(F.broadcast(wanted) if small else wanted, here).dropDuplicates(["node"])
-        long_shingles = found.select("node", "line", F.regexp_extract_all("line", F.lit(_AT_WORDS), 1).alias("words"))
-        rare = F.when(F.size("words") >= _FEW_WORDS, F.col("words")).otherwise(_shingles(F.col("line"), 9))
-        sets = long_shingles.select("node", _hashes(_shingles(F.col("line"), SHINGLE_CHARS)).alias("set"), _hashes(rare).alias("rare"))
-        return sets.withColumn("size", F.size("set").cast("long"))
+        # The text is much shorter than its shingles, so that is what travels.
+        return found.select("node", F.size(F.array_distinct(_set(F.col("line")))).cast("long").alias("size"), F.col("line").alias("item"))
 
-    roots = group_candidates(members, fetch_sets, min_percent, rare_percent=60)
+    roots = group_candidates(members, fetch, min_percent, _set, _rare_set, rare_percent=60)
     named = texts.select("h1", "h2", "first", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = named.groupBy("root").agg(F.min("first").alias("kept_line"))
     of_line = named.join(lowest, "root").select("h1", "h2", "kept_line")

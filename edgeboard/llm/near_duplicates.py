@@ -91,7 +91,7 @@ def near_duplicates(
     tables = [F.xxhash64(F.lit(n), F.col("factors")[i], F.col("factors")[j]) for n, (i, j) in enumerate(combinations(range(factors), 2))]
     members = texts.select(F.explode(F.array(*tables)).alias("key"), "node")
 
-    def fetch_sets(nodes: DataFrame) -> DataFrame:
+    def fetch(nodes: DataFrame) -> DataFrame:
         wanted = staged(texts.join(nodes, "node").select("node", "copy", "first", "size"), "candidate_texts")
         small = wanted.count() <= BROADCAST_IDS
         source = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")).join(
@@ -99,9 +99,9 @@ def near_duplicates(
             (F.md5("_text") == F.col("copy")) & F.col("_id").eqNullSafe(F.col("first")),
         )
         # A repeated row brings its text more than once.
-        return source.select("node", "size", _shingle_sets(words)("_text").alias("set")).dropDuplicates(["node"])
+        return source.select("node", "size", _shingle_sets(words)("_text").alias("item")).dropDuplicates(["node"])
 
-    roots = group_candidates(members, fetch_sets, min_percent)
+    roots = group_candidates(members, fetch, min_percent)
     named = texts.select("copy", "first", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = named.groupBy("root").agg(F.min("first").alias("component"))
     of_copy = named.join(lowest, "root").select("copy", "component")
