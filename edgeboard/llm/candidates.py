@@ -59,11 +59,11 @@ def _similar(pairs: DataFrame, items: DataFrame, as_set: Callable[[Column], Colu
     return joined.where((100 + min_percent) * common >= min_percent * (F.col("size_a") + F.col("size_b"))).select("a", "b")
 
 
-def _prefix_pairs(rows: DataFrame, min_percent: int, prefix_percent: int) -> DataFrame:
+def _prefix_pairs(rows: DataFrame, min_percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of different ``root`` that share a shingle among the rarest of both sets.
 
-    ``outline`` tells which pairs can reach ``min_percent``; ``set`` may hold other
-    shingles, of which similar rows share ``prefix_percent`` or more.
+    Sets with a similarity of ``min_percent`` have at least that part of either
+    set in common, so such a pair is never missed.
     """
     each = rows.select("node", F.size("set").alias("of"), F.explode("set").alias("shingle"))
     frequency = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -71,7 +71,7 @@ def _prefix_pairs(rows: DataFrame, min_percent: int, prefix_percent: int) -> Dat
     found = each.join(frequency, "shingle")
     rarest = Window.partitionBy("node").orderBy("n", "shingle")
     alone = F.col("of") - F.count(F.lit(1)).over(Window.partitionBy("node"))
-    needed = F.floor((F.col("of") * prefix_percent + 99) / 100)
+    needed = F.floor((F.col("of") * min_percent + 99) / 100)
     rarest_of_each = (
         found.withColumn("rank", F.row_number().over(rarest) + alone)
         .where(F.col("rank") <= F.col("of") - needed + 1)
@@ -93,17 +93,13 @@ def group_candidates(
     fetch: Callable[[DataFrame], DataFrame],
     min_percent: int,
     as_set: Callable[[Column], Column] = lambda item: item,
-    as_rare_set: Callable[[Column], Column] | None = None,
-    rare_percent: int | None = None,
 ) -> DataFrame:
     """``(node, root)`` for every node with a similar partner.
 
     ``members`` has the columns ``key`` and ``node``; nodes that share a key are
     candidates. ``fetch`` takes a table of nodes and returns their
     ``(node, size, item)``; ``as_set`` makes the array of its values, ``size`` of
-    them distinct, from an item, which may be the shorter thing to send. If these values are
-    too common to tell sets apart, ``as_rare_set`` gives longer shingles: prefix
-    filtering then uses those, at the lower similarity ``rare_percent``.
+    them distinct, from an item, which may be the shorter thing to send.
     """
     counted = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = staged(members.join(counted, "key"), "shared_keys")
@@ -129,7 +125,7 @@ def group_candidates(
     labelled = staged(large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "labelled_keys")
     mixed = labelled.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("key")
     unsettled = items.join(labelled.join(mixed, "key").select("node", "root").distinct(), "node")
-    rare = (as_rare_set or as_set)(F.col("item"))
-    pairs = _prefix_pairs(unsettled.select("node", "root", "outline", rare.alias("set")), min_percent, rare_percent or min_percent)
+    distinct = F.array_distinct(as_set(F.col("item")))
+    pairs = _prefix_pairs(unsettled.select("node", "root", "outline", distinct.alias("set")), min_percent)
     more = staged(_similar(staged(pairs, "rare_pairs"), sized_items, as_set, min_percent), "rare_links")
     return connected_components(links.union(more))

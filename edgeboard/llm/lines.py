@@ -1,14 +1,18 @@
 """Fuzzy duplicates among the lines of a corpus, with DataFrame functions only.
 
-Equal lines are merged first. The signature of a line is a bottom-k MinHash:
-the lowest hashes of its character shingles. Every two of them form a band
-key, so two lines meet if they share any two of their lowest hashes. To keep
-signatures cheap they take the shingles that start at a word, or all shingles
-of lines with few words; candidates are then verified on all their shingles.
+Equal lines are merged first. All character shingles of a line are hashed onto
+a circle. From each of 48 fixed points on it the next hash is taken, which two
+lines share with a probability of their Jaccard similarity. Four of them form a
+key, so that lines with just common shingles in common seldom meet: of the 12
+keys, lines at a similarity of 0.8 share none in about 1 of 550 cases. In lines
+with few shingles one shingle can stand after many points; these lines are also
+keyed by every two of their lowest hashes. Candidates are then verified on the
+same shingles.
 """
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -18,30 +22,55 @@ from edgeboard.llm.candidates import group_candidates
 from edgeboard.llm.staging import staged
 
 SHINGLE_CHARS = 5
-_AT_WORDS = r"(?s) (?=(.{9}))"
-_FEW_WORDS = 8
+_KEYS, _HASHES_PER_KEY = 12, 4
+_RANDOM = random.Random(11)
+# Even numbers in falling order; the hashes between them are made odd.
+_POINTS = sorted((_RANDOM.randrange(-(1 << 62), 1 << 62) * 2 for _ in range(_KEYS * _HASHES_PER_KEY)), reverse=True)
+_DEALT = _RANDOM.sample(range(len(_POINTS)), len(_POINTS))
+_FEW_SHINGLES = 60
 _LOWEST = 5
 # Lines up to this count (some 40 MB) are broadcast to the scan that fetches their texts.
 BROADCAST_LINES = 1_000_000
 
 
-def _shingles(line: Column, chars: int) -> Column:
-    """All runs of ``chars`` characters; a shorter line is one run."""
-    return F.when(F.length(line) < chars, F.array(line)).otherwise(F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{chars}}}))"), 1))
+def _set(line: Column) -> Column:
+    """Hashes of all runs of ``SHINGLE_CHARS`` characters; a shorter line is one run."""
+    runs = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))"), 1)
+    return F.transform(F.when(F.length(line) < SHINGLE_CHARS, F.array(line)).otherwise(runs), lambda s: F.xxhash64(s))
 
 
-def _hashes(shingles: Column) -> Column:
-    return F.array_distinct(F.transform(shingles, lambda s: F.xxhash64(s)))
+def _next_hashes(hashes: Column) -> Column:
+    """For each of the points, the first of the odd, sorted hashes after it, around the circle."""
+    longs = "array<long>"
+    start = F.struct(hashes[0].alias("next"), F.array().cast(longs).alias("found"))
 
+    def step(state: Column, value: Column) -> Column:
+        point = F.struct(state["next"].alias("next"), F.array_append(state["found"], state["next"]).alias("found"))
+        return F.when(value.bitwiseAND(1) == 0, point).otherwise(F.struct(value.alias("next"), state["found"].alias("found")))
 
-def _set(line: Column) -> Column:
-    return F.transform(_shingles(line, SHINGLE_CHARS), lambda s: F.xxhash64(s))
+    falling = F.sort_array(F.concat(hashes, F.array(*map(F.lit, _POINTS)).cast(longs)), asc=False)
+
+    def beside_points(all_values: Column) -> Column:
+        return F.filter(all_values, lambda v, i: (v.bitwiseAND(1) == 0) | (F.get(all_values, i + 1).bitwiseAND(1) == 0))
+
+    return F.aggregate(F.transform(F.array(falling), beside_points)[0], start, step, lambda state: state["found"])
+
+
+def _keys(line: Column) -> Column:
+    """Hashes of which similar lines share at least one."""
+
+    def of_points(found: Column) -> Column:
+        dealt = [_DEALT[k * _HASHES_PER_KEY : (k + 1) * _HASHES_PER_KEY] for k in range(_KEYS)]
+        return F.array(*[F.xxhash64(F.lit(k), *[found[i] for i in places]) for k, places in enumerate(dealt)])
 
+    def of_lowest(hashes: Column) -> Column:
+        pairs = [F.when(F.size(hashes) > j, F.xxhash64(F.get(hashes, F.lit(i)), F.get(hashes, F.lit(j)))) for i, j in combinations(range(_LOWEST), 2)]
+        few = F.array_compact(F.array(*[F.when(F.size(hashes) <= _FEW_SHINGLES, pair) for pair in pairs]))
+        return F.concat(F.transform(F.array(_next_hashes(hashes)), of_points)[0], few)
 
-def _rare_set(line: Column) -> Column:
-    """Nine-character shingles at the starts of words; all of them if the line has few words."""
-    words = F.regexp_extract_all(line, F.lit(_AT_WORDS), 1)
-    return _hashes(F.when(F.size(words) >= _FEW_WORDS, words).otherwise(_shingles(line, 9)))
+    odd = F.transform(_set(line), lambda h: h.bitwiseOR(F.lit(1).cast("long")))
+    # Arrays are bound to a name once, as each key reads them.
+    return F.transform(F.array(F.sort_array(F.array_distinct(odd))), of_lowest)[0]
 
 
 def _lines(docs: DataFrame, text: str, key: str) -> DataFrame:
@@ -59,24 +88,19 @@ def fuzzy_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", min_pe
     kept, and all of them name it. A null or empty text has no lines. Copies
     of a whole row share their lines' result.
     """
-    hashed = _lines(docs, text, key).select(
+    signed = _lines(docs, text, key).select(
         "id", "text_hash", "line_no",
         F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
-        "line", F.regexp_extract_all(F.col("line"), F.lit(_AT_WORDS), 1).alias("words"),
+        _keys(F.col("line")).alias("keys"),
     )
-    shingles = F.when(F.size("words") >= _FEW_WORDS, F.col("words")).otherwise(_shingles(F.col("line"), SHINGLE_CHARS))
-    signed = hashed.withColumn("low", F.slice(F.sort_array(_hashes(shingles)), 1, _LOWEST))
-    rows = staged(signed.drop("line", "words"), "line_signatures")
+    rows = staged(signed, "line_signatures")
     texts = staged(
         rows.groupBy("h1", "h2")
-        .agg(F.min(F.struct("id", "line_no", "text_hash")).alias("first"), F.first("low").alias("low"))
+        .agg(F.min(F.struct("id", "line_no", "text_hash")).alias("first"), F.first("keys").alias("keys"))
         .withColumn("node", F.monotonically_increasing_id()),
         "distinct_lines",
     )
-    # A line with a single shingle keys on that alone.
-    pairs = [F.when(F.size("low") > j, F.xxhash64(F.get("low", F.lit(i)), F.get("low", F.lit(j)))) for i, j in combinations(range(_LOWEST), 2)]
-    alone = F.when(F.size("low") == 1, F.xxhash64(F.get("low", F.lit(0))))
-    members = texts.select(F.explode(F.array_compact(F.array(alone, *pairs))).alias("key"), "node")
+    members = texts.select(F.explode(F.array_distinct("keys")).alias("key"), "node")
 
     def fetch(nodes: DataFrame) -> DataFrame:
         wanted = staged(texts.join(nodes, "node").select("node", "h1", "first.*"), "candidate_lines")
@@ -87,7 +111,7 @@ def fuzzy_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", min_pe
         # The text is much shorter than its shingles, so that is what travels.
         return found.select("node", F.size(F.array_distinct(_set(F.col("line")))).cast("long").alias("size"), F.col("line").alias("item"))
 
-    roots = group_candidates(members, fetch, min_percent, _set, _rare_set, rare_percent=60)
+    roots = group_candidates(members, fetch, min_percent, _set)
     named = texts.select("h1", "h2", "first", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     lowest = named.groupBy("root").agg(F.min("first").alias("kept_line"))
     of_line = named.join(lowest, "root").select("h1", "h2", "kept_line")
