@@ -18,6 +18,8 @@ from edgeboard.llm.shards import balanced_shards
 from edgeboard.llm.tokens import token_pieces
 from edgeboard.llm.url_rules import UrlRule, judge_urls
 from edgeboard.llm.vector_links import link_vectors
+from edgeboard.llm.vector_search import nearest_vectors
+from edgeboard.llm.whitening import whiten_vectors
 
 #: Hosts (with all their subdomains) and paths that are let in or kept out.
 SITE_RULES = (
@@ -102,6 +104,22 @@ def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_vectors(rows, "embedding", "vec_id", "label", min_cosine=0.98).drop("embedding", "label")
 
 
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth one, against all others."""
+    rows = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding")
+    return nearest_vectors(rows.where(F.col("vec_id") % 20 == 0), rows, "embedding", "vec_id", 20)
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four axes of largest variance, one row per axis."""
+    rows = spark.read.parquet(f"{tables_dir}/embeddings.parquet").select("vec_id", "embedding")
+    white = whiten_vectors(rows, "embedding", components=4)
+    axes = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "axis")
+    return white.select("vec_id", "n", "deviation", "identity_error", axes).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "axis.whitened", "axis.explained", "identity_error"
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, on four-word shingles."""
     return near_duplicates(_documents(spark, tables_dir), words=4)
