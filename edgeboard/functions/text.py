@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 _SPACES = re.compile(r"\s+")
+_NOT_LETTERS = re.compile("[^a-z]+")
 
 
 def normal_name_text(name: str | None) -> str | None:
@@ -21,6 +22,26 @@ def normal_name_text(name: str | None) -> str | None:
     return _SPACES.sub(" ", text.strip()).casefold()
 
 
+def name_key_text(name: str | None) -> str | None:
+    """The bare letters of a name, first name first, by which feeds that spell it differently agree.
+
+    "Núñez, Zoë" and " ZOE NUNEZ " both give "zoe nunez".
+    """
+    if name is None:
+        return None
+    if name.count(",") == 1:
+        last, first = name.split(",")
+        name = f"{first} {last}"
+    plain = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode().lower()
+    return _NOT_LETTERS.sub(" ", plain).strip()
+
+
+@F.pandas_udf(StringType())
+def name_key(names: pd.Series) -> pd.Series:
+    """Arrow form of :func:`name_key_text`; apply it to distinct names."""
+    return names.map(name_key_text, na_action="ignore")
+
+
 @F.pandas_udf(StringType())
 def _normal_name(names: pd.Series) -> pd.Series:
     return names.map(normal_name_text, na_action="ignore")

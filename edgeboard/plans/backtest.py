@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from edgeboard.functions.dates import with_parsed_game_date
 from edgeboard.functions.poisson import log_factorial
-from edgeboard.operators.cleaning import clean_game_logs
+from edgeboard.functions.odds import expected_value
+from edgeboard.operators.cleaning import clean_game_logs, distinct_props
 from edgeboard.operators.form import training_totals_by
 from edgeboard.operators.pricing import price_lines, with_edge, with_outcome_probabilities
-from edgeboard.operators.settlement import settle
+from edgeboard.operators.settlement import settle, settlement_columns
 from edgeboard.session import dataset_key, new_work_dir
 from edgeboard.sources.store import write_table
 from edgeboard.sources.tables import read_table
@@ -208,6 +209,34 @@ def _walk_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
     return walk_forward(read_table(spark, tables_dir, "game_logs"), read_table(spark, tables_dir, "prop_board"))
 
 
+def replay_bankroll(priced: DataFrame) -> DataFrame:
+    """``slate_date, bets, profit, bankroll, drawdown`` of one-unit bets on the side with the larger expected value.
+
+    ``priced`` holds settled lines with odds and probabilities, one row each. A
+    side without odds can't be bet on, and there is no bet without an expected
+    profit. ``drawdown`` is the distance from the highest bankroll so far, the
+    starting 0 included.
+    """
+    over = expected_value(F.col("prob_over"), F.col("prob_under"), F.col("over_odds"))
+    under = expected_value(F.col("prob_under"), F.col("prob_over"), F.col("under_odds"))
+    sides = settlement_columns(F.col("actual"), F.col("line"))
+    pays = F.when(over >= F.coalesce(under, over), sides["profit_over"]).otherwise(sides["profit_under"])
+    bets = priced.where(F.greatest(over, under) > 0).select("slate_date", pays.alias("profit"))
+    slates = bets.groupBy("slate_date").agg(F.count(F.lit(1)).alias("bets"), F.sum("profit").alias("profit"))
+    # One row per calendar day: small at any scale, so a single ordered pass is fine.
+    so_far = Window.orderBy("slate_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = slates.withColumn("bankroll", F.sum("profit").over(so_far))
+    return running.withColumn("drawdown", F.greatest(F.max("bankroll").over(so_far), F.lit(0.0)) - F.col("bankroll"))
+
+
+def bankroll_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bankroll and drawdown, slate by slate, of betting where the walk-forward model sees a profit."""
+    board = read_table(spark, tables_dir, "prop_board").where(F.col("market") == "points")
+    odds = distinct_props(board).select("prop_id", "over_odds", "under_odds")
+    tested = _walk_forward(spark, tables_dir).where("result is not null").dropDuplicates(["prop_id"])
+    return replay_bankroll(tested.join(odds, "prop_id"))
+
+
 def backtest_walk_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Price each past points line as of its slate, settle it, and write the table."""
     path = new_work_dir(spark, "tables", dataset_key(tables_dir), "backtest")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from edgeboard.functions.odds import implied_probability as implied
 from edgeboard.functions.odds import odds_profit as profit
 from edgeboard.operators import cleaning
+from edgeboard.operators.arbitrage import sure_profits
+from edgeboard.operators.linkage import link_names
 from edgeboard.operators.prices import current_prices
 from edgeboard.operators.pricing import with_edge, with_odds_columns, with_outcome_probabilities
 from edgeboard.plans.scoring import rank_by_edge
@@ -173,6 +175,16 @@ def best_price_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cross_book_arbitrage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players and markets where an over and an under at live prices win whatever the result."""
+    return sure_profits(_prices(spark, tables_dir).where(F.col("status") == "open"))
+
+
+def link_board_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The box-score player behind each name on the board, where it is clear."""
+    return link_names(read_table(spark, tables_dir, "prop_board"), read_table(spark, tables_dir, "game_logs"))
+
+
 def closing_line_value_of_picks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Did the market move toward the side the model favours?
 

@@ -15,6 +15,8 @@ from edgeboard.operators.form import training_totals_by
 from edgeboard.operators.order import game_order_names
 from edgeboard.operators.pricing import with_edge, with_odds_columns, with_outcome_probabilities
 from edgeboard.plans.scoring import rank_by_edge
+from edgeboard.session import new_work_dir
+from edgeboard.sources.store import write_table
 
 MARKET_COLUMNS = [
     "prop_id", "market", "player_id", "line", "projected_mean", "prob_under", "prob_push",
@@ -35,9 +37,10 @@ def market_rates(game_logs: DataFrame, stats: dict[str, Column], min_history: in
         F.struct(F.lit(m).alias("market"), F.col(f"sum_{'_v_' + m}").alias("total"), F.col(f"n_{'_v_' + m}").alias("values"))
         for m in stats
     ])
-    totals = per_player.where(F.col("games") > 0).select("player_id", "games", F.explode(pairs).alias("_p")).select(
+    by_market = per_player.where(F.col("games") > 0).select("player_id", "games", F.explode(pairs).alias("_p")).select(
         "player_id", "_p.market", "games", F.coalesce(F.col("_p.total"), F.lit(0)).alias("total"), F.col("_p.values").alias("values"),
-    ).persist()
+    )
+    totals = write_table(by_market, new_work_dir(game_logs.sparkSession, "market_totals"))
     league = {
         r["market"]: (r["t"], r["v"], r["g"])
         for r in totals.groupBy("market").agg(
@@ -46,9 +49,9 @@ def market_rates(game_logs: DataFrame, stats: dict[str, Column], min_history: in
     return totals, league
 
 
-def score_markets(game_logs: DataFrame, board: DataFrame, stats: dict[str, Column],
-                  min_history: int = 3, shrinkage: float = 6.0, require_rows: bool = False) -> DataFrame:
-    """Price every board line of the given markets with its own stat's model."""
+def project_markets(game_logs: DataFrame, board: DataFrame, stats: dict[str, Column],
+                    min_history: int = 3, shrinkage: float = 6.0, require_rows: bool = False) -> DataFrame:
+    """The board's lines of the given markets with ``projected_mean`` and the edge by their own stat's model."""
     lines = board.where(F.col("market").isin(*stats.keys()))
     offered = {r["market"] for r in lines.select("market").distinct().collect()}
     if require_rows and not offered:
@@ -69,7 +72,12 @@ def score_markets(game_logs: DataFrame, board: DataFrame, stats: dict[str, Colum
     rates = totals.select("player_id", "market", "games", "total")
     joined = lines.where(F.col("market").isin(*offered)).join(rates, ["player_id", "market"], "left")
     rate = (F.col("total") + k * mu) / (F.col("games") + k)
-    projected = with_edge(joined.withColumn("projected_mean", F.coalesce(rate, mu)))
+    return with_edge(joined.withColumn("projected_mean", F.coalesce(rate, mu))).select(*board.columns, "projected_mean", "edge_to_line")
+
+
+def score_markets(game_logs: DataFrame, board: DataFrame, stats: dict[str, Column], require_rows: bool = False) -> DataFrame:
+    """Price every board line of the given markets with its own stat's model."""
+    projected = project_markets(game_logs, board, stats, require_rows=require_rows)
     ranked = rank_by_edge(projected, "market_rank", within=("market",))
     priced = with_odds_columns(with_outcome_probabilities(ranked))
     return priced.select(*MARKET_COLUMNS)

@@ -411,6 +411,46 @@ ALL_MARKET_SCORES_SQL = _market_scores(
     {m: m for m in ("points", "rebounds", "assists", "threes_made", "steals")})
 COMBINED_STAT_SCORES_SQL = _market_scores({"pts_reb_ast": "points + rebounds + assists"})
 
+def _slate_sheets(first_slate: str) -> str:
+    """Open lines of the coming slates, each priced by its market's model on clean logs."""
+    stats = {m: m for m in ("points", "rebounds", "assists", "threes_made", "steals")} | {"pts_reb_ast": "points + rebounds + assists"}
+    scores = _market_scores(stats).replace("FROM game_logs)", f"FROM {_CLEAN_SOURCE} s)").replace("FROM prop_board b", "FROM live b")
+    live = _LATEST_MOVES + f""",
+live AS (
+  SELECT * FROM (
+    SELECT p.prop_id, p.slate_date, p.market, p.player_id, p.sportsbook,
+      CASE WHEN m.prop_id IS NOT NULL THEN m.line ELSE p.line END AS line,
+      CASE WHEN m.prop_id IS NOT NULL THEN m.over_odds ELSE p.over_odds END AS over_odds,
+      CASE WHEN m.prop_id IS NOT NULL THEN m.under_odds ELSE p.under_odds END AS under_odds
+    FROM props p LEFT JOIN last_move m USING (prop_id)
+    WHERE p.slate_date >= DATE '{first_slate}' AND coalesce(m.status, 'open') = 'open')
+  WHERE isfinite(line) AND coalesce(over_odds, 1) <> 0 AND coalesce(under_odds, 1) <> 0)"""
+    return "WITH" + live + ",\nscored AS (" + scores + """)
+SELECT slate_date, market, row_number() OVER (PARTITION BY slate_date, market ORDER BY edge_to_line DESC, prop_id) AS sheet_rank,
+  prop_id, l.player_id, sportsbook, l.line, over_odds, under_odds, projected_mean, prob_under, prob_push, prob_over,
+  edge_to_line, ev_over, ev_under
+FROM scored s JOIN live l USING (prop_id, market)"""
+
+
+SLATE_SHEETS_SQL = _slate_sheets("2025-09-16")
+
+# Every over with every under of the same player and market, in whole numbers.
+SURE_PROFITS_SQL = "WITH" + _LATEST_MOVES + f""",
+live AS (
+  SELECT p.prop_id, p.game_id, p.player_id, p.market,
+    CASE WHEN m.prop_id IS NOT NULL THEN m.line ELSE p.line END AS line,
+    nullif(CASE WHEN m.prop_id IS NOT NULL THEN m.over_odds ELSE p.over_odds END, 0) AS o,
+    nullif(CASE WHEN m.prop_id IS NOT NULL THEN m.under_odds ELSE p.under_odds END, 0) AS u
+  FROM props p LEFT JOIN last_move m USING (prop_id) WHERE coalesce(m.status, 'open') = 'open'),
+pairs AS (
+  SELECT a.game_id, a.player_id, a.market, {_implied('CAST(a.o AS DOUBLE)')} + {_implied('CAST(b.u AS DOUBLE)')} AS cost,
+    CASE WHEN a.o > 0 THEN 100 ELSE -a.o END AS n1, abs(a.o) + 100 AS d1,
+    CASE WHEN b.u > 0 THEN 100 ELSE -b.u END AS n2, abs(b.u) + 100 AS d2
+  FROM live a JOIN live b ON a.game_id = b.game_id AND a.player_id = b.player_id AND a.market = b.market AND b.line >= a.line
+  WHERE isfinite(a.line) AND isfinite(b.line) AND a.o IS NOT NULL AND b.u IS NOT NULL)
+SELECT game_id, player_id, market, min(cost) AS cost, 1 / min(cost) - 1 AS sure_profit
+FROM pairs WHERE n1 * d2 + n2 * d1 < d1 * d2 GROUP BY ALL"""
+
 # Walk-forward, by brute force: for every slate, the logs dated before it are
 # re-ordered and re-fitted on their own.
 _WALK_FORWARD = _CLEAN.replace("WITH", "") + f""",
@@ -454,6 +494,21 @@ backtest AS (
 
 WALK_FORWARD_BACKTEST_SQL = "WITH" + _WALK_FORWARD + "\nSELECT * FROM backtest"
 
+BANKROLL_SQL = "WITH" + _WALK_FORWARD + f""",
+odds AS (SELECT DISTINCT ON (prop_id) prop_id, over_odds AS o, under_odds AS u FROM prop_board),
+valued AS (
+  SELECT *, prob_over * {_profit('CAST(o AS DOUBLE)')} - prob_under AS ev_over,
+    prob_under * {_profit('CAST(u AS DOUBLE)')} - prob_over AS ev_under
+  FROM (SELECT DISTINCT ON (prop_id) * FROM backtest WHERE result IS NOT NULL) JOIN odds USING (prop_id)),
+bets AS (
+  SELECT slate_date, CASE WHEN result = 'push' THEN 0.0
+    WHEN ev_over >= coalesce(ev_under, ev_over) THEN CASE WHEN result = 'over' THEN {_profit('CAST(o AS DOUBLE)')} ELSE -1.0 END
+    WHEN result = 'under' THEN {_profit('CAST(u AS DOUBLE)')} ELSE -1.0 END AS profit
+  FROM valued WHERE greatest(ev_over, ev_under) > 0),
+daily AS (SELECT slate_date, count(*) AS bets, sum(profit) AS profit FROM bets GROUP BY 1),
+running AS (SELECT *, sum(profit) OVER (ORDER BY slate_date) AS bankroll FROM daily)
+SELECT *, greatest(max(bankroll) OVER (ORDER BY slate_date), 0.0) - bankroll AS drawdown FROM running"""
+
 CALIBRATION_BANDS_SQL = "WITH" + _WALK_FORWARD + """
 SELECT CAST(least(floor(prob_over * 10), 9) AS INTEGER) AS bucket, count(*) AS rows,
   avg(prob_over) AS mean_prob_over, avg(CASE WHEN result = 'over' THEN 1.0 ELSE 0.0 END) AS over_rate,
@@ -689,6 +744,8 @@ ORACLE_SQL = {
     "score_all_markets": ALL_MARKET_SCORES_SQL,
     "score_combined_stat": COMBINED_STAT_SCORES_SQL,
     "backtest_walk_forward": WALK_FORWARD_BACKTEST_SQL,
+    "bankroll_replay": BANKROLL_SQL,
+    "nightly_slate_run": SLATE_SHEETS_SQL,
     "calibration_by_decile": CALIBRATION_BANDS_SQL,
     "edge_bucket_results": EDGE_BUCKET_OUTCOMES_SQL,
     "shrinkage_grid_holdout": SHRINKAGE_GRID_SQL,

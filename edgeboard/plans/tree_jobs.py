@@ -50,11 +50,11 @@ def fit_boosted_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_boosted_model_to(spark, tables_dir, model_store(spark, tables_dir, "trees_points"))
 
 
-def boosted_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+def boosted_projection(spark: SparkSession, tables_dir: str, settings: PropModel = TREES) -> DataFrame:
     """Train and store the trees, then project each player's next-game points."""
     store = model_store(spark, tables_dir, "trees_points")
-    fit_boosted_model_to(spark, tables_dir, store)
-    fitted = fitted_trees(read_table(spark, tables_dir, "game_logs"), load_trees(spark, store), TREES)
+    fit_boosted_model_to(spark, tables_dir, store, settings)
+    fitted = fitted_trees(read_table(spark, tables_dir, "game_logs"), load_trees(spark, store), settings)
     return fitted.card.select("player_id", F.col("_rate").alias("projected_points"))
 
 
@@ -80,7 +80,7 @@ def score_board_from_saved_trees(spark: SparkSession, tables_dir: str) -> DataFr
 HOLDOUT_SEASON = 2025
 
 
-def boosted_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def boosted_holdout_evaluation(spark: SparkSession, tables_dir: str, settings: PropModel = TREES) -> DataFrame:
     """Trees against the Poisson baseline on the held-out season: rows, RMSE, MAE."""
     logs = read_table(spark, tables_dir, "game_logs")
     names = feature_names("points", (3, 5, 10))
@@ -91,7 +91,7 @@ def boosted_holdout_evaluation(spark: SparkSession, tables_dir: str) -> DataFram
     fit_rows = complete.where(F.col("season") < HOLDOUT_SEASON)
     test_rows = complete.where(F.col("season") == HOLDOUT_SEASON)
 
-    model = fit_tree_model(fit_rows.select("points", *names), TREES)
+    model = fit_tree_model(fit_rows.select("points", *names), settings)
     boosted = predict_floor0(model, test_rows).select("points", F.col("prediction").alias("projection"))
 
     fitted = PropScorer(PropModel("points")).fit(logs.where(F.col("season") < HOLDOUT_SEASON))

@@ -2,9 +2,12 @@
 
 Training rows are the leakage-safe training features after the warm-up with
 every engineered feature and the target present; the trees see only those
-engineered features, never same-game box-score columns. At scoring a missing
-feature reads as 0, so players without logs share the prediction of the
-all-zero row. Predictions are floored at 0.
+engineered features, unless others are listed. At scoring a missing feature reads
+as 0, so players without logs share the prediction of the all-zero row.
+Predictions are floored at 0.
+
+Projections are made once per player. If the board supplies a listed feature, such
+as expected minutes, they are made per line.
 """
 
 from __future__ import annotations
@@ -14,10 +17,12 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeboard.operators.board import attach_features
 from edgeboard.operators.form import feature_names, player_form, training_features
 from edgeboard.plans.form_jobs import complete_case_filter, zero_imputed
 from edgeboard.plans.scoring import FittedPoisson
@@ -52,6 +57,9 @@ def training_rows(game_logs: DataFrame, settings: PropModel) -> DataFrame:
     names = tree_features(settings)
     feats = training_features(
         game_logs, settings.stat, settings.form.windows, settings.form.tie_break, carried=tuple(names))
+    absent = [c for c in names if c not in feats.columns]
+    if absent:
+        raise ValueError(f"training rows have no column for the listed features {', '.join(absent)}")
     rows = complete_case_filter(feats, settings.stat, names, settings.warm_up_games)
     return rows.select(
         F.col(settings.stat).cast("double").alias(settings.stat),
@@ -63,7 +71,8 @@ def fit_tree_model(rows: DataFrame, settings: PropModel) -> PipelineModel:
     """Fit the assembler and trees; fails when no complete training row remains."""
     names = tree_features(settings)
     stages = [VectorAssembler(inputCols=names, outputCol="features"), tree_estimator(settings.fit, settings.stat)]
-    dealt = rows.repartition(settings.fit.partitions, *rows.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = settings.fit.partitions or rows.sparkSession.sparkContext.defaultParallelism
+    dealt = rows.repartition(parts, *rows.columns).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if not dealt.count():
             raise ValueError("no complete training rows for the tree model")
@@ -83,12 +92,35 @@ def predict_floor0(model: PipelineModel, frame: DataFrame) -> DataFrame:
     return out.withColumn("prediction", F.greatest(F.col("prediction"), F.lit(0.0))).drop("features")
 
 
+def _or_zero(name: str) -> Column:
+    value = F.col(name).cast("double")
+    return F.when(value.isNull() | F.isnan(value), 0.0).otherwise(value)
+
+
 @dataclass
 class FittedTrees(FittedPoisson):
     """Tree projections on the same per-player card as the Poisson backend."""
 
     model: PipelineModel | None = None
 
+    def project(self, lines: DataFrame) -> DataFrame:
+        """Lines with features and ``projected_mean``, per line where the board supplies a listed feature.
+
+        The board's column is used where both it and the player's form have one.
+        """
+        names = model_features(self.model)
+        form = self.features()
+        absent = [c for c in names if c not in {*lines.columns, *form.columns}]
+        if absent:
+            raise ValueError(f"neither the board nor the players' form has the listed features {', '.join(absent)}")
+        if not any(c in lines.columns for c in names):
+            return super().project(lines)
+        attached = attach_features(lines, form, self.players)
+        trees = self.model.stages[-1]
+        row = attached.withColumn("_row", array_to_vector(F.array(*[_or_zero(c) for c in names])))
+        predicted = trees.transform(row, {trees.featuresCol: "_row", trees.predictionCol: "_mean"})
+        return predicted.withColumn("projected_mean", F.greatest("_mean", F.lit(0.0))).drop("_row", "_mean")
+
     def rates(self) -> DataFrame:
         raise TypeError("a tree model has no rate table")
 
@@ -97,6 +129,12 @@ def trees_card(game_logs: DataFrame, model: PipelineModel, settings: PropModel)
     names = model_features(model)
     form = player_form(game_logs, settings.stat, settings.form.windows, None, settings.form.tie_break)
     form = form.persist(StorageLevel.MEMORY_AND_DISK)
+    if not set(names) <= set(form.columns):
+        # The board has to supply the rest, so there is no projection per player.
+        card = form.withColumns({"_rate": F.lit(None).cast("double"), "_games": F.lit(None).cast("long"), "_sum": F.lit(None).cast("long")}).persist(StorageLevel.MEMORY_AND_DISK)
+        players = card.count()
+        form.unpersist()
+        return card, 0.0, players
     preds = predict_floor0(model, zero_imputed(form, names)).select("player_id", F.col("prediction").alias("_rate"))
     card = form.join(preds, "player_id", "left").withColumn("_games", F.lit(None).cast("long")).withColumn(
         "_sum", F.lit(None).cast("long")).persist(StorageLevel.MEMORY_AND_DISK)

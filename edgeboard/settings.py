@@ -44,10 +44,11 @@ class PoissonRates:
 class BoostedTrees:
     """Gradient-boosted regression trees.
 
-    ``features`` defaults to all form features. ``partitions`` is the number of
-    parts the training rows are dealt to. Rows are sampled within each part, so
-    another number gives slightly different trees: set it for the cluster, and
-    keep it when a fit must be repeated.
+    ``features`` defaults to all form features. A feature that the board has a
+    column for is read from there when lines are scored. ``partitions`` is the
+    number of parts the training rows are dealt to, by default one per core of the
+    cluster. Rows are sampled within each part, so another number gives slightly
+    different trees: set it when a fit must be repeated elsewhere.
     """
 
     trees: int = 300
@@ -57,10 +58,10 @@ class BoostedTrees:
     feature_share: float = 0.9
     seed: int = 7
     features: tuple[str, ...] | None = None
-    partitions: int = 8
+    partitions: int | None = None
 
     def __post_init__(self) -> None:
-        _at_least(1, trees=self.trees, depth=self.depth, partitions=self.partitions)
+        _at_least(1, trees=self.trees, depth=self.depth, partitions=self.partitions or 1)
 
 
 @dataclass(frozen=True)

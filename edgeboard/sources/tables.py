@@ -43,7 +43,8 @@ def check_contract(frame: DataFrame, needed: Iterable[str], table: str) -> DataF
     """Fail before any work if ``frame`` can't serve as ``table``.
 
     Every column of ``needed`` must exist, and one that the declared schema
-    holds as a number must be numeric. The error lists all faults together.
+    holds as a number must be numeric, ids excepted: they are only compared.
+    The error lists all faults together.
     """
     declared = dict(c.split() for c in SCHEMAS[table].split(", "))
     numeric = {f.name: isinstance(f.dataType, NumericType) for f in frame.schema}
@@ -51,7 +52,7 @@ def check_contract(frame: DataFrame, needed: Iterable[str], table: str) -> DataF
     for name in sorted(set(needed)):
         if name not in numeric:
             faults.append(f"no {name}")
-        elif declared.get(name) in ("int", "double") and not numeric[name]:
+        elif declared.get(name) in ("int", "bigint", "double") and not name.endswith("_id") and not numeric[name]:
             faults.append(f"{name} is not a number")
     if faults:
         raise ValueError(f"{table} can't be used: " + ", ".join(faults))

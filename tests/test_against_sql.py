@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from edgeboard.plans import backtest, feed_jobs, form_jobs, report_jobs, scoring_jobs
+from edgeboard.plans import backtest, feed_jobs, form_jobs, nightly, report_jobs, scoring_jobs
 from edgeboard.plans.oracle_sql import ORACLE_SQL
 from tests.conftest import assert_same_rows, tables
 
@@ -65,6 +65,8 @@ JOBS = {
     "score_all_markets": scoring_jobs.score_all_markets,
     "score_combined_stat": scoring_jobs.score_combined_stat,
     "backtest_walk_forward": backtest.backtest_walk_forward,
+    "bankroll_replay": backtest.bankroll_replay,
+    "nightly_slate_run": nightly.nightly_slate_run,
     "calibration_by_decile": backtest.calibration_by_decile,
     "edge_bucket_results": backtest.edge_bucket_results,
     "shrinkage_grid_holdout": backtest.shrinkage_grid_holdout,
