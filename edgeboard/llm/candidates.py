@@ -8,8 +8,8 @@ their rarest shingles. Rows that merely have common passages in common
 therefore never meet.
 
 Before any set is sent for a pair, its sizes and bitmaps are compared. A bitmap
-has one bit set for each value of a set, so two sets differ in at least as many
-values as their bitmaps differ in bits. That rules out no similar pair.
+has one bit set for each value of a set, so two sets differ in at
+least as many values as their bitmaps differ in bits. That rules out no similar pair.
 """
 
 from __future__ import annotations
@@ -25,24 +25,10 @@ from edgeboard.llm.staging import staged
 # Members of a key that all its other members are compared with first. A key
 # with one member more than that has all its pairs compared.
 PIVOTS = 6
-# 64-bit words of a set's bitmap.
+# 64-bit words of a set's bitmap. The lowest bits of a value choose the word, the next six above bit 8 the bit.
 BITMAP_WORDS = 16
 
 
-def _bitmap(values: Column) -> Column:
-    """An array of ``BITMAP_WORDS`` longs in which every value sets one bit."""
-    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-
-    def bit(value: Column) -> Column:
-        return F.call_function("shiftleft", one, F.shiftright(value, 8).bitwiseAND(63).cast("int"))
-
-    def word(of: Column, i: int) -> Column:
-        return F.aggregate(of, none, lambda bits, v: F.when(F.pmod(v, F.lit(BITMAP_WORDS)) == i, bits.bitwiseOR(bit(v))).otherwise(bits))
-
-    # The values are bound to a name once, as each of the words reads them.
-    return F.transform(F.array(values), lambda v: F.array(*[word(v, i) for i in range(BITMAP_WORDS)]))[0]
-
-
 def _may_match(a: Column, b: Column, min_percent: int) -> Column:
     """Whether two sets, given as structs of ``size`` and ``bits``, can reach the similarity."""
     differ = sum((F.bit_count(a["bits"][i].bitwiseXOR(b["bits"][i])) for i in range(BITMAP_WORDS)), F.lit(0))
@@ -98,14 +84,14 @@ def group_candidates(
 
     ``members`` has the columns ``key`` and ``node``; nodes that share a key are
     candidates. ``fetch`` takes a table of nodes and returns their
-    ``(node, size, item)``; ``as_set`` makes the array of its values, ``size`` of
-    them distinct, from an item, which may be the shorter thing to send.
+    ``(node, size, bits, item)``; ``as_set`` makes the array of its values, ``size``
+    of them distinct, from an item, which may be the shorter thing to send.
+    ``bits`` is the bitmap of the values.
     """
     counted = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = staged(members.join(counted, "key"), "shared_keys")
     fetched = fetch(shared.select("node").distinct())
-    outline = F.struct("size", _bitmap(as_set(F.col("item"))).alias("bits")).alias("outline")
-    items = staged(fetched.select("node", "size", "item", outline), "candidate_items")
+    items = staged(fetched.select("node", "size", "item", F.struct("size", "bits").alias("outline")), "candidate_items")
     outlines, sized_items = items.select("node", "outline"), items.select("node", "size", "item")
     # A key has at most PIVOTS pivots, or all of its members if they are hardly more.
     lowest = [F.min(F.when(F.col("n") > PIVOTS + 1, F.struct(F.xxhash64("node", F.lit(i)), "node")))["node"] for i in range(PIVOTS)]

@@ -1,13 +1,13 @@
 """Fuzzy duplicates among the lines of a corpus, with DataFrame functions only.
 
-Equal lines are merged first. All character shingles of a line are hashed onto
-a circle. From each of 48 fixed points on it the next hash is taken, which two
-lines share with a probability of their Jaccard similarity. Four of them form a
-key, so that lines with just common shingles in common seldom meet: of the 12
-keys, lines at a similarity of 0.8 share none in about 1 of 550 cases. In lines
-with few shingles one shingle can stand after many points; these lines are also
-keyed by every two of their lowest hashes. Candidates are then verified on the
-same shingles.
+Equal lines are merged first. Each distinct line gets the MinHash values of its
+character shingles: of all their hashes the nearest to each of 48 fixed numbers,
+which two lines share with a probability of their Jaccard similarity. Three values
+form a factor, and chosen pairs of the 16 factors a key, so that lines seldom meet
+unless six values agree. At a similarity of 0.8 lines share none of the 32 keys in
+about 1 of 120 cases, at 0.85 in 1 of 1,000. In short lines one shingle can be
+nearest to many numbers; they are also keyed by every two of their lowest hashes.
+Candidates are then verified on the same shingles.
 """
 
 from __future__ import annotations
@@ -18,16 +18,16 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeboard.llm.candidates import group_candidates
+from edgeboard.llm.candidates import BITMAP_WORDS, group_candidates
 from edgeboard.llm.staging import staged
 
 SHINGLE_CHARS = 5
-_KEYS, _HASHES_PER_KEY = 12, 4
+_FACTORS, _VALUES_PER_FACTOR = 16, 3
 _RANDOM = random.Random(11)
-# Even numbers in falling order; the hashes between them are made odd.
-_POINTS = sorted((_RANDOM.randrange(-(1 << 62), 1 << 62) * 2 for _ in range(_KEYS * _HASHES_PER_KEY)), reverse=True)
-_DEALT = _RANDOM.sample(range(len(_POINTS)), len(_POINTS))
-_FEW_SHINGLES = 60
+_NUMBERS = [_RANDOM.randrange(-(1 << 63), 1 << 63) for _ in range(_FACTORS * _VALUES_PER_FACTOR)]
+# Each factor is paired with those one and four places on, so that few agreeing factors suffice for a key.
+_PAIRS = [(i, (i + step) % _FACTORS) for i in range(_FACTORS) for step in (1, 4)]
+_SHORT_LINE = 64
 _LOWEST = 5
 # Lines up to this count (some 40 MB) are broadcast to the scan that fetches their texts.
 BROADCAST_LINES = 1_000_000
@@ -39,44 +39,39 @@ def _set(line: Column) -> Column:
     return F.transform(F.when(F.length(line) < SHINGLE_CHARS, F.array(line)).otherwise(runs), lambda s: F.xxhash64(s))
 
 
-def _next_hashes(hashes: Column) -> Column:
-    """For each of the points, the first of the odd, sorted hashes after it, around the circle."""
-    longs = "array<long>"
-    start = F.struct(hashes[0].alias("next"), F.array().cast(longs).alias("found"))
-
-    def step(state: Column, value: Column) -> Column:
-        point = F.struct(state["next"].alias("next"), F.array_append(state["found"], state["next"]).alias("found"))
-        return F.when(value.bitwiseAND(1) == 0, point).otherwise(F.struct(value.alias("next"), state["found"].alias("found")))
-
-    falling = F.sort_array(F.concat(hashes, F.array(*map(F.lit, _POINTS)).cast(longs)), asc=False)
-
-    def beside_points(all_values: Column) -> Column:
-        return F.filter(all_values, lambda v, i: (v.bitwiseAND(1) == 0) | (F.get(all_values, i + 1).bitwiseAND(1) == 0))
-
-    return F.aggregate(F.transform(F.array(falling), beside_points)[0], start, step, lambda state: state["found"])
+def _shingles(lines: DataFrame, *keys: str) -> DataFrame:
+    """A row ``(*keys, shingle)`` per place in ``line``, with the hash of the run there.
 
+    In four bytes a character, every run is reached without counting characters.
+    """
+    wide = lines.select(*keys, F.encode("line", "UTF-32").alias("wide"), F.greatest(F.length("line") - SHINGLE_CHARS, F.lit(0)).alias("last"))
+    places = wide.select(*keys, "wide", F.explode(F.sequence(F.lit(0), "last")).alias("place"))
+    return places.select(*keys, F.xxhash64(F.substring("wide", 4 * F.col("place") + 1, F.lit(4 * SHINGLE_CHARS))).alias("shingle"))
 
-def _keys(line: Column) -> Column:
-    """Hashes of which similar lines share at least one."""
 
-    def of_points(found: Column) -> Column:
-        dealt = [_DEALT[k * _HASHES_PER_KEY : (k + 1) * _HASHES_PER_KEY] for k in range(_KEYS)]
-        return F.array(*[F.xxhash64(F.lit(k), *[found[i] for i in places]) for k, places in enumerate(dealt)])
+def _lines(docs: DataFrame, text: str, key: str) -> DataFrame:
+    """One row per line that is not blank, with two hashes of it; ``text_hash`` tells rows with a repeated key apart."""
+    parts = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
+    return parts.where(F.trim("line") != "").withColumns({"h1": F.xxhash64("line"), "h2": F.xxhash64(F.lit(1), "line")})
 
-    def of_lowest(hashes: Column) -> Column:
-        pairs = [F.when(F.size(hashes) > j, F.xxhash64(F.get(hashes, F.lit(i)), F.get(hashes, F.lit(j)))) for i, j in combinations(range(_LOWEST), 2)]
-        few = F.array_compact(F.array(*[F.when(F.size(hashes) <= _FEW_SHINGLES, pair) for pair in pairs]))
-        return F.concat(F.transform(F.array(_next_hashes(hashes)), of_points)[0], few)
 
-    odd = F.transform(_set(line), lambda h: h.bitwiseOR(F.lit(1).cast("long")))
-    # Arrays are bound to a name once, as each key reads them.
-    return F.transform(F.array(F.sort_array(F.array_distinct(odd))), of_lowest)[0]
+def _signed(lines: DataFrame) -> DataFrame:
+    """``(node, h1, h2, keys)`` for every distinct line; similar lines share at least one key."""
+    distinct = lines.groupBy("h1", "h2").agg(F.any_value("line").alias("line"))
+    lowest = F.slice(F.sort_array(F.array_distinct(_set(F.when(F.length("line") <= _SHORT_LINE, F.col("line"))))), 1, _LOWEST)
+    low = [f"low{i}" for i in range(_LOWEST)]
+    short = distinct.withColumn("lowest", lowest).select("h1", "h2", "line", *[F.get("lowest", F.lit(i)).alias(name) for i, name in enumerate(low)])
+    # The rows of a line stay together, so nothing is shuffled for these minima.
+    nearest = [F.min(F.col("shingle").bitwiseXOR(F.lit(number))).alias(f"near{i}") for i, number in enumerate(_NUMBERS)]
+    signed = _shingles(short, "h1", "h2", *low).groupBy("h1", "h2", *low).agg(*nearest)
+    factors = [F.hash(*[f"near{i + k * _FACTORS}" for k in range(_VALUES_PER_FACTOR)]) for i in range(_FACTORS)]
+    return signed.select("h1", "h2", F.monotonically_increasing_id().alias("node"), F.array(*factors).alias("factors"), F.array_compact(F.array(*low)).alias("lowest"))
 
 
-def _lines(docs: DataFrame, text: str, key: str) -> DataFrame:
-    """One row per line that is not blank; ``text_hash`` tells rows with a repeated key apart."""
-    parts = docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    return parts.where(F.trim("line") != "")
+def _keys() -> Column:
+    of_factors = [F.xxhash64(F.lit(k), F.col("factors")[i], F.col("factors")[j]) for k, (i, j) in enumerate(_PAIRS)]
+    of_lowest = [F.when(F.size("lowest") > j, F.xxhash64(F.get("lowest", F.lit(i)), F.get("lowest", F.lit(j)))) for i, j in combinations(range(_LOWEST), 2)]
+    return F.array_distinct(F.array_compact(F.array(*of_factors, *of_lowest)))
 
 
 def fuzzy_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", min_percent: int = 80) -> DataFrame:
@@ -88,37 +83,36 @@ def fuzzy_lines(docs: DataFrame, text: str = "text", key: str = "doc_id", min_pe
     kept, and all of them name it. A null or empty text has no lines. Copies
     of a whole row share their lines' result.
     """
-    signed = _lines(docs, text, key).select(
-        "id", "text_hash", "line_no",
-        F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
-        _keys(F.col("line")).alias("keys"),
-    )
-    rows = staged(signed, "line_signatures")
-    texts = staged(
-        rows.groupBy("h1", "h2")
-        .agg(F.min(F.struct("id", "line_no", "text_hash")).alias("first"), F.first("keys").alias("keys"))
-        .withColumn("node", F.monotonically_increasing_id()),
-        "distinct_lines",
-    )
-    members = texts.select(F.explode(F.array_distinct("keys")).alias("key"), "node")
+    lines = _lines(docs, text, key)
+    rows = staged(lines.drop("line"), "lines")
+    signed = staged(_signed(lines), "distinct_lines")
 
     def fetch(nodes: DataFrame) -> DataFrame:
-        wanted = staged(texts.join(nodes, "node").select("node", "h1", "first.*"), "candidate_lines")
+        wanted = staged(signed.join(nodes, "node").select("node", "h1", "h2"), "candidate_lines")
         small = wanted.count() <= BROADCAST_LINES
-        wanted = wanted.toDF("node", "_h1", "_id", "_no", "_hash")
-        here = (F.col("text_hash") == F.col("_hash")) & (F.col("line_no") == F.col("_no")) & F.col("id").eqNullSafe(F.col("_id"))
-        found = _lines(docs, text, key).join(F.broadcast(wanted) if small else wanted, here).dropDuplicates(["node"])
+        found = staged(
+            lines.join(F.broadcast(wanted) if small else wanted, ["h1", "h2"]).select("node", "line").dropDuplicates(["node"]), "candidate_texts"
+        )
+        values = _shingles(found.repartition("node"), "node").distinct()
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("shingle", 8).bitwiseAND(63).cast("int"))
+        word = F.pmod("shingle", F.lit(BITMAP_WORDS))
+        words = [F.coalesce(F.bit_or(F.when(word == i, bit)), F.lit(0).cast("long")) for i in range(BITMAP_WORDS)]
+        outlines = values.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.array(*words).alias("bits"))
         # The text is much shorter than its shingles, so that is what travels.
-        return found.select("node", F.size(F.array_distinct(_set(F.col("line")))).cast("long").alias("size"), F.col("line").alias("item"))
+        return outlines.join(found, "node").select("node", "size", "bits", F.col("line").alias("item"))
 
+    members = signed.select(F.explode(_keys()).alias("key"), "node")
     roots = group_candidates(members, fetch, min_percent, _set)
-    named = texts.select("h1", "h2", "first", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    lowest = named.groupBy("root").agg(F.min("first").alias("kept_line"))
-    of_line = named.join(lowest, "root").select("h1", "h2", "kept_line")
-    return rows.join(of_line, ["h1", "h2"]).select(
+    # Groups are named by the hashes of their root; a line without links is a group with its copies.
+    root_hashes = signed.select(F.col("node").alias("root"), F.col("h1").alias("g1"), F.col("h2").alias("g2"))
+    groups = roots.join(root_hashes, "root").join(signed.select("node", "h1", "h2"), "node").select("h1", "h2", "g1", "g2")
+    grouped = rows.join(groups, ["h1", "h2"], "left").withColumns({"g1": F.coalesce("g1", "h1"), "g2": F.coalesce("g2", "h2")})
+    place = F.struct("id", "line_no", "text_hash")
+    first = grouped.groupBy("g1", "g2").agg(F.min(place).alias("kept_line"))
+    return grouped.join(first, ["g1", "g2"]).select(
         "id", "text_hash", "line_no",
         F.col("kept_line.id").alias("first_id"), F.col("kept_line.line_no").alias("first_line_no"),
-        F.struct("id", "line_no", "text_hash").eqNullSafe(F.col("kept_line")).alias("kept"),
+        place.eqNullSafe(F.col("kept_line")).alias("kept"),
     )
 
 

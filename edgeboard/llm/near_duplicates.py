@@ -2,8 +2,8 @@
 
 A band key of six MinHash values would cost six fresh values per table.
 Here each document gets ``factors`` small hashes of three values, and every
-pair of them forms the key of one table: 12 factors, 36 values in all, serve
-66 tables that would otherwise need 396. Two documents meet in a table as soon
+pair of them forms the key of one table: 16 factors, 48 values in all, serve
+120 tables that would otherwise need 720. Two documents meet in a table as soon
 as two of their factors agree. Candidates are verified on the full sets.
 """
 
@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeboard.llm.candidates import group_candidates
+from edgeboard.llm.candidates import BITMAP_WORDS, group_candidates
 from edgeboard.llm.shingles import mixed, shingle_hashes
 from edgeboard.llm.staging import staged
 
@@ -53,11 +53,19 @@ def _signatures(words: int, factors: int):
     return signed
 
 
+def _bitmap(values: np.ndarray) -> np.ndarray:
+    """``BITMAP_WORDS`` words in which every value sets one bit."""
+    bits = np.zeros(BITMAP_WORDS, np.uint64)
+    np.bitwise_or.at(bits, values % np.uint64(BITMAP_WORDS), np.uint64(1) << (values >> np.uint64(8) & np.uint64(63)))
+    return bits.view(np.int64)
+
+
 def _shingle_sets(words: int):
-    @F.pandas_udf("array<long>")
-    def sets(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("item array<long>, bits array<long>")
+    def sets(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.Series([shingle_hashes(t, words).view(np.int64) for t in texts], dtype=object)
+            found = [shingle_hashes(t, words) for t in texts]
+            yield pd.DataFrame({"item": [s.view(np.int64) for s in found], "bits": [_bitmap(s) for s in found]})
 
     return sets
 
@@ -68,7 +76,7 @@ def near_duplicates(
     key: str = "doc_id",
     words: int = 5,
     min_percent: int = 80,
-    factors: int = 12,
+    factors: int = 16,
 ) -> DataFrame:
     """``(key, n_shingles, component_id, kept)`` for every row of ``docs``.
 
@@ -77,7 +85,7 @@ def near_duplicates(
     the smallest key reachable over links. Equal texts are compared once. A
     null text, or one without words, has no shingles and no links. Rows that
     repeat a key keep their own result each. At a similarity of 0.8 about one
-    pair in 400 shares no table; closer pairs are missed far less often.
+    pair in 5,000 shares no table; closer pairs are missed far less often.
     """
     signed = docs.select(F.col(key).alias("id"), F.md5(F.col(text)).alias("copy"), _signatures(words, factors)(F.col(text)).alias("s"))
     rows = staged(signed.select("id", "copy", "s.*"), "signatures")
@@ -99,7 +107,7 @@ def near_duplicates(
             (F.md5("_text") == F.col("copy")) & F.col("_id").eqNullSafe(F.col("first")),
         )
         # A repeated row brings its text more than once.
-        return source.select("node", "size", _shingle_sets(words)("_text").alias("item")).dropDuplicates(["node"])
+        return source.select("node", "size", _shingle_sets(words)("_text").alias("s")).select("node", "size", "s.*").dropDuplicates(["node"])
 
     roots = group_candidates(members, fetch, min_percent)
     named = texts.select("copy", "first", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
