@@ -88,8 +88,10 @@ def group_candidates(
     of them distinct, from an item, which may be the shorter thing to send.
     ``bits`` is the bitmap of the values.
     """
-    counted = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = staged(members.join(counted, "key"), "shared_keys")
+    # Both sides of the join read the same two columns, so that the rows are dealt out once for both.
+    dealt = members.repartition("key")
+    counted = dealt.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("low"), F.max("node").alias("high"))
+    shared = staged(dealt.join(counted.where("low != high").select("key", "n"), "key"), "shared_keys")
     fetched = fetch(shared.select("node").distinct())
     items = staged(fetched.select("node", "size", "item", F.struct("size", "bits").alias("outline")), "candidate_items")
     outlines, sized_items = items.select("node", "outline"), items.select("node", "size", "item")

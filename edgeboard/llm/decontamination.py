@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
@@ -30,6 +31,12 @@ UNITS = frozenset(
     "liter liters second seconds minute minutes hour hours day days week weeks month months year years percent dollar "
     "dollars euro euros cent cents degree degrees watt watts volt volts".split()
 )
+#: Words that open a sentence and are no names: question words, articles, pronouns, prepositions, conjunctions, auxiliaries.
+OPENERS = frozenset(
+    "a an the this that these those what which who whom whose where when why how if in on at by for from to of with after before during "
+    "while since until as and or but so then there here he she it they we you i his her its their our your my each every all some many "
+    "most one two is are was were do does did can could will would should has have had let find give name not no".split()
+)
 _NUMBER = re.compile(r"[+-]?[$€£]?\d[\d.,:/]*(?:%|st|nd|rd|th)?")
 _EDGES = " \t\"'`()[]{}<>.,;:!?|*_-–—“”‘’«»¿¡"
 _ENDS = (".", "!", "?", ":", '."', '!"', '?"')
@@ -50,7 +57,7 @@ def template_word(word: str, starts_sentence: bool) -> str:
         return "number"
     if bare.lower() in UNITS:
         return "unit"
-    if bare[0].isupper() and not starts_sentence:
+    if bare[0].isupper() and not (starts_sentence and bare.lower() in OPENERS):
         return "name"
     return "=" + bare.lower()
 
@@ -96,8 +103,8 @@ def template_codes(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def _windows(text: str | None, sizes: list[int], window: int, whole: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all windows of the given sizes, their places, and whether they stand for templates.
 
-    A window is hashed by its template if more than half of ``window`` words are
-    plain, else by its exact words. With ``whole``, a shorter text is one window.
+    A window is hashed by its template if more than half of its words are plain,
+    and at least half of ``window``, else by its exact words. With ``whole``, a shorter text is one window.
     """
     codes, exact, _ = template_codes(text)
     if whole:
@@ -112,16 +119,26 @@ def _windows(text: str | None, sizes: list[int], window: int, whole: bool) -> tu
             template = mixed(template * np.uint64(0x9E3779B97F4A7C15) + codes[k : k + n])
             verbatim = mixed(verbatim * np.uint64(0x9E3779B97F4A7C15) + exact[k : k + n])
             plain += codes[k : k + n] > 3
-        general = 2 * plain > window
+        general = (2 * plain > size) & (2 * plain >= window)
         found.append((np.where(general, template, verbatim).view(np.int64), np.arange(n, dtype=np.int32), general))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _window_column(sizes: list[int], window: int, whole: bool = False):
+def _window_column(sizes: list[int], window: int, whole: bool = False, wanted: Broadcast | None = None):
+    """All windows of a text, or those among the sorted ``wanted`` ones."""
+
+    def of_text(text: str | None) -> tuple[np.ndarray, ...]:
+        found = _windows(text, sizes, window, whole)
+        if wanted is None:
+            return found
+        known = wanted.value
+        here = known[np.minimum(np.searchsorted(known, found[0]), len(known) - 1)] == found[0] if len(known) else np.zeros(len(found[0]), bool)
+        return tuple(x[here] for x in found)
+
     @F.pandas_udf("window array<long>, place array<int>, general array<boolean>")
     def windows(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([_windows(t, sizes, window, whole) for t in texts], columns=["window", "place", "general"])
+            yield pd.DataFrame([of_text(t) for t in texts], columns=["window", "place", "general"])
 
     return windows
 
@@ -198,8 +215,11 @@ def find_leaks(
     )
     # Only an item of one window can be shorter than a window.
     lone = item_windows.where("n = 1").select(_word_count("item").alias("words")).distinct().collect()
-    cut = _window_column(sorted({window, *(r["words"] for r in lone if r["words"] < window)}), window)
     small = item_windows.count() <= BROADCAST_WINDOWS
+    # Tasks hand on only windows that some item has, unless the benchmark is too large to tell them.
+    known = np.sort(np.array([r["window"] for r in item_windows.select("window").distinct().collect()], np.int64)) if small else None
+    wanted = docs.sparkSession.sparkContext.broadcast(known) if small else None
+    cut = _window_column(sorted({window, *(r["words"] for r in lone if r["words"] < window)}), window, wanted=wanted)
     searched = item_windows.select("item_id", F.xxhash64("item").alias("item_hash"), "window", "item_place", "general")
     hits = (
         docs.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), cut(F.col(text)).alias("w"))

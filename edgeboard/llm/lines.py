@@ -35,18 +35,25 @@ BROADCAST_LINES = 1_000_000
 
 def _set(line: Column) -> Column:
     """Hashes of all runs of ``SHINGLE_CHARS`` characters; a shorter line is one run."""
-    runs = F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{SHINGLE_CHARS}}}))"), 1)
-    return F.transform(F.when(F.length(line) < SHINGLE_CHARS, F.array(line)).otherwise(runs), lambda s: F.xxhash64(s))
+    places = F.sequence(F.lit(0), F.greatest(F.length(line) - SHINGLE_CHARS, F.lit(0)))
+    # The wide form is bound to a name once, as each run reads it.
+    return F.transform(F.array(_wide(line)), lambda wide: F.transform(places, lambda place: _run_hash(wide, place)))[0]
 
 
-def _shingles(lines: DataFrame, *keys: str) -> DataFrame:
-    """A row ``(*keys, shingle)`` per place in ``line``, with the hash of the run there.
+def _wide(line: Column) -> Column:
+    """Four bytes a character, so that every run is reached without counting characters."""
+    return F.encode(line, "UTF-32")
 
-    In four bytes a character, every run is reached without counting characters.
-    """
-    wide = lines.select(*keys, F.encode("line", "UTF-32").alias("wide"), F.greatest(F.length("line") - SHINGLE_CHARS, F.lit(0)).alias("last"))
+
+def _run_hash(wide: Column, place: Column) -> Column:
+    return F.xxhash64(F.substring(wide, 4 * place + 1, F.lit(4 * SHINGLE_CHARS)))
+
+
+def _shingles(lines: DataFrame, *keys: str) -> DataFrame:
+    """A row ``(*keys, shingle)`` per place in ``line``, with the hash of the run there."""
+    wide = lines.select(*keys, _wide(F.col("line")).alias("wide"), F.greatest(F.length("line") - SHINGLE_CHARS, F.lit(0)).alias("last"))
     places = wide.select(*keys, "wide", F.explode(F.sequence(F.lit(0), "last")).alias("place"))
-    return places.select(*keys, F.xxhash64(F.substring("wide", 4 * F.col("place") + 1, F.lit(4 * SHINGLE_CHARS))).alias("shingle"))
+    return places.select(*keys, _run_hash(F.col("wide"), F.col("place")).alias("shingle"))
 
 
 def _lines(docs: DataFrame, text: str, key: str) -> DataFrame:
