@@ -1,9 +1,9 @@
 """Passages that repeat an earlier document, found by their order as suffixes.
 
-In a suffix array the earlier matches of a position are its previous and next
-smaller positions. For matches of a fixed length only one thing matters: in
-the run of neighbours that agree on that many bytes, the smallest document id
-comes first and keeps the passage; the others lose it.
+In suffix order the earlier matches of a position are its previous and next smaller
+positions. For matches of a fixed length the order need not look further than that
+many bytes: of neighbours that agree on them the smallest document id comes first
+and keeps the passage; the others lose it.
 
 One array over a whole corpus fits no machine. Every string of the given
 length is therefore filed under its minimiser, the lowest hash of its 24-byte
@@ -27,8 +27,8 @@ from edgeboard.llm.staging import staged
 
 _GRAM = 24
 # Text bytes that one batch orders at a time, and that one bucket stands for.
-BATCH_BYTES = 6 << 20
-BUCKET_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
+BUCKET_BYTES = 4 << 20
 _LAST = np.iinfo(np.int64).max
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _LOW = np.uint64(0xFFFFFFFF)
@@ -61,23 +61,37 @@ def _runs(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.empty(0, np.int64)
 
 
-def _string_keys(eights: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """First eight bytes of the strings at ``at``, and a hash of the rest."""
-    rest = np.zeros(len(at), dtype=np.uint64)
-    for k in [*range(8, length - 8, 8), length - 8]:
-        rest = (rest ^ eights[at + k]) * _PRIME
-        rest ^= rest >> np.uint64(30)
-    return eights[at], rest
+def _may_repeat(eights: np.ndarray, starts: np.ndarray, offsets: list[int]) -> np.ndarray:
+    """The strings that can be equal to another: all that are, and few others."""
+    hashes = np.zeros(len(starts), np.uint64)
+    for k in offsets:
+        hashes = (hashes ^ eights[starts + k]) * _PRIME
+        hashes ^= hashes >> np.uint64(30)
+    in_order = np.sort(hashes)
+    twice = in_order[1:][in_order[1:] == in_order[:-1]]
+    marks = np.zeros(1 << 24, bool)
+    marks[twice >> np.uint64(40)] = True
+    return np.flatnonzero(marks[hashes >> np.uint64(40)])
 
 
-def _repeats(first: np.ndarray, rest: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Which strings also start in a document with a smaller id."""
-    order = np.lexsort((rest, first))
-    a, b = first[order], rest[order]
-    starts = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
-    earliest = np.repeat(np.minimum.reduceat(ids[order], starts), np.diff(starts, append=len(order)))
-    out = np.empty(len(order), dtype=bool)
-    out[order] = ids[order] > earliest
+def _earlier_matches(data: np.ndarray, starts: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
+    """Which of the strings at ``starts`` also start in a document with a smaller id.
+
+    Suffixes that may repeat are put in the order of their first ``length`` bytes.
+    Equal ones then stand side by side in the order of their ids, so the first of
+    them is the previous smaller position of all others.
+    """
+    eights, offsets = _eights(data), [*range(0, length - 8, 8), length - 8]
+    some = _may_repeat(eights, starts, offsets)
+    parts = [eights[starts[some] + k] for k in offsets]
+    order = np.lexsort((ids[some], *reversed(parts)))
+    differs = np.zeros(max(len(order) - 1, 0), bool)
+    for part in parts:
+        differs |= part[order[1:]] != part[order[:-1]]
+    runs = np.flatnonzero(np.concatenate([[True], differs]))[: len(order)]
+    own = ids[some[order]]
+    out = np.zeros(len(starts), dtype=bool)
+    out[some[order]] = own > np.repeat(own[runs], np.diff(runs, append=len(order)))
     return out
 
 
@@ -167,33 +181,38 @@ def _string_rows(length: int, buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for turn, batch in enumerate(_batches(batches)):
-            parts = []
+            regions, content = [], []
             nodes, ids = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-            texts = batch.column(0).to_pylist()
-            for row, text in enumerate(texts):
-                eights = _eights(np.frombuffer(text, np.uint8))
-                low = _minimisers(eights, length)
+            for row, text in enumerate(batch.column(0).to_pylist()):
+                low = _minimisers(_eights(np.frombuffer(text, np.uint8)), length)
                 starts = _runs(low)
                 shared = np.sort(batch.column(3)[row].values.to_numpy().view(np.uint64))
                 mine = _short(low[starts], buckets)
                 known = shared[np.minimum(np.searchsorted(shared, mine), len(shared) - 1)] == mine
-                at = np.flatnonzero(np.repeat(known, np.diff(starts, append=len(low))))
-                parts.append((np.full(len(at), row), at, low[at], *_string_keys(eights, at, length)))
-            row, at, low, first, rest = (np.concatenate(x) for x in zip(*parts))
+                # A region is a run of strings with one minimiser.
+                begin, count = starts[known], np.diff(starts, append=len(low))[known]
+                regions.append((np.full(len(begin), row), begin, count, low[begin]))
+                content += [text[i : i + n + length - 1] for i, n in zip(begin.tolist(), count.tolist())]
+            row, begin, count, low = (np.concatenate(x) for x in zip(*regions))
             if not len(row):
                 continue
-            gone = _repeats(first, rest, ids[row])
-            rows = [_row(turn % buckets, True, **_spans(nodes[row[gone]], at[gone]))]
-            # Of each string only the smallest id of the batch is handed on.
+            region = np.repeat(np.arange(len(row)), count)
+            within = np.arange(len(region)) - np.repeat(np.cumsum(count) - count, count)
+            sizes = count + length - 1
+            places = (np.cumsum(sizes) - sizes)[region] + within
+            gone = _earlier_matches(np.frombuffer(b"".join(content), np.uint8), places, ids[row[region]], length)
+            rows = [_row(turn % buckets, True, **_spans(nodes[row[region[gone]]], begin[region[gone]] + within[gone]))]
+            # Of each string only the smallest id of the batch is handed on, in runs of neighbours.
             sent = np.flatnonzero(~gone)
-            runs = np.flatnonzero(np.concatenate([[True], (row[sent][1:] != row[sent][:-1]) | (np.diff(at[sent]) != 1) | (low[sent][1:] != low[sent][:-1])]))
-            begin, count = sent[runs], np.diff(runs, append=len(sent))
-            bucket = (low[begin] & _LOW) % np.uint64(buckets)
+            runs = np.flatnonzero(np.concatenate([[True], (region[sent][1:] != region[sent][:-1]) | (np.diff(within[sent]) != 1)]))
+            of, first = region[sent[runs]], within[sent[runs]]
+            strings = np.diff(runs, append=len(sent))
+            bucket = (low[of] & _LOW) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             for part in np.split(order, _runs(bucket[order])[1:]):
-                r, s, n = row[begin[part]], at[begin[part]], count[part] + length - 1
-                content = b"".join([texts[i][j : j + k] for i, j, k in zip(r.tolist(), s.tolist(), n.tolist())])
-                rows.append(_row(int(bucket[part[0]]), False, nodes=nodes[r], ids=ids[r], starts=s.astype("u4"), lengths=n.astype("u4"), content=content))
+                r, s, n = of[part], first[part], strings[part] + length - 1
+                text = b"".join([content[i][j : j + k] for i, j, k in zip(r.tolist(), s.tolist(), n.tolist())])
+                rows.append(_row(int(bucket[part[0]]), False, nodes=nodes[row[r]], ids=ids[row[r]], starts=(begin[r] + s).astype("u4"), lengths=n.astype("u4"), content=text))
             yield pa.RecordBatch.from_pylist(rows, schema=_BUCKET_SCHEMA)
 
     return run
@@ -218,8 +237,7 @@ def _repeated_strings(length: int):
             strings = size - length + 1
             region = np.repeat(np.arange(len(size)), strings)
             within = np.arange(len(region)) - np.repeat(np.cumsum(strings) - strings, strings)
-            first, rest = _string_keys(_eights(data), (np.cumsum(size) - size)[region] + within, length)
-            gone = _repeats(first, rest, ids[region])
+            gone = _earlier_matches(data, (np.cumsum(size) - size)[region] + within, ids[region], length)
             spans = _spans(node[region[gone]], start[region[gone]] + within[gone])
             found.append((spans["nodes"], spans["starts"], spans["lengths"]))
         nodes, starts, counts = (np.concatenate(x) for x in zip(*found))
