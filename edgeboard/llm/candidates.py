@@ -3,9 +3,10 @@
 A key with few rows has all of its pairs compared. For a key with many that
 would grow with the square of its rows; there every row is first compared with
 a few pivots, which joins groups of copies in time proportional to their size.
-Rows of such keys that still hold several groups are matched by prefix filtering: two sets can only reach the similarity if they share one of
-their rarest shingles. Rows that merely have common passages in common
-therefore never meet.
+Rows of such keys that still hold several groups are matched by prefix filtering:
+two sets can only reach the similarity if they share one of their rarest shingles,
+with enough others behind it in both. Rows that merely have a common passage in
+common, and differ in too much else, therefore never meet.
 
 Before any set is sent for a pair, its sizes and bitmaps are compared. A bitmap
 has one bit set for each value of a set, so two sets differ in at
@@ -24,7 +25,7 @@ from edgeboard.llm.staging import staged
 
 # Members of a key that all its other members are compared with first. A key
 # with one member more than that has all its pairs compared.
-PIVOTS = 6
+PIVOTS = 3
 # 64-bit words of a set's bitmap. The lowest bits of a value choose the word, the next six above bit 8 the bit.
 BITMAP_WORDS = 16
 
@@ -48,8 +49,10 @@ def _similar(pairs: DataFrame, items: DataFrame, as_set: Callable[[Column], Colu
 def _prefix_pairs(rows: DataFrame, min_percent: int) -> DataFrame:
     """Pairs ``(a, b)`` of different ``root`` that share a shingle among the rarest of both sets.
 
-    Sets with a similarity of ``min_percent`` have at least that part of either
-    set in common, so such a pair is never missed.
+    In the order of frequency, the first shingle that two sets share has all others
+    behind it. So it stands so early in both that the rest can reach the similarity:
+    among the first fifth at 80 percent, and in the smaller set among the first
+    ninth. No similar pair is missed.
     """
     each = rows.select("node", F.size("set").alias("of"), F.explode("set").alias("shingle"))
     frequency = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -61,13 +64,19 @@ def _prefix_pairs(rows: DataFrame, min_percent: int) -> DataFrame:
     rarest_of_each = (
         found.withColumn("rank", F.row_number().over(rarest) + alone)
         .where(F.col("rank") <= F.col("of") - needed + 1)
-        .select("node", "shingle")
+        .select("node", "shingle", (F.col("of") - F.col("rank") + 1).alias("left"))
     )
-    prefix = staged(rarest_of_each.join(rows.select("node", "root", "outline"), "node").select("shingle", "node", "root", "outline"), "rare_shingles")
-    other = prefix.toDF("shingle", "b", "root_b", "outline_b")
+    prefix = staged(rarest_of_each.join(rows.select("node", "root", "outline"), "node").select("shingle", "node", "root", "outline", "left"), "rare_shingles")
+
+    def enough(left: str, sizes: Column) -> Column:
+        return (100 + min_percent) * F.col(left) >= min_percent * sizes
+
+    smaller = prefix.where(enough("left", 2 * F.col("outline.size"))).toDF("shingle", "b", "root_b", "outline_b", "left_b")
+    size, size_b = F.col("outline.size"), F.col("outline_b.size")
     return (
-        prefix.join(other, "shingle")
-        .where("node < b and root != root_b")
+        prefix.join(smaller, "shingle")
+        .where((size > size_b) | (size == size_b) & (F.col("node") < F.col("b")))
+        .where(enough("left", size + size_b) & enough("left_b", size + size_b) & (F.col("root") != F.col("root_b")))
         .where(_may_match(F.col("outline"), F.col("outline_b"), min_percent))
         .select(F.col("node").alias("a"), "b")
         .distinct()
