@@ -135,7 +135,9 @@ def pack_pieces(
     back from offset 0. All columns travel with a piece, so pass narrow rows.
     ``region_rows`` bounds what one task packs together; at the default the
     packing is within one sequence in some thousand of the best possible.
+    Existing columns of the added names are replaced.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     numbered = staged(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
     partial = numbered.where(F.col(length) < capacity)
     regions = max(1, -(-partial.count() // region_rows))

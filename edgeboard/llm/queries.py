@@ -31,6 +31,8 @@ SITE_RULES = (
 )
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+#: Ids that the vocabulary gives to tokens spelled out in a text.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 SHARDS = 40
 
 
@@ -89,7 +91,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``docs`` as token pieces packed into sequences of at most 1024 tokens."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = token_pieces(docs, ranks, END_ID, SEQUENCE_TOKENS)
+    pieces = token_pieces(docs, ranks, END_ID, SEQUENCE_TOKENS, special=SPECIAL_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

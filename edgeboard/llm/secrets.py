@@ -29,10 +29,10 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _CONTEXT_NAMES = (*_ASSIGN_NAMES, "pwd", "passphrase", "passcode", "login", "credential", "auth", "private_key", "bearer", "://")
 _CONTEXT = re.compile(
     r"""(?:(?:password|passwd|secret|token|api_?key|pwd|passphrase|passcode|login|credentials?|auth(?:orization)?|private_key)"""
-    r"""["']?\s{0,8}(?:[:=]|\bis\b)\s{0,8}["']?(?:(?:bearer|basic|token)\s{1,8})?|\bbearer\s{1,8})""",
+    r"""["']?\s*(?:[:=]|\bis\b)\s*["']?(?:(?:bearer|basic|token)\s+)?|\bbearer\s+)""",
     re.IGNORECASE | re.ASCII,
 )
-_URL_USER = re.compile(r"://[^\s/:@]{1,64}:")
+_URL_USER = re.compile(r"://[^\s/:@]+:")
 _VALUE = re.compile(r"""[^\s"'<>,;]{6,}""")
 _QUOTED = {quote: re.compile(rf"[^\s{quote}]{{6,}}") for quote in "\"'"}
 _URL_VALUE = re.compile(r"""[^\s"'<>@,;]{6,}""")

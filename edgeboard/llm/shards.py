@@ -21,9 +21,11 @@ def balanced_shards(rows: DataFrame, size: str, order: list[str], shards: int) -
     from an equal share of the bytes by at most one row. A row larger than a
     share leaves the shards it spans empty. ``size`` must be positive; a null
     size counts as 0. Pass narrow rows: all columns go through one shuffle.
+    Existing columns of the added names are replaced; rows can't be ordered by them.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
+    rows = rows.drop("shard", "slot")
     spark = rows.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     arrived = rows.withColumn("_arrival", F.monotonically_increasing_id())

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from functools import lru_cache
 
 import numpy as np
@@ -20,12 +20,12 @@ _ROWS_AT_ONCE = 1000
 
 
 @lru_cache(maxsize=2)
-def _encoding(ranks_file: str):
+def _encoding(ranks_file: str, special: tuple[tuple[str, int], ...]):
     import tiktoken
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=dict(special))
 
 
 def piece_starts(tokens: int, longest: int) -> list[int]:
@@ -35,25 +35,27 @@ def piece_starts(tokens: int, longest: int) -> list[int]:
 
 
 def token_pieces(
-    rows: DataFrame, ranks_file: str, end_id: int, longest: int, text: str = "text", key: str = "doc_id"
+    rows: DataFrame, ranks_file: str, end_id: int, longest: int, text: str = "text", key: str = "doc_id",
+    special: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """Rows ``(key, piece, start, length, ids)``, every document followed by ``end_id``.
 
     ``ids`` holds the token ids as little-endian unsigned 32-bit numbers. A
-    null text counts as empty and gives the end token alone; special tokens
-    spelled out in a text are ordinary text. ``ranks_file`` must be readable
-    on every executor.
+    null text counts as empty and gives the end token alone. A text that spells out
+    one of the ``special`` tokens gets its id there. ``ranks_file`` must be
+    readable on every executor.
     """
     kind = rows.schema[key].dataType.simpleString()
+    specials = tuple((special or {}).items())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks_file).encode_ordinary
+        encoding = _encoding(ranks_file, specials)
         for batch in batches:
             for at in range(0, batch.num_rows, _ROWS_AT_ONCE):
                 part = batch.slice(at, _ROWS_AT_ONCE)
                 row, piece, start, length, ids = [], [], [], [], []
                 for k, content in enumerate(part.column(1).to_pylist()):
-                    tokens = np.array([*encode(content or ""), end_id], dtype="<u4")
+                    tokens = np.array([*encoding.encode(content or "", allowed_special="all"), end_id], dtype="<u4")
                     starts = piece_starts(len(tokens), longest)
                     for n, (a, b) in enumerate(zip(starts, [*starts[1:], len(tokens)])):
                         row.append(k)
