@@ -7,7 +7,7 @@ deliveries of a move are dropped first by ``move_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeboard.operators.cleaning import distinct_props
@@ -56,3 +56,24 @@ def current_prices(board: DataFrame, moves: DataFrame) -> DataFrame:
         F.col("under_odds").alias("board_under_odds"),
         "_last_line", "_last_over", "_last_under", "_max_line", "_min_line", "suspensions",
     )
+
+
+def price_history(board: DataFrame, moves: DataFrame) -> DataFrame:
+    """Every price of every posted line with the time it held, from ``valid_from`` up to ``valid_to``.
+
+    The first price is the board's own, from ``posted_at``; a move dated before
+    that counts from then. A price replaced at the instant it began never held
+    and has no row, so the intervals of a line have no gaps and no overlaps. The
+    last one is open and equals :func:`current_prices`.
+    """
+    posted = distinct_props(board).select(
+        "prop_id", "posted_at", F.struct(F.lit(0).alias("moved"), F.col("posted_at").alias("at"), F.lit(None).cast("long").alias("move_id")).alias("order"),
+        F.struct("line", "over_odds", "under_odds", F.lit("open").alias("status")).alias("price"))
+    moved = distinct_moves(moves).join(posted.select("prop_id", "posted_at"), "prop_id").select(
+        "prop_id", F.greatest("moved_at", "posted_at").alias("valid_from"),
+        F.struct(F.lit(1).alias("moved"), F.col("moved_at").alias("at"), "move_id").alias("order"),
+        F.struct("line", "over_odds", "under_odds", "status").alias("price"))
+    prices = posted.withColumnRenamed("posted_at", "valid_from").unionByName(moved)
+    held = prices.groupBy("prop_id", "valid_from").agg(F.max_by("price", "order").alias("price"))
+    following = F.lead("valid_from").over(Window.partitionBy("prop_id").orderBy("valid_from"))
+    return held.select("prop_id", "valid_from", following.alias("valid_to"), "price.*")

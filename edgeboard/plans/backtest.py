@@ -10,6 +10,8 @@ lines still forms only one small group per slate.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +22,9 @@ from edgeboard.functions.odds import expected_value
 from edgeboard.operators.cleaning import clean_game_logs, distinct_props
 from edgeboard.operators.form import training_totals_by
 from edgeboard.operators.pricing import price_lines, with_edge, with_outcome_probabilities
-from edgeboard.operators.settlement import settle, settlement_columns
+from edgeboard.operators.settlement import regraded_lines, settle, settlement_columns
+from edgeboard.operators.settlement import unsettled_lines as lines_without_result
+from edgeboard.plans.nightly import RUN_DAY
 from edgeboard.session import dataset_key, new_work_dir
 from edgeboard.sources.store import write_table
 from edgeboard.sources.tables import read_table
@@ -38,6 +42,16 @@ def settle_props(spark: SparkSession, tables_dir: str) -> DataFrame:
     return settle(read_table(spark, tables_dir, "prop_board"), logs).drop("slate_date")
 
 
+def regrade_corrected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines to regrade, as their stat was corrected after it was first delivered."""
+    return regraded_lines(read_table(spark, tables_dir, "prop_board"), read_table(spark, tables_dir, "game_logs"))
+
+
+def unsettled_lines(spark: SparkSession, tables_dir: str, run_day: date = RUN_DAY) -> DataFrame:
+    """Past lines that can't be settled, with the reason: void the bet or chase the missing data."""
+    return lines_without_result(read_table(spark, tables_dir, "prop_board"), read_table(spark, tables_dir, "game_logs"), run_day)
+
+
 def training_rows_by_date(game_logs: DataFrame, target: str, min_history: int) -> DataFrame:
     """Per (player, game date): training games, target sum and non-null count.
 
@@ -77,30 +91,22 @@ def as_of_totals(lookups: DataFrame, daily: DataFrame, keys: list[str]) -> DataF
     return both.where(F.col("_kind") == 0).drop("_kind")
 
 
-def as_of_means(game_logs: DataFrame, lines: DataFrame, target: str = "points",
-                min_history: int = MIN_HISTORY, shrinkage: float = SHRINKAGE) -> DataFrame:
-    """Adds ``projected_mean`` to lines from a Poisson fit on games dated before each slate.
-
-    Fails when some slate has no training rows before it.
-    """
-    daily = training_rows_by_date(game_logs, target, min_history).withColumnRenamed("game_date", "date")
-    pairs = lines.select("player_id", F.col("slate_date").alias("date")).distinct()
-    player_totals = as_of_totals(pairs, daily, ["player_id"])
-
-    slates = lines.select(F.col("slate_date").alias("date")).distinct()
+def league_before(slates: DataFrame, daily: DataFrame) -> DataFrame:
+    """``slate_date, _mu, _mu_values``: the league mean of the training rows before each slate."""
     league_daily = daily.groupBy("date").agg(
         F.sum("games").alias("games"), F.sum("total").alias("total"), F.sum("values").alias("values"))
     # One row per calendar day: small at any scale, so a single ordered pass is fine.
-    league = as_of_totals(slates, league_daily, []).select(
+    return as_of_totals(slates, league_daily, []).select(
         F.col("date").alias("slate_date"),
-        (F.col("cum_total").cast("double") / F.col("cum_values")).alias("_mu"),
+        (F.col("cum_total").cast("double") / F.nullif(F.col("cum_values"), F.lit(0))).alias("_mu"),
         F.col("cum_values").alias("_mu_values"),
     )
-    missing = league.where(F.col("_mu").isNull() | (F.col("_mu_values") == 0))
-    if not missing.isEmpty():
-        day = missing.orderBy("slate_date").first()["slate_date"]
-        raise ValueError(f"no training rows before slate {day}")
 
+
+def shrunk_means(lines: DataFrame, daily: DataFrame, league: DataFrame, shrinkage: float) -> DataFrame:
+    """Adds ``projected_mean``: each player's rate over the training rows before the slate."""
+    pairs = lines.select("player_id", F.col("slate_date").alias("date")).distinct()
+    player_totals = as_of_totals(pairs, daily, ["player_id"])
     k = F.lit(float(shrinkage))
     rows = lines.join(
         player_totals.withColumnRenamed("date", "slate_date"), ["player_id", "slate_date"], "left"
@@ -110,6 +116,21 @@ def as_of_means(game_logs: DataFrame, lines: DataFrame, target: str = "points",
     return rows.select(*lines.columns, mean.alias("projected_mean"))
 
 
+def as_of_means(game_logs: DataFrame, lines: DataFrame, target: str = "points",
+                min_history: int = MIN_HISTORY, shrinkage: float = SHRINKAGE) -> DataFrame:
+    """Adds ``projected_mean`` to lines from a Poisson fit on games dated before each slate.
+
+    Fails when some slate has no training rows before it.
+    """
+    daily = training_rows_by_date(game_logs, target, min_history).withColumnRenamed("game_date", "date")
+    league = league_before(lines.select(F.col("slate_date").alias("date")).distinct(), daily)
+    missing = league.where(F.col("_mu").isNull() | (F.col("_mu_values") == 0))
+    if not missing.isEmpty():
+        day = missing.orderBy("slate_date").first()["slate_date"]
+        raise ValueError(f"no training rows before slate {day}")
+    return shrunk_means(lines, daily, league, shrinkage)
+
+
 def walk_forward(game_logs: DataFrame, board: DataFrame, target: str = "points", market: str = "points",
                  min_history: int = MIN_HISTORY, shrinkage: float = SHRINKAGE) -> DataFrame:
     """Settled lines of ``market`` priced with only games dated before their slate."""

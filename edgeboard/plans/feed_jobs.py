@@ -11,8 +11,10 @@ from edgeboard.functions.odds import implied_probability as implied
 from edgeboard.functions.odds import odds_profit as profit
 from edgeboard.operators import cleaning
 from edgeboard.operators.arbitrage import sure_profits
+from edgeboard.operators import consensus
 from edgeboard.operators.linkage import link_names
 from edgeboard.operators.prices import current_prices
+from edgeboard.operators.prices import price_history as held_prices
 from edgeboard.operators.pricing import with_edge, with_odds_columns, with_outcome_probabilities
 from edgeboard.plans.scoring import rank_by_edge
 from edgeboard.plans.scoring_jobs import fit_points
@@ -180,6 +182,19 @@ def cross_book_arbitrage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sure_profits(_prices(spark, tables_dir).where(F.col("status") == "open"))
 
 
+def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every price of every line with the time it held; written, to look up the board of any past moment."""
+    held = held_prices(read_table(spark, tables_dir, "prop_board"), read_table(spark, tables_dir, "line_moves"))
+    return write_table(held, new_work_dir(spark, "tables", dataset_key(tables_dir), "price_history"))
+
+
+def consensus_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected value of every live price if the other sportsbooks are right, margins removed."""
+    live = _prices(spark, tables_dir).where(F.col("status") == "open")
+    live = live.select("prop_id", "game_id", "player_id", "market", "sportsbook", "line", "over_odds", "under_odds")
+    return consensus.consensus_value(live).drop("game_id", "player_id", "market")
+
+
 def link_board_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The box-score player behind each name on the board, where it is clear."""
     return link_names(read_table(spark, tables_dir, "prop_board"), read_table(spark, tables_dir, "game_logs"))

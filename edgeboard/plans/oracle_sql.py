@@ -695,7 +695,149 @@ SELECT pick, count(*) AS lines, avg(clv) AS mean_clv, avg(CASE WHEN clv > 0 THEN
 FROM valued WHERE clv IS NOT NULL GROUP BY pick"""
 
 # Query name -> SQL of its expected result.
+PRICE_HISTORY_SQL = "WITH" + _LATEST_MOVES + """,
+prices AS (
+  SELECT prop_id, posted_at AS valid_from, NULL AS moved_at, NULL AS move_id, line, over_odds, under_odds, 'open' AS status FROM props
+  UNION ALL SELECT prop_id, greatest(m.moved_at, p.posted_at), m.moved_at, m.move_id, m.line, m.over_odds, m.under_odds, m.status
+  FROM moves m JOIN props p USING (prop_id)),
+spans AS (SELECT *, lead(valid_from) OVER (PARTITION BY prop_id ORDER BY moved_at NULLS FIRST, move_id NULLS FIRST) AS valid_to FROM prices)
+SELECT prop_id, valid_from, valid_to, line, over_odds, under_odds, status
+FROM spans WHERE valid_to IS NULL OR valid_to > valid_from"""
+
+CONSENSUS_VALUES_SQL = "WITH" + _LATEST_MOVES + f""",
+live AS (
+  SELECT p.prop_id, p.game_id, p.player_id, p.market, p.sportsbook,
+    CASE WHEN m.prop_id IS NOT NULL THEN m.line ELSE p.line END AS line,
+    CASE WHEN m.prop_id IS NOT NULL THEN m.over_odds ELSE p.over_odds END AS o,
+    CASE WHEN m.prop_id IS NOT NULL THEN m.under_odds ELSE p.under_odds END AS u
+  FROM props p LEFT JOIN last_move m USING (prop_id) WHERE coalesce(m.status, 'open') = 'open'),
+fair AS (
+  SELECT *, {_implied('CAST(o AS DOUBLE)')} / ({_implied('CAST(o AS DOUBLE)')} + {_implied('CAST(u AS DOUBLE)')}) AS fair
+  FROM live WHERE isfinite(line) AND o <> 0 AND u <> 0),
+others AS (
+  SELECT a.prop_id, b.sportsbook, avg(b.fair) AS fair
+  FROM fair a JOIN fair b ON a.game_id = b.game_id AND a.player_id = b.player_id AND a.market = b.market
+    AND a.line = b.line AND a.sportsbook <> b.sportsbook
+  GROUP BY ALL),
+judged AS (SELECT prop_id, count(*) AS books, avg(fair) AS c FROM others GROUP BY 1)
+SELECT prop_id, sportsbook, line, o AS over_odds, u AS under_odds, books, c AS consensus_over,
+  c * {_profit('CAST(o AS DOUBLE)')} - (1 - c) AS ev_over, (1 - c) * {_profit('CAST(u AS DOUBLE)')} - c AS ev_under
+FROM judged JOIN fair USING (prop_id)"""
+
+
+def _settled_profit(side: str, result: str) -> str:
+    odds = f"{side}_odds"
+    return (f"(CASE WHEN {odds} IS NULL THEN NULL WHEN {result} = '{side}' THEN {_profit(f'CAST({odds} AS DOUBLE)')} "
+            f"WHEN {result} = 'push' THEN 0.0 ELSE -1.0 END)")
+
+
+REGRADED_LINES_SQL = f"""
+WITH stats AS (
+  FROM (SELECT player_id, game_id, ingested_at, log_id, points, rebounds, assists, threes_made, steals,
+          points + rebounds + assists AS pts_reb_ast FROM game_logs)
+  UNPIVOT INCLUDE NULLS (stat FOR market IN (points, rebounds, assists, threes_made, steals, pts_reb_ast))),
+latest AS (
+  SELECT DISTINCT ON (player_id, game_id, market) player_id, game_id, market, stat AS actual, ingested_at AS corrected_at
+  FROM stats ORDER BY player_id, game_id, market, ingested_at DESC, log_id DESC),
+first AS (
+  SELECT DISTINCT ON (player_id, game_id, market) player_id, game_id, market, stat AS first_actual
+  FROM stats WHERE stat IS NOT NULL ORDER BY player_id, game_id, market, ingested_at, log_id),
+graded AS (SELECT * FROM latest JOIN first USING (player_id, game_id, market)),
+lines AS (
+  SELECT p.*, first_actual, actual, corrected_at,
+    CASE WHEN first_actual > line THEN 'over' WHEN first_actual < line THEN 'under' ELSE 'push' END AS first_result,
+    CASE WHEN actual > line THEN 'over' WHEN actual < line THEN 'under' ELSE 'push' END AS result
+  FROM (SELECT DISTINCT ON (prop_id) * FROM prop_board) p JOIN graded USING (player_id, game_id, market)
+  WHERE isfinite(line) AND first_actual <> actual)
+SELECT prop_id, market, player_id, game_id, line, CAST(first_actual AS BIGINT) AS first_actual, CAST(actual AS BIGINT) AS actual,
+  first_result, result,
+  {_settled_profit('over', 'result')} - {_settled_profit('over', 'first_result')} AS profit_over_change,
+  {_settled_profit('under', 'result')} - {_settled_profit('under', 'first_result')} AS profit_under_change, corrected_at
+FROM lines"""
+
+UNSETTLED_LINES_SQL = "WITH" + _CLEAN + """,
+judged AS (
+  SELECT p.*, CASE
+    WHEN market IS NULL OR market NOT IN ('points', 'rebounds', 'assists', 'threes_made', 'steals', 'pts_reb_ast') THEN 'unknown_market'
+    WHEN game_id NOT IN (SELECT game_id FROM game_logs) THEN 'no_box_score'
+    WHEN c.log_id IS NULL THEN 'player_absent'
+    WHEN CASE market WHEN 'points' THEN c.points WHEN 'rebounds' THEN c.rebounds WHEN 'assists' THEN c.assists
+      WHEN 'threes_made' THEN c.threes_made WHEN 'steals' THEN c.steals ELSE c.points + c.rebounds + c.assists END IS NULL
+      THEN 'stat_missing' END AS reason
+  FROM (SELECT DISTINCT ON (prop_id) * FROM prop_board WHERE slate_date < DATE '2025-09-16') p
+  LEFT JOIN (SELECT player_id, game_id, log_id, points, rebounds, assists, threes_made, steals FROM clean) c USING (player_id, game_id))
+SELECT prop_id, slate_date, sportsbook, market, player_id, game_id, reason FROM judged WHERE reason IS NOT NULL"""
+
+MATCHUP_SCORES_SQL = "WITH" + _FORM.replace("FROM game_logs)", f"FROM {_CLEAN_SOURCE})", 1) + f""",
+met AS (
+  SELECT upper(trim(l.opponent)) AS team, sum(l.points) AS scored, sum(r.poisson_mean) AS expected
+  FROM logs_ordered l JOIN rates r USING (player_id) WHERE l.seq > 3 AND l.points IS NOT NULL GROUP BY 1),
+projected AS (
+  SELECT b.*, CASE WHEN mu = 0 THEN 1.0 ELSE coalesce((scored + 6 * mu) / (expected + 6 * mu), 1.0) END AS opponent_factor,
+    coalesce(r.poisson_mean, mu) * CASE WHEN mu = 0 THEN 1.0 ELSE coalesce((scored + 6 * mu) / (expected + 6 * mu), 1.0) END AS projected_mean,
+    CAST(floor(b.line) AS BIGINT) AS f
+  FROM (SELECT DISTINCT ON (prop_id) * FROM prop_board WHERE market = 'points') b CROSS JOIN league
+  LEFT JOIN rates r ON b.player_id = r.player_id LEFT JOIN met ON met.team = upper(trim(b.opponent))),
+cdfs AS (SELECT *, {_cdf('f', 'projected_mean')} AS cdf_f, {_cdf('f - 1', 'projected_mean')} AS cdf_f1 FROM projected),
+probs AS (
+  SELECT *, greatest(0.0, CASE WHEN line = f THEN cdf_f1 ELSE cdf_f END) AS prob_under,
+    greatest(0.0, CASE WHEN line = f THEN cdf_f - cdf_f1 ELSE 0.0 END) AS prob_push,
+    greatest(0.0, 1.0 - cdf_f) AS prob_over, projected_mean - line AS edge_to_line
+  FROM cdfs)
+SELECT prop_id, player_id, opponent, line, opponent_factor, projected_mean, prob_under, prob_push, prob_over, edge_to_line,
+  prob_over * {_profit('CAST(over_odds AS DOUBLE)')} - prob_under AS ev_over,
+  prob_under * {_profit('CAST(under_odds AS DOUBLE)')} - prob_over AS ev_under,
+  row_number() OVER (ORDER BY edge_to_line DESC, prop_id) AS edge_rank
+FROM probs"""
+
+# By brute force: for every slate, the deliveries known at its noon are cleaned,
+# ordered and fitted on their own.
+POINT_IN_TIME_SQL = "WITH" + _CLEAN + f""",
+props AS (
+  SELECT DISTINCT ON (prop_id) *, CAST(slate_date AS TIMESTAMP) + INTERVAL 12 HOUR AS noon FROM prop_board WHERE market = 'points'),
+posted AS (SELECT * FROM props WHERE CAST(posted_at AS TIMESTAMP) <= noon),
+seen_moves AS (
+  SELECT DISTINCT ON (prop_id) prop_id, m.line, m.over_odds, m.under_odds, m.status
+  FROM line_moves m JOIN posted p USING (prop_id)
+  WHERE CAST(m.moved_at AS TIMESTAMP) <= noon AND CAST(m.received_at AS TIMESTAMP) <= noon
+  ORDER BY prop_id, m.moved_at DESC, m.move_id DESC),
+lines AS (
+  SELECT p.prop_id, p.slate_date, p.player_id, CAST(c.points AS BIGINT) AS actual,
+    CASE WHEN m.prop_id IS NOT NULL THEN m.line ELSE p.line END AS line,
+    CASE WHEN m.prop_id IS NOT NULL THEN m.over_odds ELSE p.over_odds END AS over_odds,
+    CASE WHEN m.prop_id IS NOT NULL THEN m.under_odds ELSE p.under_odds END AS under_odds
+  FROM posted p JOIN clean c ON p.player_id = c.player_id AND p.game_id = c.game_id LEFT JOIN seen_moves m USING (prop_id)
+  WHERE c.points IS NOT NULL AND coalesce(m.status, 'open') = 'open'),
+known AS (
+  SELECT DISTINCT ON (s.slate_date, player_id, game_id) s.slate_date, player_id, game_id, log_id, points, {_PARSED_DATE} AS game_date
+  FROM (SELECT DISTINCT slate_date FROM lines) s
+  JOIN game_logs g ON CAST(g.ingested_at AS TIMESTAMP) <= CAST(s.slate_date AS TIMESTAMP) + INTERVAL 12 HOUR
+  ORDER BY s.slate_date, player_id, game_id, ingested_at DESC, log_id DESC),
+seen AS (
+  SELECT *, row_number() OVER (PARTITION BY slate_date, player_id ORDER BY game_date NULLS FIRST, game_id, log_id) AS seq FROM known),
+league AS (SELECT slate_date, CAST(sum(points) AS DOUBLE) / count(points) AS mu FROM seen WHERE seq > 3 GROUP BY 1),
+rates AS (SELECT slate_date, player_id, count(*) AS games, coalesce(sum(points), 0) AS total FROM seen WHERE seq > 3 GROUP BY ALL),
+projected AS (
+  SELECT t.*, coalesce((r.total + 6 * l.mu) / (r.games + 6), l.mu) AS projected_mean, CAST(floor(t.line) AS BIGINT) AS f,
+    CASE WHEN actual > line THEN 'over' WHEN actual < line THEN 'under' ELSE 'push' END AS result
+  FROM lines t JOIN league l USING (slate_date) LEFT JOIN rates r ON r.slate_date = t.slate_date AND r.player_id = t.player_id
+  WHERE l.mu IS NOT NULL AND isfinite(t.line)),
+cdfs AS (SELECT *, {_cdf('f', 'projected_mean')} AS cdf_f, {_cdf('f - 1', 'projected_mean')} AS cdf_f1 FROM projected)
+SELECT prop_id, slate_date, player_id, line, over_odds, under_odds, projected_mean,
+  greatest(0.0, CASE WHEN line = f THEN cdf_f1 ELSE cdf_f END) AS prob_under,
+  greatest(0.0, CASE WHEN line = f THEN cdf_f - cdf_f1 ELSE 0.0 END) AS prob_push,
+  greatest(0.0, 1.0 - cdf_f) AS prob_over, actual, result,
+  CASE WHEN over_odds <> 0 THEN {_settled_profit('over', 'result')} END AS profit_over,
+  CASE WHEN under_odds <> 0 THEN {_settled_profit('under', 'result')} END AS profit_under
+FROM cdfs"""
+
 ORACLE_SQL = {
+    "price_history": PRICE_HISTORY_SQL,
+    "consensus_value": CONSENSUS_VALUES_SQL,
+    "regrade_corrected_lines": REGRADED_LINES_SQL,
+    "unsettled_lines": UNSETTLED_LINES_SQL,
+    "score_props_matchup": MATCHUP_SCORES_SQL,
+    "backtest_point_in_time": POINT_IN_TIME_SQL,
     "score_props_poisson": SCORED_POINTS_BOARD_SQL,
     "score_player_points_label": SCORED_PLAYER_POINTS_LABEL_SQL,
     "parse_game_date": PARSED_GAME_DATES_SQL,

@@ -10,7 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeboard.operators.board import join_players
 from edgeboard.operators.board import market_filter as select_market
+from edgeboard.operators.cleaning import clean_game_logs, distinct_props
+from edgeboard.operators.matchup import conceded_factors, team_key
+from edgeboard.operators.pricing import with_edge, with_odds_columns, with_outcome_probabilities
 from edgeboard.plans.scoring import FittedPoisson, PropScorer, fitted_from_rates, rank_by_edge
 from edgeboard.session import dataset_key, stable_work_dir
 from edgeboard.settings import PropModel
@@ -36,6 +40,25 @@ def score_player_points_label(spark: SparkSession, tables_dir: str) -> DataFrame
     return score_props_poisson(spark, tables_dir, settings)
 
 
+def score_props_matchup(spark: SparkSession, tables_dir: str, settings: PropModel = POINTS) -> DataFrame:
+    """The points board priced with each player's rate times what the opponent concedes."""
+    logs = clean_game_logs(read_table(spark, tables_dir, "game_logs"), with_count=False)
+    fitted = PropScorer(settings).fit(logs)
+    rates = fitted.rates()
+    factors = conceded_factors(logs, rates, fitted.league_mean, settings.stat, settings.warm_up_games, settings.fit.prior_games)
+    lines = distinct_props(select_market(read_table(spark, tables_dir, "prop_board"), settings.label))
+    lines = join_players(lines, rates.select("player_id", "poisson_mean"), fitted.players)
+    lines = lines.withColumn("_team", team_key(F.col("opponent"))).join(factors, "_team", "left")
+    factor = F.coalesce("opponent_factor", F.lit(1.0))
+    mean = F.coalesce("poisson_mean", F.lit(fitted.league_mean)) * factor
+    projected = lines.select("prop_id", "player_id", "opponent", "line", "over_odds", "under_odds",
+                             factor.alias("opponent_factor"), mean.alias("projected_mean"))
+    ranked = rank_by_edge(with_edge(projected))
+    return with_odds_columns(with_outcome_probabilities(ranked)).select(
+        "prop_id", "player_id", "opponent", "line", "opponent_factor", "projected_mean", "prob_under", "prob_push",
+        "prob_over", "edge_to_line", "ev_over", "ev_under", "edge_rank")
+
+
 def market_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Board lines of the ``points`` market; fails when there are none."""
     return select_market(read_table(spark, tables_dir, "prop_board"), "points")
@@ -125,8 +148,6 @@ def score_board_from_saved_model(spark: SparkSession, tables_dir: str) -> DataFr
 
 def score_props_clean_poisson(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The points board priced after deduplicating the box-score feed."""
-    from edgeboard.operators.cleaning import clean_game_logs
-
     logs = clean_game_logs(read_table(spark, tables_dir, "game_logs"), with_count=False)
     fitted = PropScorer(POINTS).fit(logs)
     return fitted.score_ranked(read_table(spark, tables_dir, "prop_board"))

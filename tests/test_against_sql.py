@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from edgeboard.plans import backtest, feed_jobs, form_jobs, nightly, report_jobs, scoring_jobs
+from edgeboard.plans import backtest, feed_jobs, form_jobs, nightly, point_in_time, report_jobs, scoring_jobs
 from edgeboard.plans.oracle_sql import ORACLE_SQL
 from tests.conftest import assert_same_rows, tables
 
@@ -74,6 +74,12 @@ JOBS = {
     "score_board_as_of_slate": backtest.score_board_as_of_slate,
     "calibration_by_market": backtest.calibration_by_market,
     "closing_line_value_of_picks": feed_jobs.closing_line_value_of_picks,
+    "price_history": feed_jobs.price_history,
+    "consensus_value": feed_jobs.consensus_value,
+    "regrade_corrected_lines": backtest.regrade_corrected_lines,
+    "unsettled_lines": backtest.unsettled_lines,
+    "score_props_matchup": scoring_jobs.score_props_matchup,
+    "backtest_point_in_time": point_in_time.backtest_point_in_time,
 }
 
 FOLDERS = [f for f in ("sf0.001", "odd") if os.path.isdir(tables(f))]
