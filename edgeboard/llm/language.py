@@ -77,22 +77,26 @@ def fit_language_model(
     lang: str = "lang",
     seed_column: str = "doc_id",
     documents_per_language: int = 1500,
-    max_languages: int = 200,
     words_per_language: int = 20_000,
     grams_per_language: int = 20_000,
+    table_cells: int = 100_000_000,
 ) -> LanguageModel:
     """Learn from about ``documents_per_language`` documents of each language.
 
     The documents are chosen by a hash of ``seed_column``, so a refit gives the
-    same model. Rows with a null text or language are left out. All four
-    bounds hold for the driver's memory too; no labelled rows give a model
-    without languages, which finds every document undetermined.
+    same model. Rows with a null text or language are left out. Every language
+    is learned, however rare. The table of log frequencies has a row for each word
+    and n-gram and a column for each language; where languages are so many that it
+    would exceed ``table_cells``, each brings fewer words and n-grams. No labelled
+    rows give a model without languages, which finds every document undetermined.
     """
     usable = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    counts = usable.groupBy(F.col(lang).alias("lang")).count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    counts = usable.groupBy(F.col(lang).alias("lang")).count().collect()
     languages = sorted(r["lang"] for r in counts)
     if not languages:
         return LanguageModel([], {}, {}, np.zeros((0, 0), dtype=np.float32))
+    room = table_cells / len(languages) ** 2 / (words_per_language + grams_per_language)
+    most_words, most_grams = (max(1, int(n * min(1, room))) for n in (words_per_language, grams_per_language))
     share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], documents_per_language / r["count"])])
     draw = F.pmod(F.xxhash64(F.col(seed_column), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     sample = usable.where(draw < F.element_at(share, F.col(lang)))
@@ -105,7 +109,7 @@ def fit_language_model(
         .agg(F.count(F.lit(1)).alias("n"))
         .cache()
     )
-    framed = F.concat(F.lit("^"), F.substring("word", 1, 40), F.lit("$"))
+    framed = F.concat(F.lit("^"), F.col("word"), F.lit("$"))
     grams = (
         words.select("lang", "n", framed.alias("w"))
         .select("lang", "n", "w", F.explode(F.sequence(F.lit(1), F.lit(_LONGEST_GRAM))).alias("size"))
@@ -116,8 +120,8 @@ def fit_language_model(
         .cache()
     )
     try:
-        by_word = _log_frequencies(words.where("n > 1"), "word", languages, words_per_language)
-        by_gram = _log_frequencies(grams, "gram", languages, grams_per_language)
+        by_word = _log_frequencies(words.where("n > 1"), "word", languages, most_words)
+        by_gram = _log_frequencies(grams, "gram", languages, most_grams)
     finally:
         grams.unpersist()
         words.unpersist()

@@ -212,7 +212,7 @@ def _string_rows(length: int, buckets: int):
             for part in np.split(order, _runs(bucket[order])[1:]):
                 r, s, n = of[part], first[part], strings[part] + length - 1
                 text = b"".join([content[i][j : j + k] for i, j, k in zip(r.tolist(), s.tolist(), n.tolist())])
-                rows.append(_row(int(bucket[part[0]]), False, nodes=nodes[row[r]], ids=ids[row[r]], starts=(begin[r] + s).astype("u4"), lengths=n.astype("u4"), content=text))
+                rows.append(_row(int(bucket[part[0]]), False, nodes=nodes[row[r]], ids=ids[row[r]], starts=(begin[r] + s).astype("u4"), lengths=n.astype("u4"), content=pa.compress(text, "zstd", asbytes=True)))
             yield pa.RecordBatch.from_pylist(rows, schema=_BUCKET_SCHEMA)
 
     return run
@@ -231,7 +231,9 @@ def _repeated_strings(length: int):
         done, open_ = table.filter(table["done"]), table.filter(pa.compute.invert(table["done"]))
         found = [(_numbers(done, "nodes", "i8"), _numbers(done, "starts", "u4"), _numbers(done, "lengths", "u4"))]
         if open_.num_rows:
-            data = _numbers(open_, "content", "u1")
+            packed = zip(open_["content"].to_pylist(), open_["lengths"].to_pylist())
+            texts = [pa.decompress(x, int(np.frombuffer(n, "u4").sum()), "zstd", asbytes=True) for x, n in packed]
+            data = np.frombuffer(b"".join(texts), "u1")
             node, ids = _numbers(open_, "nodes", "i8"), _numbers(open_, "ids", "i8")
             start, size = _numbers(open_, "starts", "u4").astype(np.int64), _numbers(open_, "lengths", "u4").astype(np.int64)
             strings = size - length + 1

@@ -4,7 +4,7 @@ Three formats are always reported: assignments to a credential name, access
 key ids and long hexadecimal strings. Beyond them, values that follow the name of a
 credential or ``Bearer``, or stand as the password of a URL, are reported when
 guessing them would take at least ``10 ** min_log10_guesses`` tries. Words that
-several documents have count as easy to guess, so that prose is not reported.
+are common in the corpus count as easy to guess, so that prose is not reported.
 """
 
 from __future__ import annotations
@@ -38,8 +38,9 @@ _QUOTED = {quote: re.compile(rf"[^\s{quote}]{{6,}}") for quote in "\"'"}
 _URL_VALUE = re.compile(r"""[^\s"'<>@,;]{6,}""")
 # Not the letters within a mixed value, which may be a credential itself.
 _WHOLE_WORD = r"(?<![\p{L}\p{N}_])\p{L}{3,24}(?![\p{L}\p{N}_])"
-# Words of the corpus that are kept at hand, the most frequent ones.
-CORPUS_WORDS = 50_000
+# A word is common if at least one text in so many has it. Texts have a few hundred different
+# words on average, so only some hundred times this many can be common, whatever the corpus' size.
+COMMON_IN = 10_000
 
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,log10_guesses:double>>"
 
@@ -80,11 +81,15 @@ def secret_spans(text: str | None, min_log10_guesses: float, ranks: Mapping[str,
 
 
 def word_ranks(rows: DataFrame, text: str = "text") -> dict[str, int]:
-    """Ranks of common passwords and then of words that more than one text has, most frequent first."""
+    """Ranks of common passwords and then of the words that one text in ``COMMON_IN`` has, most frequent first.
+
+    A single text makes no word common.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.col(text)), F.lit(_WHOLE_WORD), 0))
-    counted = rows.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    frequent = [r["word"] for r in counted.orderBy(F.desc("n"), "word").limit(CORPUS_WORDS).collect()]
-    return {word: i + 1 for i, word in enumerate(dict.fromkeys([*COMMON_WORDS, *frequent]))}
+    least = max(2, -(-rows.where(F.col(text).isNotNull()).count() // COMMON_IN))
+    counted = rows.select(F.explode(words).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    common = sorted(counted.where(F.col("n") >= least).collect(), key=lambda r: (-r["n"], r["word"]))
+    return {word: i + 1 for i, word in enumerate(dict.fromkeys([*COMMON_WORDS, *(r["word"] for r in common)]))}
 
 
 def find_secrets(rows: DataFrame, text: str = "text", min_log10_guesses: float = 10.0) -> DataFrame:
