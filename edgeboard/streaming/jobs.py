@@ -22,6 +22,7 @@ from edgeboard.operators.cleaning import latest_delivery
 from edgeboard.operators.settlement import settle
 from edgeboard.plans.scoring import FittedPoisson
 from edgeboard.operators.pricing import price_lines
+from edgeboard.session import new_work_dir
 from edgeboard.sources.tables import GAME_LOG_SCHEMA, LINE_MOVE_SCHEMA, PROP_BOARD_SCHEMA
 from edgeboard.streaming.changelog import batch_writer, compact, read_changes, resolve_latest, resolve_latest_batch
 
@@ -306,6 +307,10 @@ def stream_reprice_current_board(spark: SparkSession, fitted: FittedPoisson, boa
     flat = latest.select("prop_id", "_last.line", "_last.over_odds", "_last.under_odds", "_last.status")
     props = distinct_props(board.where(F.col("market") == fitted.settings.label)).select(
         "prop_id", "player_id", "sportsbook", "market")
+    # Written once, so that no batch has to read the whole board and drop its repeats again.
+    folder = new_work_dir(spark, "streams", "board_props")
+    props.write.parquet(folder)
+    props = spark.read.schema(props.schema).parquet(folder)
 
     def changes(batch: DataFrame, _: int) -> DataFrame:
         live = batch.join(props, "prop_id", "inner")
