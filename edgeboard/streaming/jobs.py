@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from datetime import date, timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -214,7 +215,8 @@ def _player_update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterat
 
     The state holds running counts and sums plus the ``max(WINDOWS)`` latest
     rows in game order, which is all the next-game features need however late
-    a row arrives.
+    a row arrives. Box scores and features travel as one JSON column each, as
+    every column costs time for every player.
     """
     if state.exists:
         games, m_sum, m_n, p_sum, p_n, recent_json = state.get
@@ -223,20 +225,14 @@ def _player_update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterat
         games, m_sum, m_n, p_sum, p_n, recent = 0, 0, 0, 0, 0, []
     keep = max(WINDOWS)
     for pdf in batches:
-        for rec in pdf.to_dict("records"):
+        for rec in map(json.loads, pdf["box_score"]):
             games += 1
             minutes, points = _value(rec["minutes"]), _value(rec["points"])
             if minutes is not None:
                 m_sum, m_n = m_sum + minutes, m_n + 1
             if points is not None:
                 p_sum, p_n = p_sum + points, p_n + 1
-            day = rec["game_day"]
-            recent.append({
-                "game_day": None if day is None or day != day else int(day),
-                "game_id": _value(rec["game_id"]), "log_id": _value(rec["log_id"]),
-                "player_name": rec["player_name"], "team": rec["team"], "opponent": rec["opponent"],
-                "minutes": minutes, "points": points,
-            })
+            recent.append({**rec, "minutes": minutes, "points": points})
         recent = sorted(recent, key=_order_key)[-keep:]
     state.update((games, m_sum, m_n, p_sum, p_n, json.dumps(recent)))
     last = recent[-1]
@@ -246,29 +242,31 @@ def _player_update(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterat
         return float(sum(vals)) / len(vals) if vals else None
 
     out = {
-        "player_id": key[0], "player_name": last["player_name"], "team": last["team"],
+        "player_id": _value(key[0]), "player_name": last["player_name"], "team": last["team"],
         "opponent_prev": last["opponent"],
-        "last_game_date": None if last["game_day"] is None else pd.Timestamp(last["game_day"], unit="D").date(),
+        "last_game_date": None if last["game_day"] is None else str(date(1970, 1, 1) + timedelta(last["game_day"])),
         "games_played_entering": games, "minutes_prev": last["minutes"], "points_prev": last["points"],
         "minutes_player_avg": m_sum / m_n if m_n else None, "points_player_avg": p_sum / p_n if p_n else None,
     }
     for w in WINDOWS:
         out[f"points_roll{w}"] = trailing("points", w)
         out[f"minutes_roll{w}"] = trailing("minutes", w)
-    yield pd.DataFrame([out]).astype({"minutes_prev": "Int64", "points_prev": "Int64"})
+    yield pd.DataFrame({"features": [json.dumps(out)]})
 
 
 def stream_next_game_features(spark: SparkSession, feed: str, sink: str, checkpoint: str,
                               available_now: bool = True, max_files: int | None = 1) -> StreamingQuery:
     """Maintain each player's next-game feature row in keyed state."""
     logs = with_parsed_game_date(_source(spark, feed, GAME_LOG_SCHEMA, max_files))
-    rows = logs.select(
-        "player_id", F.unix_date("game_date").alias("game_day"), "game_id", "log_id",
+    box_score = F.struct(
+        F.unix_date("game_date").alias("game_day"), "game_id", "log_id",
         "player_name", "team", "opponent", "minutes", "points",
     )
-    features = rows.groupBy("player_id").applyInPandasWithState(
-        _player_update, NEXT_GAME_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    rows = logs.select("player_id", F.to_json(box_score, {"ignoreNullFields": "false"}).alias("box_score"))
+    updated = rows.groupBy("player_id").applyInPandasWithState(
+        _player_update, "features string", _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
+    features = updated.select(F.from_json("features", NEXT_GAME_SCHEMA).alias("of")).select("of.*")
     writer = features.writeStream.outputMode("update").foreachBatch(batch_writer(sink, lambda b, _: b))
     return _run(writer, checkpoint, available_now)
 
