@@ -14,10 +14,11 @@ import re
 import uuid
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgeboard.session import new_work_dir
+
 _FOLDER = re.compile(r"^b(\d{12})-[0-9a-f]+$")
 _BASE = re.compile(r"^base(\d{12})-[0-9a-f]+$")
 
@@ -45,20 +46,19 @@ def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
 def batch_writer(root: str, transform: Callable[[DataFrame, int], DataFrame]):
     """A ``foreachBatch`` function appending ``transform(batch)`` with its batch id.
 
-    The batch is kept while it is written: every further pass over it would read
-    its files and update its state again. A batch without rows adds none.
+    The batch is written to a folder of its own first: every further pass over
+    it would read its files and update its state again.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if batch.isEmpty():
-                return
-            path = f"{root.rstrip('/')}/b{batch_id:012d}-{uuid.uuid4().hex[:12]}"
-            changes = transform(batch, batch_id).withColumn("_batch", F.lit(batch_id).cast("long"))
-            changes.write.mode("errorifexists").parquet(path)
-        finally:
-            batch.unpersist()
+        spark = batch.sparkSession
+        folder = new_work_dir(spark, "streams", "batches")
+        batch.write.parquet(folder)
+        changes = transform(spark.read.schema(batch.schema).parquet(folder), batch_id)
+        if changes.isEmpty():
+            return
+        path = f"{root.rstrip('/')}/b{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+        changes.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("errorifexists").parquet(path)
 
     return write
 
