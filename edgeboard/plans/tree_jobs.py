@@ -13,11 +13,9 @@ from edgeboard.plans.trees import (
     fit_tree_model,
     fitted_trees,
     load_trees,
-    model_features,
     predict_floor0,
     training_rows,
 )
-from edgeboard.session import new_work_dir
 from edgeboard.settings import BoostedTrees, PropModel
 from edgeboard.sources.store import write_version
 from edgeboard.sources.tables import read_table
@@ -29,20 +27,14 @@ def fit_boosted_model_to(spark: SparkSession, tables_dir: str, store_dir: str,
                          settings: PropModel = TREES) -> DataFrame:
     """Train the trees and store them as the next version in ``store_dir``.
 
-    A version is a small table that names the folder of the trees. It is
-    written last, so a run that stops part-way leaves the earlier version in
-    force. Returns one row per feature in model order with the training-row count.
+    A version is a small table with one row per tree. Returns one row per
+    feature in model order with the training-row count.
     """
-    rows = training_rows(read_table(spark, tables_dir, "game_logs"), settings).persist()
-    count = rows.count()
-    model = fit_tree_model(rows, settings)
-    rows.unpersist()
-    path = new_work_dir(spark, "trees")
-    model.write().save(path)
-    write_version(spark.createDataFrame([(path,)], "model_path string"), store_dir)
-    names = model_features(model)
+    model = fit_tree_model(training_rows(read_table(spark, tables_dir, "game_logs"), settings), settings)
+    write_version(model.table(spark), store_dir)
     return spark.createDataFrame(
-        [(i + 1, n, count) for i, n in enumerate(names)], "position int, feature string, training_rows bigint"
+        [(i + 1, n, model.training_rows) for i, n in enumerate(model.features)],
+        "position int, feature string, training_rows bigint",
     )
 
 

@@ -1,4 +1,4 @@
-"""Gradient-boosted regression trees as the projection backend (Spark MLlib).
+"""Gradient-boosted regression trees as the projection backend.
 
 Training rows are the leakage-safe training features after the warm-up with
 every engineered feature and the target present; the trees see only those
@@ -14,38 +14,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeboard.operators.board import attach_features
+from edgeboard.operators.boosting import TreeModel, fit_boosted_trees
 from edgeboard.operators.form import feature_names, player_form, training_features
 from edgeboard.plans.form_jobs import complete_case_filter, zero_imputed
 from edgeboard.plans.scoring import FittedPoisson
-from edgeboard.settings import BoostedTrees, PropModel
+from edgeboard.settings import PropModel
 from edgeboard.sources.store import read_latest
 
-# Trees between checkpoints of the boosting state: bounds the lineage a lost
-# executor replays while writing less often than MLlib's default of 10.
-CHECKPOINT_EVERY = 50
-
-
-def tree_estimator(trees: BoostedTrees, label: str) -> GBTRegressor:
-    """The MLlib learner for ``trees``.
-
-    MLlib fits each tree to twice the residual, so its step is half the learning rate.
-    """
-    share = str(float(trees.feature_share)) if trees.feature_share < 1 else "all"
-    return GBTRegressor(
-        labelCol=label, featuresCol="features", predictionCol="prediction", checkpointInterval=CHECKPOINT_EVERY,
-        maxIter=trees.trees, maxDepth=trees.depth, stepSize=trees.learning_rate / 2,
-        subsamplingRate=float(trees.row_share), featureSubsetStrategy=share, seed=trees.seed, lossType="squared",
-    )
-
 
 def tree_features(settings: PropModel) -> list[str]:
     if settings.fit.features:
@@ -67,29 +48,15 @@ def training_rows(game_logs: DataFrame, settings: PropModel) -> DataFrame:
     )
 
 
-def fit_tree_model(rows: DataFrame, settings: PropModel) -> PipelineModel:
-    """Fit the assembler and trees; fails when no complete training row remains."""
-    names = tree_features(settings)
-    stages = [VectorAssembler(inputCols=names, outputCol="features"), tree_estimator(settings.fit, settings.stat)]
-    parts = settings.fit.partitions or rows.sparkSession.sparkContext.defaultParallelism
-    dealt = rows.repartition(parts, *rows.columns).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        if not dealt.count():
-            raise ValueError("no complete training rows for the tree model")
-        return Pipeline(stages=stages).fit(dealt)
-    finally:
-        dealt.unpersist()
-
-
-def model_features(model: PipelineModel) -> list[str]:
-    """The ordered feature list a stored model was trained on."""
-    return list(model.stages[0].getInputCols())
+def fit_tree_model(rows: DataFrame, settings: PropModel) -> TreeModel:
+    """Fit the trees; fails when no complete training row remains."""
+    return fit_boosted_trees(rows, settings.stat, tree_features(settings), settings.fit)
 
 
-def predict_floor0(model: PipelineModel, frame: DataFrame) -> DataFrame:
+def predict_floor0(model: TreeModel, frame: DataFrame) -> DataFrame:
     """Adds ``prediction`` floored at 0."""
-    out = model.transform(frame)
-    return out.withColumn("prediction", F.greatest(F.col("prediction"), F.lit(0.0))).drop("features")
+    projected = model.prediction(*[F.col(c).cast("double") for c in model.features])
+    return frame.withColumn("prediction", F.greatest(projected, F.lit(0.0)))
 
 
 def _or_zero(name: str) -> Column:
@@ -101,14 +68,14 @@ def _or_zero(name: str) -> Column:
 class FittedTrees(FittedPoisson):
     """Tree projections on the same per-player card as the Poisson backend."""
 
-    model: PipelineModel | None = None
+    model: TreeModel | None = None
 
     def project(self, lines: DataFrame) -> DataFrame:
         """Lines with features and ``projected_mean``, per line where the board supplies a listed feature.
 
         The board's column is used where both it and the player's form have one.
         """
-        names = model_features(self.model)
+        names = self.model.features
         form = self.features()
         absent = [c for c in names if c not in {*lines.columns, *form.columns}]
         if absent:
@@ -116,17 +83,15 @@ class FittedTrees(FittedPoisson):
         if not any(c in lines.columns for c in names):
             return super().project(lines)
         attached = attach_features(lines, form, self.players)
-        trees = self.model.stages[-1]
-        row = attached.withColumn("_row", array_to_vector(F.array(*[_or_zero(c) for c in names])))
-        predicted = trees.transform(row, {trees.featuresCol: "_row", trees.predictionCol: "_mean"})
-        return predicted.withColumn("projected_mean", F.greatest("_mean", F.lit(0.0))).drop("_row", "_mean")
+        projected = self.model.prediction(*[_or_zero(c) for c in names])
+        return attached.withColumn("projected_mean", F.greatest(projected, F.lit(0.0)))
 
     def rates(self) -> DataFrame:
         raise TypeError("a tree model has no rate table")
 
 
-def trees_card(game_logs: DataFrame, model: PipelineModel, settings: PropModel) -> tuple[DataFrame, float, int]:
-    names = model_features(model)
+def trees_card(game_logs: DataFrame, model: TreeModel, settings: PropModel) -> tuple[DataFrame, float, int]:
+    names = model.features
     form = player_form(game_logs, settings.stat, settings.form.windows, None, settings.form.tie_break)
     form = form.persist(StorageLevel.MEMORY_AND_DISK)
     if not set(names) <= set(form.columns):
@@ -140,13 +105,11 @@ def trees_card(game_logs: DataFrame, model: PipelineModel, settings: PropModel)
         "_sum", F.lit(None).cast("long")).persist(StorageLevel.MEMORY_AND_DISK)
     players = card.count()
     form.unpersist()
-    spark = game_logs.sparkSession
-    zero = spark.createDataFrame([tuple([0.0] * len(names))], ", ".join(f"`{n}` double" for n in names))
-    fallback = float(predict_floor0(model, zero).first()["prediction"])
+    fallback = max(0.0, float(model.predict(np.zeros((1, len(names))))[0]))
     return card, fallback, players
 
 
-def fitted_trees(game_logs: DataFrame, model: PipelineModel, settings: PropModel) -> FittedTrees:
+def fitted_trees(game_logs: DataFrame, model: TreeModel, settings: PropModel) -> FittedTrees:
     card, fallback, players = trees_card(game_logs, model, settings)
     return FittedTrees(settings, card, players, fallback, -1, -1, None, model)
 
@@ -156,6 +119,6 @@ def fit_trees(game_logs: DataFrame, settings: PropModel) -> FittedTrees:
     return fitted_trees(game_logs, model, settings)
 
 
-def load_trees(spark: SparkSession, store_dir: str) -> PipelineModel:
+def load_trees(spark: SparkSession, store_dir: str) -> TreeModel:
     """The newest trees of a store; fails when it holds none."""
-    return PipelineModel.load(read_latest(spark, store_dir).first()["model_path"])
+    return TreeModel.from_table(read_latest(spark, store_dir))

@@ -47,8 +47,8 @@ class BoostedTrees:
     ``features`` defaults to all form features. A feature that the board has a
     column for is read from there when lines are scored. ``partitions`` is the
     number of parts the training rows are dealt to, by default one per core of the
-    cluster. Rows are sampled within each part, so another number gives slightly
-    different trees: set it when a fit must be repeated elsewhere.
+    cluster. Rows are sampled by a hash of their values, so the number doesn't
+    change which rows a tree sees.
     """
 
     trees: int = 300

@@ -121,3 +121,24 @@ def test_trees_beat_a_constant_on_a_planted_signal(spark):
     ).first()
     assert err.model < 0.5 * err.constant
     assert scored.where(F.col("prediction") < 0).count() == 0
+
+
+def test_trees_do_not_depend_on_how_rows_are_dealt(spark):
+    import dataclasses
+
+    from pyspark.sql import functions as F
+
+    from edgeboard.plans.trees import fit_tree_model, predict_floor0
+    from edgeboard.settings import BoostedTrees, PropModel
+
+    rows = spark.range(3000).select(
+        (F.col("id") % 37).cast("double").alias("a"), (F.col("id") % 11).cast("double").alias("b"),
+        (F.col("id") % 5).cast("double").alias("c")).withColumn("points", F.when(F.col("a") > 20, 9.0).otherwise(2.0) + F.col("b") % 3)
+    found = []
+    for parts in (1, 5):
+        fit = BoostedTrees(trees=52, learning_rate=0.2, features=("a", "b", "c"), partitions=parts)
+        model = fit_tree_model(rows, PropModel("points", fit=fit))
+        found.append([r.prediction for r in predict_floor0(model, rows.orderBy("a", "b", "c", "points")).collect()])
+    assert found[0] == pytest.approx(found[1], abs=1e-6)
+    stump = fit_tree_model(rows, PropModel("points", fit=dataclasses.replace(fit, trees=1, depth=1, row_share=1.0, feature_share=1.0)))
+    assert (stump.split_feature.tolist(), stump.split_at.tolist()) == ([[0]], [[20.0]])
