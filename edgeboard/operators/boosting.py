@@ -11,7 +11,7 @@ depend on how the rows are dealt to tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,12 +23,16 @@ from pyspark.sql import functions as F
 
 from edgeboard.settings import BoostedTrees
 
-BINS = 32
+BIN_BITS = 5
+BINS = 1 << BIN_BITS
 # Smaller shares cost more in starting tasks than they save in counting.
 ROWS_PER_TASK = 100_000
-# So many trees after another one, residuals are worked out from the first tree on,
-# which bounds what has to be repeated when an executor is lost.
-RESTART_EVERY = 50
+# Residuals are kept anew after so many trees. Until then each level works out the latest
+# trees again, which costs less than to move all rows into the cache for every tree.
+KEEP_EVERY = 6
+# After so many trees, residuals are worked out from the first tree on, which bounds
+# what has to be repeated when an executor is lost. A multiple of the above.
+RESTART_EVERY = 48
 # Blocks are bytes already; packing them once more would cost more than the counting.
 KEPT = StorageLevel.MEMORY_AND_DISK_DESER
 TREE_SCHEMA = "tree int, split_feature array<int>, split_at array<double>, leaf array<double>"
@@ -100,12 +104,13 @@ class _Block:
 
     def nodes(self, splits: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """The node of each row below the given levels of splits."""
-        node = np.zeros(len(self.residual), np.int32)
+        node = np.zeros(len(self.residual), np.uint16)
         for feature, last in splits:
             right = np.zeros(len(node), bool)
-            for k, (f, b) in enumerate(zip(feature, last)):
+            # Plain numbers, as NumPy's own would widen every value before comparing.
+            for k, (f, b) in enumerate(zip(feature.tolist(), last.tolist())):
                 pair = self.pairs[f // 2]
-                right |= (node == k) & ((pair % BINS if f % 2 else pair // BINS) > b)
+                right |= (node == k) & ((pair & (BINS - 1) if f % 2 else pair >> BIN_BITS) > b)
             node = 2 * node + right
         return node
 
@@ -163,21 +168,24 @@ def _packed(batches: Iterator[pa.RecordBatch], cuts: list[np.ndarray]) -> Iterat
         yield block()
 
 
-def _sums(blocks: Iterator[_Block], splits: list, features: int, factor: np.uint32,
-          limit: np.uint32) -> Iterator[np.ndarray]:
+def _sums(blocks: Iterable[_Block], splits: list, features: int, factor: np.uint32, limit: np.uint32) -> np.ndarray:
     """Row counts and residuals by node, feature and bin, without the rows whose scrambled hash is above ``limit``."""
-    nodes, total = 1 << len(splits), 0.0
-    size = (nodes + 1) * BINS * BINS
+    nodes = 1 << len(splits)
+    size = nodes * BINS * BINS
+    total = np.zeros((2, -(-features // 2), size))
     for block in blocks:
-        # Rows that are left out are counted under a node of their own.
-        start = np.where(block.hashes * factor <= limit, block.nodes(splits), nodes).astype(np.intp) * (BINS * BINS)
-        cells = [start + pair for pair in block.pairs]
-        total += np.array([[np.bincount(c, minlength=size) for c in cells],
-                           [np.bincount(c, block.residual, size) for c in cells]])
-    if np.ndim(total):
-        both = total.reshape(2, -1, nodes + 1, BINS, BINS)
-        each = np.stack([both.sum(axis=4), both.sum(axis=3)], axis=2).reshape(2, -1, nodes + 1, BINS)
-        yield each[:, :features, :nodes].swapaxes(1, 2)
+        at = np.flatnonzero(block.hashes * factor <= limit)
+        residual = block.residual.take(at)
+        start = block.nodes(splits).take(at).astype(np.intp) * (BINS * BINS)
+        for k, pair in enumerate(block.pairs):
+            cell = pair.take(at).astype(np.intp)
+            if splits:
+                cell += start
+            total[0, k] += np.bincount(cell, minlength=size)
+            total[1, k] += np.bincount(cell, residual, size)
+    both = total.reshape(2, -1, nodes, BINS, BINS)
+    each = np.stack([both.sum(axis=4), both.sum(axis=3)], axis=2).reshape(2, -1, nodes, BINS)
+    return each[:, :features].swapaxes(1, 2)
 
 
 def _best_splits(sums: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -206,14 +214,20 @@ def _grown(blocks: RDD, cuts: list[np.ndarray], trees: BoostedTrees) -> list[dic
     tried = int(np.ceil(trees.feature_share * len(cuts)))
     random = np.random.default_rng(trees.seed)
     limit = np.uint32(min(int(trees.row_share * 2.0**32), 2**32 - 1))
-    state, grown, rows = blocks, [], []
+    kept, before, grown, rows = blocks, blocks, [], []
     for tree in range(trees.trees):
         factor = np.uint32(random.integers(1 << 31) * 2 + 1)
+        if tree and tree % KEEP_EVERY == 0:
+            source, new = (blocks, list(grown)) if tree % RESTART_EVERY == 0 else (kept, grown[-KEEP_EVERY:])
+            before, kept = kept, source.map(lambda b, new=new: b.after(new)).persist(KEPT)
+        latest = grown[tree - tree % KEEP_EVERY:]
         splits = []
         for level in range(trees.depth):
-            parts = state.mapPartitions(lambda b, s=tuple(splits), f=factor: _sums(b, s, len(cuts), f, limit)).collect()
-            if level == 0 and tree > 1:
+            parts = kept.mapPartitions(lambda b, s=tuple(splits), f=factor, latest=latest: [
+                _sums((x.after(latest) for x in b), s, len(cuts), f, limit)]).collect()
+            if before is not blocks:
                 before.unpersist()
+                before = blocks
             order = random.random((1 << level, len(cuts))).argsort(axis=1).argsort(axis=1)
             feature, last, means = _best_splits(sum(parts), order < tried)
             splits.append((feature, last))
@@ -224,10 +238,6 @@ def _grown(blocks: RDD, cuts: list[np.ndarray], trees: BoostedTrees) -> list[dic
             "split_at": [float(edges[f][b]) for feature, last in splits for f, b in zip(feature, last)],
             "leaf": leaf.tolist(),
         })
-        before, source, new = state, state, grown[-1:]
-        if len(grown) % RESTART_EVERY == 0:
-            source, new = blocks, list(grown)
-        state = source.map(lambda b, new=new: b.after(new)).persist(KEPT)
-    if trees.trees > 1:
-        before.unpersist()
+    if kept is not blocks:
+        kept.unpersist()
     return rows

@@ -142,3 +142,19 @@ def test_trees_do_not_depend_on_how_rows_are_dealt(spark):
     assert found[0] == pytest.approx(found[1], abs=1e-6)
     stump = fit_tree_model(rows, PropModel("points", fit=dataclasses.replace(fit, trees=1, depth=1, row_share=1.0, feature_share=1.0)))
     assert (stump.split_feature.tolist(), stump.split_at.tolist()) == ([[0]], [[20.0]])
+
+
+def test_rows_are_not_cached_anew_for_every_tree(spark, monkeypatch):
+    from pyspark import RDD
+    from pyspark.sql import functions as F
+
+    from edgeboard.operators.boosting import fit_boosted_trees
+    from edgeboard.settings import BoostedTrees
+
+    kept, persist = [], RDD.persist
+    monkeypatch.setattr(RDD, "persist", lambda rdd, *level: kept.append(rdd) or persist(rdd, *level))
+    rows = spark.range(200).select((F.col("id") % 7).cast("double").alias("a"), F.col("id").cast("double").alias("points"))
+    model = fit_boosted_trees(rows, "points", ["a"], BoostedTrees(trees=13, depth=1))
+    assert len(model.leaf) == 13
+    assert len(kept) == 3
+    assert not any(rdd.is_cached for rdd in kept)
